@@ -33,8 +33,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def table_exists(spark: SparkSession, tables_dir: str, name: str) -> bool:
-    path = table_path(tables_dir, name)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table exists at a local path, a ``file:`` URI or any other file-system URI."""
+    if path.startswith("file:"):
+        path = path[len("file:"):]
+        while path.startswith("//"):
+            path = path[1:]
     if "://" not in path:
         return os.path.exists(path)
     try:
@@ -44,6 +48,10 @@ def table_exists(spark: SparkSession, tables_dir: str, name: str) -> bool:
         return False
 
 
+def table_exists(spark: SparkSession, tables_dir: str, name: str) -> bool:
+    return path_exists(spark, table_path(tables_dir, name))
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder stage and result tables go to.
 
