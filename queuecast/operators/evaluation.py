@@ -23,18 +23,23 @@ def _keys(keys) -> list[str]:
     return list(keys or ())
 
 
+def wall_clock(moment) -> Column:
+    """A TIMESTAMP_NTZ literal; a Python datetime literal would be read in the session zone."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def split_label(bucket: Column, calendar: config.SplitCalendar = config.DEFAULT_SPLIT) -> Column:
     """'fit', 'validation' or 'test' by half-open ranges; null at or after the test end."""
     return (
-        F.when(bucket < F.lit(calendar.validation_start), F.lit(SPLIT_FIT))
-        .when(bucket < F.lit(calendar.test_start), F.lit(SPLIT_VALIDATION))
-        .when(bucket < F.lit(calendar.test_end), F.lit(SPLIT_TEST))
+        F.when(bucket < wall_clock(calendar.validation_start), F.lit(SPLIT_FIT))
+        .when(bucket < wall_clock(calendar.test_start), F.lit(SPLIT_VALIDATION))
+        .when(bucket < wall_clock(calendar.test_end), F.lit(SPLIT_TEST))
     )
 
 
 def temporal_split(features: DataFrame, calendar: config.SplitCalendar = config.DEFAULT_SPLIT) -> DataFrame:
     """Complete feature rows with a ``split`` column; rows at or after the test end are dropped."""
-    return features.where(F.col("bucket") < F.lit(calendar.test_end)).withColumn(
+    return features.where(F.col("bucket") < wall_clock(calendar.test_end)).withColumn(
         "split", split_label(F.col("bucket"), calendar)
     )
 
