@@ -121,3 +121,57 @@ def business_hours_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def floor_call_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.floor_call_times(clean(spark, tables_dir))
+
+
+# DuckDB statement of the clean calls over a ``call_log`` view, used to check the job.
+CLEAN_CALLS_CTE = r"""
+clean_calls AS (
+    SELECT call_id, queue_id, call_time AS time_stamp, secs AS talk_time, answered, wrap_code, agent_note,
+           batch_id, loaded_at
+    FROM (
+        SELECT *,
+            CASE WHEN CAST(f.h AS INT) BETWEEN 1 AND 12 AND CAST(f.mi AS INT) BETWEEN 0 AND 59 THEN
+                TRY_CAST(printf('%04d-%02d-%02d %02d:%02d:00',
+                    CAST(f.y AS INT) + CASE WHEN CAST(f.y AS INT) <= 68 THEN 2000 ELSE 1900 END,
+                    CAST(f.mo AS INT), CAST(f.d AS INT),
+                    CAST(f.h AS INT) % 12 + CASE WHEN upper(f.ap) = 'PM' THEN 12 ELSE 0 END,
+                    CAST(f.mi AS INT)) AS TIMESTAMP)
+            END AS call_time,
+            CASE WHEN regexp_full_match(tt, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+                 THEN TRY_CAST(tt AS DOUBLE) * 60 END AS secs
+        FROM (
+            SELECT *,
+                CASE WHEN regexp_full_match(time_stamp, '(\d{1,2})/(\d{1,2})/(\d{2})\s+(\d{1,2}):(\d{1,2})\s+([AaPp][Mm])')
+                     THEN regexp_extract(time_stamp, '^(\d{1,2})/(\d{1,2})/(\d{2})\s+(\d{1,2}):(\d{1,2})\s+([AaPp][Mm])$',
+                                         ['mo', 'd', 'y', 'h', 'mi', 'ap']) END AS f,
+                trim(talk_time, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS tt
+            FROM call_log
+        ) p
+    ) t
+    WHERE call_time IS NOT NULL AND secs IS NOT NULL AND isfinite(secs) AND secs >= 0 AND answered IN ('Y', 'N')
+)
+"""
+
+CLEAN_CALLS_SQL = f"WITH {CLEAN_CALLS_CTE} SELECT * FROM clean_calls"
+
+CLEANING_SUMMARY_SQL = f"""
+WITH {CLEAN_CALLS_CTE}
+SELECT count(*) AS kept, (SELECT count(*) FROM call_log) - count(*) AS removed,
+       min(time_stamp) AS first_call, max(time_stamp) AS last_call
+FROM clean_calls
+"""
+
+OVERALL_AHT_SQL = f"""
+WITH {CLEAN_CALLS_CTE}
+SELECT count(*) FILTER (WHERE answered = 'Y' AND talk_time > 0) AS handled_calls,
+       round_even(avg(talk_time) FILTER (WHERE answered = 'Y' AND talk_time > 0) * 100, 0) / 100 AS overall_aht
+FROM clean_calls
+"""
+
+ANSWERED_DISTRIBUTION_SQL = "SELECT answered, count(*) AS calls FROM call_log GROUP BY answered"
+
+HANDLED_CALLS_SQL = f"WITH {CLEAN_CALLS_CTE} SELECT * FROM clean_calls WHERE answered = 'Y' AND talk_time > 0"
+
+BUSINESS_HOURS_CALLS_SQL = f"""WITH {CLEAN_CALLS_CTE}
+SELECT * FROM clean_calls
+WHERE hour(time_stamp) * 60 + minute(time_stamp) >= 540 AND hour(time_stamp) * 60 + minute(time_stamp) < 1020"""

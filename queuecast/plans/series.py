@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from queuecast import config
 from queuecast.operators import series
-from queuecast.plans.calls import clean
+from queuecast.plans.calls import CLEAN_CALLS_CTE, clean
 from queuecast.sources import schemas, tables
 
 log = logging.getLogger("queuecast")
@@ -97,3 +97,45 @@ def series_from_calls(calls: DataFrame) -> DataFrame:
 def hourly_series(calls: DataFrame) -> DataFrame:
     """Hourly volume and handle time of clean calls, quiet hours included (8 rows per grid date)."""
     return series_from_calls(calls).orderBy("bucket")
+
+
+# DuckDB statements of the series over a ``call_log`` view, used to check the jobs.
+SERIES_15M_CTE = r"""
+open_calls AS (
+    SELECT *, date_trunc('day', time_stamp)
+              + INTERVAL 1 MINUTE * (15 * CAST(floor((hour(time_stamp) * 60 + minute(time_stamp)) / 15) AS BIGINT)) AS b
+    FROM clean_calls
+    WHERE hour(time_stamp) * 60 + minute(time_stamp) >= 540 AND hour(time_stamp) * 60 + minute(time_stamp) < 1020
+), measures AS (
+    SELECT b, count(*) AS volume, avg(talk_time) FILTER (WHERE answered = 'Y' AND talk_time > 0) AS aht
+    FROM open_calls GROUP BY b
+), grid AS (
+    SELECT d + INTERVAL 1 MINUTE * (540 + 15 * s) AS b
+    FROM (SELECT unnest(generate_series(min(date_trunc('day', b)), max(date_trunc('day', b)), INTERVAL 1 DAY)) AS d
+          FROM measures),
+         (SELECT unnest(range(32)) AS s)
+), series_15m AS (
+    SELECT g.b AS bucket, coalesce(m.volume, 0) AS volume, m.aht FROM grid g LEFT JOIN measures m ON g.b = m.b
+), rolled AS (
+    SELECT p.period, date_trunc('day', s.bucket)
+               + INTERVAL 1 MINUTE * (p.w * CAST(floor((hour(s.bucket) * 60 + minute(s.bucket)) / p.w) AS BIGINT)) AS bucket,
+           s.volume, s.aht
+    FROM series_15m s, (VALUES ('1h', 60), ('4h', 240), ('8h', 480)) p(period, w)
+), period_series AS (
+    SELECT '15m' AS period, bucket, volume, aht FROM series_15m
+    UNION ALL
+    SELECT period, bucket, sum(volume) AS volume,
+           sum(aht * volume) FILTER (WHERE aht IS NOT NULL AND volume > 0)
+             / sum(volume) FILTER (WHERE aht IS NOT NULL AND volume > 0) AS aht
+    FROM rolled GROUP BY period, bucket
+)
+"""
+
+SERIES_15M_SQL = f"WITH {CLEAN_CALLS_CTE}, {SERIES_15M_CTE} SELECT bucket, volume, aht FROM series_15m"
+
+PERIOD_SERIES_SQL = f"WITH {CLEAN_CALLS_CTE}, {SERIES_15M_CTE} SELECT period, bucket, volume, aht FROM period_series"
+
+ROLLUP_SERIES_SQL = f"""WITH {CLEAN_CALLS_CTE}, {SERIES_15M_CTE}
+SELECT period, bucket, volume, aht FROM period_series WHERE period <> '15m'"""
+
+INTERVAL_MEASURES_SQL = f"WITH {CLEAN_CALLS_CTE}, {SERIES_15M_CTE} SELECT b AS bucket, volume, aht FROM measures"
