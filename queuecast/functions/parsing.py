@@ -33,10 +33,9 @@ def strip_space(c: Column) -> Column:
 def bind(value: Column, body) -> Column:
     """Evaluate ``value`` once and pass it to ``body``, however often ``body`` refers to it.
 
-    Column expressions are trees: referring to one sub-expression twice copies
-    it, and filters that Catalyst pushes below a projection copy it again.
-    Binding through a one-element ``transform`` keeps one evaluation of an
-    expensive regular-expression step per row.
+    Inside one projection Catalyst already evaluates repeated sub-expressions
+    once; this helps where an expression ends up in a generator or a filter,
+    which do not.
     """
     return F.element_at(F.transform(F.array(value), body), 1)
 
@@ -63,11 +62,18 @@ def parse_call_time(c: Column) -> Column:
 
     Month, day and hour take one or two digits, minutes one or two (0-59),
     hours 1-12 on a 12-hour clock; years 00-68 are 20YY and 69-99 are 19YY.
-    Impossible dates and anything else give null.
+    Impossible dates and anything else give null.  Use it in a projection
+    (see :func:`queuecast.operators.cleaning.with_parsed_fields`), where
+    repeated sub-expressions are computed once.
     """
     text = c.cast("string")
-    parts = F.split(F.when(text.rlike(CALL_TIME_PATTERN), text), r"[/:\s]+")
-    return bind(parts, _fields_to_time)
+    matched = F.when(text.rlike(CALL_TIME_PATTERN), text)
+    # Separators become single spaces and empty tokens from runs of white
+    # space are dropped: splitting on one plain character avoids compiling a
+    # regular expression for every row.
+    spaced = F.translate(matched, "/:" + WHITE_SPACE, " " * (2 + len(WHITE_SPACE)))
+    parts = F.array_remove(F.split(spaced, " "), "")
+    return _fields_to_time(parts)
 
 
 def _finite(value: Column) -> Column:
@@ -77,7 +83,7 @@ def _finite(value: Column) -> Column:
 def parse_decimal(c: Column) -> Column:
     """Text to DOUBLE when, trimmed, it is a finite decimal number; else null."""
     text = strip_space(c.cast("string"))
-    return bind(text, lambda t: _finite(F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))))
+    return _finite(F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double")))
 
 
 def minutes_to_seconds(c: Column) -> Column:
@@ -87,10 +93,10 @@ def minutes_to_seconds(c: Column) -> Column:
 
 def talk_seconds(c: Column) -> Column:
     """Raw talk-time text in minutes to seconds, null where it is not a finite number."""
-    return bind(parse_decimal(c), minutes_to_seconds)
+    return minutes_to_seconds(parse_decimal(c))
 
 
 def parse_integer(c: Column) -> Column:
     """Text to BIGINT when, trimmed, it is a whole number that fits; else null."""
     text = strip_space(c.cast("string"))
-    return bind(text, lambda t: F.when(t.rlike(INTEGER_PATTERN), t.try_cast("bigint")))
+    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))

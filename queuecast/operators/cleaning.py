@@ -49,11 +49,20 @@ def redact_personal_data(df: DataFrame, columns=config.PERSONAL_COLUMNS) -> Data
 
 
 def with_parsed_fields(raw: DataFrame, time_col: str = "time_stamp", talk_col: str = "talk_time") -> DataFrame:
-    """Add ``call_time`` (TIMESTAMP_NTZ) and ``talk_seconds`` (DOUBLE) parsed from raw text."""
-    return raw.withColumns({
-        "call_time": parse_call_time(F.col(time_col)),
-        "talk_seconds": talk_seconds(F.col(talk_col)),
-    })
+    """Add ``call_time`` (TIMESTAMP_NTZ) and ``talk_seconds`` (DOUBLE) parsed from raw text.
+
+    The two values come out of a generator over a one-element array, so a
+    later filter on them reads the generated columns instead of having the
+    optimizer copy the parsing expressions into the filter: each record is
+    parsed once, not once per predicate and once more for the output.
+    """
+    typed = raw.select(
+        "*",
+        parse_call_time(F.col(time_col)).alias("__call_time"),
+        talk_seconds(F.col(talk_col)).alias("__talk_seconds"),
+    )
+    parsed = F.struct(F.col("__call_time").alias("call_time"), F.col("__talk_seconds").alias("talk_seconds"))
+    return typed.select(*[F.col(f"`{c}`") for c in raw.columns], F.inline(F.array(parsed)))
 
 
 def rejection_reason(call_time: Column, seconds: Column, answered: Column) -> Column:

@@ -16,7 +16,6 @@ series is bounded by the calendar, not by call volume.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,8 +80,14 @@ def interval_measures(calls: DataFrame, keys=()) -> DataFrame:
 
 
 def date_bounds(measures: DataFrame, keys=()) -> DataFrame:
-    """First and last date with a business-hours call, per key."""
-    day = F.to_date("bucket")
+    """First and last date with a business-hours call, per key.
+
+    Only buckets with calls count.  Reading ``volume`` also keeps this
+    aggregation on top of the measures instead of letting the optimizer
+    fold it into a second scan of the calls, so the measures' shuffle is
+    computed once and reused by the grid and the fill.
+    """
+    day = F.when(F.col("volume") > 0, F.to_date("bucket"))
     return measures.groupBy(*_keys(keys)).agg(F.min(day).alias("d0"), F.max(day).alias("d1"))
 
 
@@ -127,16 +132,53 @@ def fill_gaps(grid: DataFrame, measures: DataFrame, keys=()) -> DataFrame:
     return merge_measures(zero.unionByName(rows), keys)
 
 
-def filled_measures(calls: DataFrame, keys=()) -> DataFrame:
-    """Gap-free 15-minute measures per key (mergeable form).
+def fill_from_measures(
+    measures: DataFrame,
+    keys=(),
+    open_minute: int = config.OPEN_MINUTE,
+    close_minute: int = config.CLOSE_MINUTE,
+    slot_minutes: int = config.SLOT_MINUTES,
+) -> DataFrame:
+    """Gap-free measures from sparse ones, in one linear plan.
 
-    The sparse measures feed both the grid bounds and the fill, so they are
-    persisted: calls are scanned and parsed once.  They hold one row per key
-    and bucket with calls, a small table at any call volume.
+    A window over each key gives its first and last date; the key's first
+    row also emits every grid slot of that range with zero calls, and one
+    aggregation adds the slots and the measures together.  The calls below
+    are therefore scanned once, and a key's grid is built in one task (at
+    most 32 slots a day, bounded by the calendar).
     """
-    m = bucket_measures(calls, keys).persist(StorageLevel.MEMORY_AND_DISK)
-    grid = grid_from_bounds(date_bounds(m, keys), keys)
-    return fill_gaps(grid, m, keys)
+    slots = (close_minute - open_minute) // slot_minutes
+    w = Window.partitionBy(*_keys(keys))
+    day = F.to_date("bucket")
+    bounded = measures.select(
+        *_keys(keys), "bucket", *MEASURE_COLUMNS,
+        F.min(day).over(w).alias("d0"), F.max(day).over(w).alias("d1"),
+        (F.col("bucket") == F.min("bucket").over(w)).alias("first"),
+    )
+    own = F.struct(
+        F.col("bucket").alias("bucket"), F.col("volume").alias("volume"),
+        F.col("handled_calls").alias("handled_calls"), F.col("handled_seconds").alias("handled_seconds"),
+    )
+
+    def slot(d: Column, i: Column) -> Column:
+        return F.struct(
+            at_minute(d, F.lit(open_minute) + i * F.lit(slot_minutes)).alias("bucket"),
+            F.lit(0).cast("long").alias("volume"),
+            F.lit(0).cast("long").alias("handled_calls"),
+            F.lit(None).cast("double").alias("handled_seconds"),
+        )
+
+    grid = F.flatten(F.transform(
+        F.sequence("d0", "d1"), lambda d: F.transform(F.sequence(F.lit(0), F.lit(slots - 1)), lambda i: slot(d, i))
+    ))
+    rows = F.when(F.col("first"), F.concat(F.array(own), grid)).otherwise(F.array(own))
+    exploded = bounded.select(*_keys(keys), F.explode(rows).alias("r")).select(*_keys(keys), "r.*")
+    return merge_measures(exploded, keys)
+
+
+def filled_measures(calls: DataFrame, keys=()) -> DataFrame:
+    """Gap-free 15-minute measures per key (mergeable form)."""
+    return fill_from_measures(bucket_measures(calls, keys), keys)
 
 
 def series_15m(calls: DataFrame, keys=()) -> DataFrame:
@@ -221,6 +263,4 @@ def site_measures(calls: DataFrame, queues: DataFrame) -> DataFrame:
 
 def series_from_measures(measures: DataFrame, keys=()) -> DataFrame:
     """Gap-free 15-minute series from sparse mergeable measures."""
-    measures = measures.persist(StorageLevel.MEMORY_AND_DISK)
-    grid = grid_from_bounds(date_bounds(measures, keys), keys)
-    return with_aht(fill_gaps(grid, measures, keys), keys)
+    return with_aht(fill_from_measures(measures, keys), keys)

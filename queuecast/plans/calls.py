@@ -30,42 +30,88 @@ def clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_calls(raw_calls(spark, tables_dir))
 
 
-def cleaning_report(raw: DataFrame) -> DataFrame:
-    """Profile, cleaning summary and overall handle time of raw records in one aggregation."""
-    parsed = cleaning.with_parsed_fields(raw)
-    ok = cleaning.is_valid(F.col("call_time"), F.col("talk_seconds"), F.col("answered"))
-    handled = ok & cleaning.is_handled(F.col("answered"), F.col("talk_seconds"))
-    return parsed.agg(
+STATUS_VALID = "valid"
+STATUS_REJECTED = "rejected"
+
+
+def checked_records(raw: DataFrame) -> DataFrame:
+    """Every raw record once, typed, with its rejection reason and a ``status`` partition value.
+
+    Valid records carry the clean columns; rejected ones also keep their raw
+    time and talk-time text for the quarantine.  Personal data is dropped.
+    """
+    parsed = cleaning.split_valid_invalid(cleaning.drop_index_column(cleaning.redact_personal_data(raw)))
+    rejected = F.col("reason").isNotNull()
+    cols = []
+    for c in raw.columns:
+        if c in config.PERSONAL_COLUMNS or c in cleaning.INDEX_COLUMNS:
+            continue
+        if c == "time_stamp":
+            cols.append(F.col("call_time").alias("time_stamp"))
+        elif c == "talk_time":
+            cols.append(F.col("talk_seconds").alias("talk_time"))
+        else:
+            cols.append(F.col(c))
+    return parsed.select(
+        *cols,
+        F.when(rejected, F.col("time_stamp")).alias("raw_time_stamp"),
+        F.when(rejected, F.col("talk_time")).alias("raw_talk_time"),
+        "reason",
+        F.when(rejected, F.lit(STATUS_REJECTED)).otherwise(F.lit(STATUS_VALID)).alias("status"),
+    )
+
+
+def cleaning_report(checked: DataFrame, input_columns: int) -> DataFrame:
+    """Profile, cleaning summary and overall handle time in one aggregation over checked records."""
+    ok = F.col("reason").isNull()
+    handled = ok & cleaning.is_handled(F.col("answered"), F.col("talk_time"))
+    return checked.agg(
         F.count(F.lit(1)).alias("rows"),
-        F.lit(len(raw.columns)).cast("int").alias("columns"),
-        F.count_if(F.col("call_time").isNull()).alias("bad_time"),
-        F.count_if(F.col("talk_seconds").isNull()).alias("missing_talk_time"),
-        F.count_if(F.col("talk_seconds") < 0).alias("negative_talk_time"),
+        F.lit(input_columns).cast("int").alias("columns"),
+        F.count_if(F.col("time_stamp").isNull()).alias("bad_time"),
+        F.count_if(F.col("talk_time").isNull()).alias("missing_talk_time"),
+        F.count_if(F.col("talk_time") < 0).alias("negative_talk_time"),
         F.count_if(ok).alias("kept"),
         (F.count(F.lit(1)) - F.count_if(ok)).alias("removed"),
-        F.min(F.when(ok, F.col("call_time"))).alias("first_call"),
-        F.max(F.when(ok, F.col("call_time"))).alias("last_call"),
+        F.min(F.when(ok, F.col("time_stamp"))).alias("first_call"),
+        F.max(F.when(ok, F.col("time_stamp"))).alias("last_call"),
         F.count_if(handled).alias("handled_calls"),
-        round2_half_even(F.avg(F.when(handled, F.col("talk_seconds")))).alias("overall_aht"),
+        round2_half_even(F.avg(F.when(handled, F.col("talk_time")))).alias("overall_aht"),
     )
 
 
 def clean_call_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean the call log, write the clean-calls stage table and its quality reports.
-
-    Fails before writing anything when a personal-data column is missing.
-    Returns the clean table as read back with its declared schema.
+    """Clean the call log in one pass over the raw records and write the stage tables.
+
+    One write of all records, partitioned by status, holds the clean calls
+    and the quarantine; the quality reports and the answered distribution
+    are then computed from a few columns of that table instead of parsing
+    the raw text again.  Fails before writing anything when a personal-data
+    column is missing.  Returns the clean calls read back with their
+    declared schema.
     """
     raw = raw_calls(spark, tables_dir)
     cleaning.require_columns(raw, config.PERSONAL_COLUMNS)
     out = out_dir or tables.stage_path(spark, "clean_calls")
-    tables.write_stage(cleaning.clean_calls(raw), f"{out}/calls")
-    report = cleaning_report(raw)
+    tables.write_stage(checked_records(raw), f"{out}/checked", partition_by=("status",))
+    checked = spark.read.parquet(f"{out}/checked")
+    report = cleaning_report(checked, len(raw.columns))
     tables.write_stage(report, f"{out}/report")
     tables.write_stage(cleaning.answered_distribution(raw), f"{out}/answered_distribution")
     for row in spark.read.parquet(f"{out}/report").collect():
         log.info("cleaning report: %s", row.asDict())
-    return tables.read_stage(spark, f"{out}/calls", schemas.CLEAN_CALLS)
+    clean_cols = schemas.CLEAN_CALLS.fieldNames()
+    return checked.where(F.col("status") == STATUS_VALID).select(
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.CLEAN_CALLS.fields]
+    ).select(*clean_cols)
+
+
+def quarantine_table(checked: DataFrame) -> DataFrame:
+    """The rejected records of a checked-records table, raw text restored."""
+    return checked.where(F.col("status") == STATUS_REJECTED).select(
+        "call_id", "queue_id", F.col("raw_time_stamp").alias("time_stamp"),
+        F.col("raw_talk_time").alias("talk_time"), "answered", "batch_id", "loaded_at", "reason",
+    )
 
 
 def write_and_read_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
