@@ -197,15 +197,18 @@ def weighted_aht(aht: Column, volume: Column) -> Column:
 
 
 def rollup_series(series: DataFrame, periods=config.COARSE_PERIODS, keys=()) -> DataFrame:
-    """Roll a filled 15-minute series up to coarser grains in one pass.
+    """Roll a filled 15-minute series up to the given grains in one pass.
 
-    Each 15-minute row is replicated once per target grain and all grains are
-    aggregated by one grouping on (period, key, bucket).
+    Each 15-minute row is replicated once per grain and all grains are
+    aggregated by one grouping on (period, key, bucket), so the series (and
+    the calls below it) is read once whatever the number of grains.  The
+    15-minute grain, when asked for, passes each row through unchanged.
     """
     grains = F.array(*[
         F.struct(F.lit(p.name).alias("period"), F.lit(p.minutes).alias("minutes")) for p in periods
     ])
     exploded = series.select(*_keys(keys), "bucket", "volume", "aht", F.explode(grains).alias("g"))
+    fine = F.col("g.minutes") == F.lit(config.SLOT_MINUTES)
     return (
         exploded.groupBy(
             F.col("g.period").alias("period"), *_keys(keys),
@@ -213,7 +216,7 @@ def rollup_series(series: DataFrame, periods=config.COARSE_PERIODS, keys=()) ->
         )
         .agg(
             F.sum("volume").alias("volume"),
-            weighted_aht(F.col("aht"), F.col("volume")).alias("aht"),
+            F.when(F.first(fine), F.max("aht")).otherwise(weighted_aht(F.col("aht"), F.col("volume"))).alias("aht"),
         )
         .select(*_keys(keys), "period", "bucket", "volume", "aht")
     )
@@ -221,15 +224,7 @@ def rollup_series(series: DataFrame, periods=config.COARSE_PERIODS, keys=()) ->
 
 def period_series(series: DataFrame, keys=(), periods=config.PERIODS) -> DataFrame:
     """The 15-minute series stacked with its roll-ups: key, period, bucket, volume, aht."""
-    fine = series.select(*_keys(keys), F.lit("15m").alias("period"), "bucket", "volume", "aht")
-    coarse = [p for p in periods if p.name != "15m"]
-    parts = [fine] if any(p.name == "15m" for p in periods) else []
-    if coarse:
-        parts.append(rollup_series(series, coarse, keys))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return rollup_series(series, periods, keys)
 
 
 def slots_per_day(series: DataFrame, keys=()) -> DataFrame:

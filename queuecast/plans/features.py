@@ -71,9 +71,14 @@ def write_feature_tables(spark: SparkSession, period_series: DataFrame, out_dir:
 
 
 def build_feature_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Complete feature rows per period, written as one table partitioned by period."""
-    return write_feature_tables(spark, series_jobs.period_series(spark, tables_dir),
-                                tables.stage_path(spark, "features"))
+    """Complete feature rows per period, written as one table partitioned by period.
+
+    The series is written first, so the feature table and the row counts
+    both read that small table instead of the calls.
+    """
+    out = tables.stage_path(spark, "features")
+    stacked = tables.materialize(spark, series_jobs.period_series(spark, tables_dir), f"{out}/_series")
+    return write_feature_tables(spark, stacked, out)
 
 
 def prepare_features(spark: SparkSession, tables_dir: str) -> DataFrame:

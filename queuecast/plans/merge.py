@@ -24,15 +24,15 @@ KEYS = ("queue_id",)
 DEFAULT_CUTOFF = dt.datetime(2023, 7, 24)
 
 
-def build_state(spark: SparkSession, calls: DataFrame, path: str) -> None:
-    """Write the full per-queue series of ``calls`` in stored (mergeable) form."""
-    filled = series.filled_measures(calls, KEYS).withColumn("bucket_date", F.to_date("bucket"))
-    filled.write.mode("overwrite").partitionBy("bucket_date").parquet(path)
+def build_state(spark: SparkSession, measures: DataFrame, path: str) -> None:
+    """Write the full per-queue series of sparse measures in stored (mergeable) form."""
+    filled = series.fill_from_measures(measures, KEYS).withColumn("bucket_date", F.to_date("bucket"))
+    # One file per date: a date holds at most 32 rows per queue.
+    filled.repartition("bucket_date").write.mode("overwrite").partitionBy("bucket_date").parquet(path)
 
 
-def merge_late(spark: SparkSession, late_calls: DataFrame, path: str, staging: str) -> None:
-    """Merge calls loaded after the stored series was built into it."""
-    late = series.bucket_measures(late_calls, KEYS).persist()
+def merge_late(spark: SparkSession, late: DataFrame, path: str, staging: str) -> None:
+    """Merge the sparse measures of calls loaded after the stored series was built into it."""
     stored = spark.read.parquet(path)
     old_bounds = stored.groupBy(*KEYS).agg(F.min("bucket_date").alias("o0"), F.max("bucket_date").alias("o1"))
     late_bounds = series.date_bounds(late, KEYS)
@@ -59,7 +59,6 @@ def merge_late(spark: SparkSession, late_calls: DataFrame, path: str, staging: s
         KEYS,
     )
     upsert_by_date(spark, updates, path, [*KEYS, "bucket"], staging)
-    late.unpersist()
 
 
 def _touched_rows(stored: DataFrame, touched: DataFrame) -> DataFrame:
@@ -69,11 +68,18 @@ def _touched_rows(stored: DataFrame, touched: DataFrame) -> DataFrame:
 
 
 def merge_late_calls(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """Per-queue series built from records loaded before ``cutoff``, then merged with the later ones."""
+    """Per-queue series built from records loaded before ``cutoff``, then merged with the later ones.
+
+    The call log is parsed once: measures are aggregated per queue, bucket
+    and side of the cutoff and written; the stored series is built from the
+    early side and the late side is merged into it.
+    """
     calls = clean(spark, tables_dir)
     tag = hashlib.sha1(f"{tables_dir}|{cutoff.isoformat()}".encode()).hexdigest()[:16]
     root = tables.stage_path(spark, "merge_late_calls", tag, tables.run_id())
     stamp = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
-    build_state(spark, calls.where(F.col("loaded_at") < stamp), f"{root}/series")
-    merge_late(spark, calls.where(F.col("loaded_at") >= stamp), f"{root}/series", f"{root}/_staging")
+    flagged = calls.withColumn("late", F.coalesce(F.col("loaded_at") >= stamp, F.lit(False)))
+    measures = tables.materialize(spark, series.bucket_measures(flagged, (*KEYS, "late")), f"{root}/_measures")
+    build_state(spark, measures.where(~F.col("late")).drop("late"), f"{root}/series")
+    merge_late(spark, measures.where(F.col("late")).drop("late"), f"{root}/series", f"{root}/_staging")
     return series.with_aht(spark.read.parquet(f"{root}/series"), KEYS)

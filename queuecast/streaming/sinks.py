@@ -56,6 +56,6 @@ def upsert_by_date(spark: SparkSession, updates: DataFrame, path: str, keys, sta
     else:
         merged = updates
     merged.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
+    staged = spark.read.parquet(staging).repartition("bucket_date")
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket_date").parquet(path))
