@@ -164,3 +164,114 @@ def refresh_baseline_metrics(
     out = out_dir or tables.stage_path(spark, "saved_metrics")
     tables.write_stage(merged, out)
     return spark.read.parquet(out).select(*[f.name for f in schemas.METRICS.fields], "saved_at")
+
+
+# DuckDB statements of the feature jobs over a ``call_log`` view, used to check them.
+def _lag_by_period(col: str, days: int) -> str:
+    arms = " ".join(
+        f"WHEN '{p.name}' THEN lag({col}, {days * p.periods_per_day}) OVER w" for p in config.PERIODS
+    )
+    return f"CAST(CASE period {arms} END AS DOUBLE)"
+
+
+def _guarded(stat: str, col: str, n: int) -> str:
+    return f"CASE WHEN count({col}) OVER f{n} = {n} THEN {stat}({col}) OVER f{n} END"
+
+
+def _median(n: int) -> str:
+    users = ", ".join(f"'{p.name}'" for p in config.PERIODS if n in p.median_widths)
+    return (f"CASE WHEN period IN ({users}) AND count(aht) OVER f{n} = {n} "
+            f"THEN quantile_cont(aht, 0.5) OVER f{n} END")
+
+
+def _frame(n: int) -> str:
+    return f"f{n} AS (PARTITION BY period ORDER BY bucket ROWS BETWEEN {n} PRECEDING AND 1 PRECEDING)"
+
+
+def _complete(p: config.Period) -> str:
+    cols = ["volume", "aht", *features.period_feature_columns(p)]
+    return f"(period = '{p.name}' AND " + " AND ".join(f"{c} IS NOT NULL" for c in cols) + ")"
+
+
+ALL_FEATURES_CTE = f"""
+all_features AS (
+    SELECT period, bucket, volume, aht,
+        CAST(year(bucket) AS INT) AS year, CAST(month(bucket) AS INT) AS month, CAST(hour(bucket) AS INT) AS hour,
+        CAST(isodow(bucket) - 1 AS INT) AS day_of_week, CAST(isodow(bucket) >= 6 AS INT) AS is_weekend,
+        sin(2 * pi() * hour(bucket) / 24) AS hour_sin, cos(2 * pi() * hour(bucket) / 24) AS hour_cos,
+        sin(2 * pi() * (isodow(bucket) - 1) / 7) AS dow_sin, cos(2 * pi() * (isodow(bucket) - 1) / 7) AS dow_cos,
+        sin(2 * pi() * (month(bucket) - 1) / 12) AS month_sin, cos(2 * pi() * (month(bucket) - 1) / 12) AS month_cos,
+        CAST(lag(volume, 1) OVER w AS DOUBLE) AS volume_lag1, CAST(lag(volume, 2) OVER w AS DOUBLE) AS volume_lag2,
+        lag(aht, 1) OVER w AS aht_lag1, lag(aht, 2) OVER w AS aht_lag2,
+        {_lag_by_period("volume", 1)} AS volume_lag_day, {_lag_by_period("aht", 1)} AS aht_lag_day,
+        {_lag_by_period("volume", 7)} AS volume_lag_week, {_lag_by_period("aht", 7)} AS aht_lag_week,
+        {_guarded("avg", "volume", 4)} AS volume_roll_mean_4,
+        {_guarded("avg", "aht", 4)} AS aht_roll_mean_4,
+        {_guarded("avg", "aht", 8)} AS aht_roll_mean_8,
+        {_guarded("stddev_samp", "aht", 4)} AS aht_roll_std_4,
+        {_guarded("stddev_samp", "volume", 4)} AS volume_roll_std_4,
+        {", ".join(f"{_median(n)} AS aht_roll_median_{n}" for n in config.ALL_MEDIAN_WIDTHS)}
+    FROM period_series
+    WINDOW w AS (PARTITION BY period ORDER BY bucket), {", ".join(_frame(n) for n in (2, 4, 8, 16, 32))}
+), complete_features AS (
+    SELECT * FROM all_features WHERE {" OR ".join(_complete(p) for p in config.PERIODS)}
+), split_features AS (
+    SELECT *, CASE WHEN bucket < TIMESTAMP '{config.DEFAULT_SPLIT.validation_start}' THEN 'fit'
+                   WHEN bucket < TIMESTAMP '{config.DEFAULT_SPLIT.test_start}' THEN 'validation'
+                   ELSE 'test' END AS split
+    FROM complete_features WHERE bucket < TIMESTAMP '{config.DEFAULT_SPLIT.test_end}'
+)
+"""
+
+_FEATURE_PREFIX = f"WITH {call_jobs.CLEAN_CALLS_CTE}, {series_jobs.SERIES_15M_CTE}, {ALL_FEATURES_CTE}"
+_FEATURE_COLUMNS_SQL = ", ".join(features.FEATURE_COLUMNS)
+
+BUILD_FEATURE_TABLES_SQL = f"{_FEATURE_PREFIX} SELECT period, bucket, volume, aht, {_FEATURE_COLUMNS_SQL} FROM complete_features"
+
+LAG_FEATURES_SQL = f"{_FEATURE_PREFIX} SELECT period, bucket, {', '.join(features.LAG_COLUMNS)} FROM all_features"
+
+ROLLING_STATS_SQL = f"{_FEATURE_PREFIX} SELECT period, bucket, {', '.join(features.ROLLING_COLUMNS)} FROM all_features"
+
+ROLLING_AHT_MEDIANS_SQL = f"{_FEATURE_PREFIX} SELECT period, bucket, {', '.join(features.MEDIAN_COLUMNS)} FROM all_features"
+
+CALENDAR_FEATURES_SQL = f"{_FEATURE_PREFIX} SELECT period, bucket, {', '.join(features.CALENDAR_COLUMNS)} FROM all_features"
+
+CYCLIC_FEATURES_SQL = f"{_FEATURE_PREFIX} SELECT period, bucket, {', '.join(features.CYCLIC_COLUMNS)} FROM all_features"
+
+TEMPORAL_SPLIT_SQL = f"{_FEATURE_PREFIX} SELECT period, bucket, split FROM split_features"
+
+BASELINE_FORECASTS_SQL = f"""{_FEATURE_PREFIX}
+SELECT period, bucket, CAST(volume AS DOUBLE) AS volume_true, volume_lag1 AS volume_pred_naive,
+       volume_lag_week AS volume_pred_seasonal, aht AS aht_true, aht_lag1 AS aht_pred_naive,
+       aht_lag_week AS aht_pred_seasonal
+FROM split_features WHERE split = 'test'"""
+
+STAGE_ROW_COUNTS_SQL = f"""{_FEATURE_PREFIX}
+SELECT a.period, count(*) AS series_rows, count(c.bucket) AS complete_rows,
+       count(c.bucket) FILTER (WHERE c.bucket < TIMESTAMP '{config.DEFAULT_SPLIT.validation_start}') AS fit_rows,
+       count(c.bucket) FILTER (WHERE c.bucket >= TIMESTAMP '{config.DEFAULT_SPLIT.validation_start}'
+                                 AND c.bucket < TIMESTAMP '{config.DEFAULT_SPLIT.test_start}') AS validation_rows,
+       count(c.bucket) FILTER (WHERE c.bucket >= TIMESTAMP '{config.DEFAULT_SPLIT.test_start}'
+                                 AND c.bucket < TIMESTAMP '{config.DEFAULT_SPLIT.test_end}') AS test_rows,
+       count(c.bucket) FILTER (WHERE c.bucket < TIMESTAMP '{config.DEFAULT_SPLIT.test_start}') AS train_rows
+FROM all_features a LEFT JOIN complete_features c ON a.period = c.period AND a.bucket = c.bucket
+GROUP BY a.period"""
+
+BACKTEST_BASELINES_SQL = f"""{_FEATURE_PREFIX}, periods AS (
+    SELECT * FROM (VALUES {", ".join(f"('{p}')" for p in config.PERIOD_NAMES)}) v(period)
+), targets AS (
+    SELECT * FROM (VALUES ('volume'), ('AHT')) v(target)
+), scored AS (
+    SELECT period, split, 'volume' AS target, CAST(volume AS DOUBLE) AS actual,
+           volume_lag1 AS naive, volume_lag_week AS seasonal FROM split_features
+    UNION ALL
+    SELECT period, split, 'AHT', aht, aht_lag1, aht_lag_week FROM split_features
+)
+SELECT p.period, t.target,
+       avg(abs(actual - naive)) FILTER (WHERE split = 'test') AS naive_mae,
+       avg(abs(actual - seasonal)) FILTER (WHERE split = 'test') AS seasonal_mae,
+       CAST(NULL AS DOUBLE) AS gbt_mae,
+       count(s.split) FILTER (WHERE split IN ('fit', 'validation')) AS train_rows,
+       count(s.split) FILTER (WHERE split = 'test') AS test_rows
+FROM periods p CROSS JOIN targets t LEFT JOIN scored s ON s.period = p.period AND s.target = t.target
+GROUP BY p.period, t.target"""

@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from queuecast.plans import calls as call_jobs
+from queuecast.plans import features as feature_jobs
 from queuecast.plans import series as series_jobs
 
 CASES = [
@@ -16,6 +17,16 @@ CASES = [
     ("interval_measures", series_jobs.interval_measures, series_jobs.INTERVAL_MEASURES_SQL),
     ("rollup_series", series_jobs.rollup_series, series_jobs.ROLLUP_SERIES_SQL),
     ("period_series", series_jobs.period_series, series_jobs.PERIOD_SERIES_SQL),
+    ("build_feature_tables", feature_jobs.complete_features, feature_jobs.BUILD_FEATURE_TABLES_SQL),
+    ("lag_features", feature_jobs.lag_features, feature_jobs.LAG_FEATURES_SQL),
+    ("rolling_stats", feature_jobs.rolling_stats, feature_jobs.ROLLING_STATS_SQL),
+    ("rolling_aht_medians", feature_jobs.rolling_aht_medians, feature_jobs.ROLLING_AHT_MEDIANS_SQL),
+    ("calendar_features", feature_jobs.calendar_features, feature_jobs.CALENDAR_FEATURES_SQL),
+    ("cyclic_features", feature_jobs.cyclic_features, feature_jobs.CYCLIC_FEATURES_SQL),
+    ("temporal_split", feature_jobs.temporal_split, feature_jobs.TEMPORAL_SPLIT_SQL),
+    ("baseline_forecasts", feature_jobs.baseline_forecasts, feature_jobs.BASELINE_FORECASTS_SQL),
+    ("stage_row_counts", feature_jobs.stage_row_counts, feature_jobs.STAGE_ROW_COUNTS_SQL),
+    ("backtest_baselines", feature_jobs.backtest_baselines, feature_jobs.BACKTEST_BASELINES_SQL),
 ]
 
 
