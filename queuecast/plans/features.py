@@ -257,21 +257,20 @@ SELECT a.period, count(*) AS series_rows, count(c.bucket) AS complete_rows,
 FROM all_features a LEFT JOIN complete_features c ON a.period = c.period AND a.bucket = c.bucket
 GROUP BY a.period"""
 
-BACKTEST_BASELINES_SQL = f"""{_FEATURE_PREFIX}, periods AS (
-    SELECT * FROM (VALUES {", ".join(f"('{p}')" for p in config.PERIOD_NAMES)}) v(period)
-), targets AS (
-    SELECT * FROM (VALUES ('volume'), ('AHT')) v(target)
+BACKTEST_BASELINES_SQL = f"""{_FEATURE_PREFIX}, pairs AS (
+    SELECT * FROM (VALUES {", ".join(f"('{p}', '{t}')" for p in config.PERIOD_NAMES for t in config.TARGETS)})
+        v(period, target)
 ), scored AS (
     SELECT period, split, 'volume' AS target, CAST(volume AS DOUBLE) AS actual,
            volume_lag1 AS naive, volume_lag_week AS seasonal FROM split_features
     UNION ALL
     SELECT period, split, 'AHT', aht, aht_lag1, aht_lag_week FROM split_features
 )
-SELECT p.period, t.target,
+SELECT p.period, p.target,
        avg(abs(actual - naive)) FILTER (WHERE split = 'test') AS naive_mae,
        avg(abs(actual - seasonal)) FILTER (WHERE split = 'test') AS seasonal_mae,
        CAST(NULL AS DOUBLE) AS gbt_mae,
        count(s.split) FILTER (WHERE split IN ('fit', 'validation')) AS train_rows,
        count(s.split) FILTER (WHERE split = 'test') AS test_rows
-FROM periods p CROSS JOIN targets t LEFT JOIN scored s ON s.period = p.period AND s.target = t.target
-GROUP BY p.period, t.target"""
+FROM pairs p LEFT JOIN scored s ON s.period = p.period AND s.target = p.target
+GROUP BY p.period, p.target"""

@@ -100,7 +100,7 @@ def hourly_series(calls: DataFrame) -> DataFrame:
 
 
 # DuckDB statements of the series over a ``call_log`` view, used to check the jobs.
-SERIES_15M_CTE = r"""
+SERIES_15M_CTE = rf"""
 open_calls AS (
     SELECT *, date_trunc('day', time_stamp)
               + INTERVAL 1 MINUTE * (15 * CAST(floor((hour(time_stamp) * 60 + minute(time_stamp)) / 15) AS BIGINT)) AS b
@@ -110,17 +110,20 @@ open_calls AS (
     SELECT b, count(*) AS volume, avg(talk_time) FILTER (WHERE answered = 'Y' AND talk_time > 0) AS aht
     FROM open_calls GROUP BY b
 ), grid AS (
-    SELECT d + INTERVAL 1 MINUTE * (540 + 15 * s) AS b
-    FROM (SELECT unnest(generate_series(min(date_trunc('day', b)), max(date_trunc('day', b)), INTERVAL 1 DAY)) AS d
-          FROM measures),
-         (SELECT unnest(range(32)) AS s)
+    SELECT b FROM (
+        SELECT unnest(generate_series(min(date_trunc('day', b)) + INTERVAL 540 MINUTE,
+                                      max(date_trunc('day', b)) + INTERVAL 1005 MINUTE,
+                                      INTERVAL 15 MINUTE)) AS b
+        FROM measures
+    ) WHERE hour(b) * 60 + minute(b) BETWEEN 540 AND 1005
 ), series_15m AS (
     SELECT g.b AS bucket, coalesce(m.volume, 0) AS volume, m.aht FROM grid g LEFT JOIN measures m ON g.b = m.b
 ), rolled AS (
-    SELECT p.period, date_trunc('day', s.bucket)
-               + INTERVAL 1 MINUTE * (p.w * CAST(floor((hour(s.bucket) * 60 + minute(s.bucket)) / p.w) AS BIGINT)) AS bucket,
-           s.volume, s.aht
-    FROM series_15m s, (VALUES ('1h', 60), ('4h', 240), ('8h', 480)) p(period, w)
+    {" UNION ALL ".join(
+        f"SELECT '{p.name}' AS period, date_trunc('day', bucket) + INTERVAL 1 MINUTE * "
+        f"({p.minutes} * CAST(floor((hour(bucket) * 60 + minute(bucket)) / {p.minutes}) AS BIGINT)) AS bucket, "
+        f"volume, aht FROM series_15m"
+        for p in config.COARSE_PERIODS)}
 ), period_series AS (
     SELECT '15m' AS period, bucket, volume, aht FROM series_15m
     UNION ALL
