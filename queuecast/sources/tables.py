@@ -100,19 +100,52 @@ def run_id() -> str:
     return uuid.uuid4().hex[:12]
 
 
-def write_stage(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Overwrite a stage table at ``path``."""
+# CSV stage files: a header, nulls as empty fields, text kept verbatim (no
+# trimming, quotes doubled) and wall-clock timestamps to the microsecond.
+CSV_OPTIONS = {
+    "header": True,
+    "nullValue": "",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
+def write_stage(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), fmt: str = "parquet") -> None:
+    """Overwrite a stage table at ``path``, as Parquet or as headed CSV with nulls as empty fields."""
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    if fmt == "csv":
+        writer.options(**CSV_OPTIONS).option("emptyValue", '""').csv(path)
+    elif fmt == "parquet":
+        writer.parquet(path)
+    else:
+        raise ValueError(f"unknown stage format {fmt!r}")
 
 
-def read_stage(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_stage(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Read a stage table back with declared column types, never inferred ones."""
+    if fmt == "csv":
+        reader = spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", True)
+        return reader.csv(path).select(*schema.fieldNames())
+    if fmt != "parquet":
+        raise ValueError(f"unknown stage format {fmt!r}")
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def read_raw_calls_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Scan headed CSV call files with every column as text, bound by header name.
+
+    Schema inference is off: raw fields stay strings for the cleaning rules.
+    An exported row index (a blank header, read as ``_c0``) is kept here and
+    dropped by cleaning.
+    """
+    return (spark.read.option("header", True).option("inferSchema", False).option("multiLine", True)
+            .option("escape", '"').csv(path))
+
+
 def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` and return the read-back table, cutting the lineage.
 
