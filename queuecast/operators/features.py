@@ -91,16 +91,22 @@ def rolling_std(col: str, n: int, keys=()) -> Column:
     return guarded(F.stddev_samp(F.col(col).cast("double")).over(f), col, n, f)
 
 
-def rolling_median(col: str, n: int, keys=()) -> Column:
-    """Exact trailing median (mean of the two middle values for even n)."""
+def rolling_median(col: str, n: int, keys=(), values: Column | None = None) -> Column:
+    """Exact trailing median (mean of the two middle values for even n).
+
+    ``values`` may mask rows that do not need the statistic (null inputs are
+    skipped by the aggregate); the null guard still counts ``col``.
+    """
     f = trailing_frame(n, keys)
-    return guarded(F.percentile(F.col(col), F.lit(0.5)).over(f), col, n, f)
+    v = F.col(col) if values is None else values
+    return guarded(F.percentile(v, F.lit(0.5)).over(f), col, n, f)
 
 
-def rolling_median_approx(col: str, n: int, keys=(), accuracy: int = 10000) -> Column:
+def rolling_median_approx(col: str, n: int, keys=(), values: Column | None = None, accuracy: int = 10000) -> Column:
     """Trailing median from Spark's quantile summary; it returns a frame value within the rank bound."""
     f = trailing_frame(n, keys)
-    return guarded(F.percentile_approx(F.col(col), F.lit(0.5), F.lit(accuracy)).over(f), col, n, f)
+    v = F.col(col) if values is None else values
+    return guarded(F.percentile_approx(v, F.lit(0.5), F.lit(accuracy)).over(f), col, n, f)
 
 
 def rolling_columns(keys=()) -> dict[str, Column]:
@@ -119,7 +125,10 @@ def median_columns(keys=(), periods=config.PERIODS, approx: bool = False) -> dic
     out = {}
     for w in config.ALL_MEDIAN_WIDTHS:
         users = [p.name for p in periods if w in p.median_widths]
-        value = fn("aht", w, keys) if users else None
+        # Frames never cross periods, so masking other periods' values only
+        # spares the aggregate work whose result would be discarded.
+        needed = F.when(F.col("period").isin(*users), F.col("aht")) if users else None
+        value = fn("aht", w, keys, values=needed) if users else None
         if users:
             out[f"aht_roll_median_{w}"] = F.when(F.col("period").isin(*users), value).cast("double")
         else:
