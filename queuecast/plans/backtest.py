@@ -174,13 +174,17 @@ def grid_search_gbt(spark: SparkSession, tables_dir: str, grid: config.GridChoic
     return _winner_rows(spark, winners)
 
 
-def forecast_test(frames: PeriodFrames, winners: dict, keys=()) -> DataFrame:
-    """Refit each target's winner on train rows and forecast the test rows of one period."""
+def refit(frames: PeriodFrames, target: str, params: dict):
+    """The final model of one target: the chosen parameters fit on all train rows."""
+    return models.fit_gbt(frames.train, LABELS[target], _params_of_dict(params))
+
+
+def predict_test(frames: PeriodFrames, fitted: dict, keys=()) -> DataFrame:
+    """Both targets' forecasts of the test rows of one period, from their final models."""
     out = frames.test
     for target in config.TARGETS:
         label = LABELS[target]
-        model = models.fit_gbt(frames.train, label, _params_of_dict(winners[target]))
-        out = models.predict(model, out).withColumnRenamed("prediction", f"{label}_pred_gbt")
+        out = models.predict(fitted[target], out).withColumnRenamed("prediction", f"{label}_pred_gbt")
     return out.select(
         *keys, "period", "bucket",
         F.col("volume").cast("double").alias("volume_true"), "volume_pred_gbt",
@@ -188,6 +192,26 @@ def forecast_test(frames: PeriodFrames, winners: dict, keys=()) -> DataFrame:
     )
 
 
+def forecast_test(frames: PeriodFrames, winners: dict, keys=()) -> DataFrame:
+    """Refit each target's winner on train rows (both at once) and forecast the test rows."""
+    fitted = dict(zip(config.TARGETS, _run_all([(lambda t=t: refit(frames, t, winners[t])) for t in config.TARGETS])))
+    return predict_test(frames, fitted, keys)
+
+
+def tune_and_refit(frames: PeriodFrames, target: str, grid: config.GridChoice, saved: dict | None):
+    """Winner and final model of one target.
+
+    With saved parameters the validation score and the final fit do not
+    depend on each other, so both fits run at the same time; a searched
+    target refits once its winner is known.
+    """
+    if saved is None:
+        winner = tune(frames, target, grid)
+        return winner, refit(frames, target, winner)
+    winner, model = _run_all([lambda: tune(frames, target, grid, saved), lambda: refit(frames, target, saved)])
+    return winner, model
+
+
 def _params_of_dict(w: dict) -> dict:
     return {k: w.get(k) for k in config.PARAM_KEYS}
 
@@ -254,9 +278,10 @@ def backtest_forecasts(
         for target in config.TARGETS:
             d = decisions[(period, target)]
             saved_params = _params_of(d) if d["source"] == "saved" else None
-            tasks.append(lambda t=target, s=saved_params: tune(frames, t, grid, s))
-        winners = {w["target"]: w for w in _run_all(tasks)}
-        preds = forecast_test(frames, winners)
+            tasks.append(lambda t=target, s=saved_params: tune_and_refit(frames, t, grid, s))
+        results = dict(zip(config.TARGETS, _run_all(tasks)))
+        winners = {t: r[0] for t, r in results.items()}
+        preds = predict_test(frames, {t: r[1] for t, r in results.items()})
         lags = split_df.where(F.col("period") == period).select(
             "period", "bucket", "volume_lag1", "aht_lag1", "volume_lag_week", "aht_lag_week")
         full = preds.join(lags, ["period", "bucket"]).select(
