@@ -80,13 +80,7 @@ def interval_measures(calls: DataFrame, keys=()) -> DataFrame:
 
 
 def date_bounds(measures: DataFrame, keys=()) -> DataFrame:
-    """First and last date with a business-hours call, per key.
-
-    Only buckets with calls count.  Reading ``volume`` also keeps this
-    aggregation on top of the measures instead of letting the optimizer
-    fold it into a second scan of the calls, so the measures' shuffle is
-    computed once and reused by the grid and the fill.
-    """
+    """First and last date with a business-hours call, per key (buckets with calls only)."""
     day = F.when(F.col("volume") > 0, F.to_date("bucket"))
     return measures.groupBy(*_keys(keys)).agg(F.min(day).alias("d0"), F.max(day).alias("d1"))
 
@@ -117,10 +111,12 @@ def business_grid(calls: DataFrame, keys=()) -> DataFrame:
 
 
 def fill_gaps(grid: DataFrame, measures: DataFrame, keys=()) -> DataFrame:
-    """Put measures on the grid: empty slots get zero calls (and so a null aht).
+    """Put measures on a given grid: empty slots get zero calls (and so a null aht).
 
     Built as a union and one aggregation instead of a left join, which keeps
-    null keys matching and needs a single shuffle on (key, bucket).
+    null keys matching and needs a single shuffle on (key, bucket).  When the
+    grid comes from the measures themselves, :func:`fill_from_measures` does
+    the same in one pass.
     """
     zero = grid.select(
         *_keys(keys), "bucket",

@@ -137,3 +137,11 @@ def test_floor_call_times(clean):
     assert row["bucket_1h"] == dt.datetime(2023, 7, 17, 16, 0)
     assert row["bucket_4h"] == dt.datetime(2023, 7, 17, 16, 0)
     assert row["bucket_8h"] == dt.datetime(2023, 7, 17, 16, 0)
+
+
+def test_fill_on_a_given_grid_equals_fill_from_measures(clean):
+    measures = series.bucket_measures(clean)
+    grid = series.grid_from_bounds(series.date_bounds(measures))
+    a = series.fill_gaps(grid, measures)
+    b = series.fill_from_measures(measures)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
