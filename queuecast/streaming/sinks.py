@@ -38,11 +38,14 @@ def null_safe_match(keys) -> callable:
 def upsert_by_date(spark: SparkSession, updates: DataFrame, path: str, keys, staging: str) -> None:
     """Replace the rows of ``updates``' keys in a table partitioned by ``bucket_date``.
 
-    Untouched dates are not rewritten.  The merged dates are staged first
-    (one staging folder, overwritten by every call), because a table cannot
-    be read and overwritten by the same job.
+    Untouched dates are not rewritten.  The updates are written to the
+    staging folder once (overwritten by every call), so they are computed a
+    single time however often they are read below; the merged dates are
+    staged too, because a table cannot be read and overwritten by one job.
     """
-    updates = updates.withColumn("bucket_date", F.to_date("bucket"))
+    dated = updates.withColumn("bucket_date", F.to_date("bucket"))
+    dated.write.mode("overwrite").parquet(f"{staging}/updates")
+    updates = spark.read.schema(dated.schema).parquet(f"{staging}/updates")
     dates = [r["bucket_date"] for r in updates.select("bucket_date").distinct().collect()]
     if not dates:
         return
@@ -55,7 +58,7 @@ def upsert_by_date(spark: SparkSession, updates: DataFrame, path: str, keys, sta
         merged = kept.unionByName(updates.select(*existing.columns))
     else:
         merged = updates
-    merged.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging).repartition("bucket_date")
+    merged.write.mode("overwrite").parquet(f"{staging}/merged")
+    staged = spark.read.parquet(f"{staging}/merged").repartition("bucket_date")
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket_date").parquet(path))
