@@ -35,6 +35,14 @@ def _keys(keys) -> list[str]:
     return list(keys or ())
 
 
+def _parallelism(df: DataFrame) -> int:
+    setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
+    try:
+        return int(setting)
+    except ValueError:
+        return df.sparkSession.sparkContext.defaultParallelism
+
+
 def series_window(keys=()) -> Window:
     return Window.partitionBy(*_keys(keys), "period").orderBy("bucket")
 
@@ -153,8 +161,15 @@ def build_features(
 ) -> DataFrame:
     """All features of every period series, nothing dropped.
 
-    ``series`` has columns (keys..., period, bucket, volume, aht).
+    ``series`` has columns (keys..., period, bucket, volume, aht).  It is
+    hash-partitioned on the window keys first: the series is small in bytes
+    but its trailing medians are CPU-heavy, and an explicit partitioning
+    keeps adaptive execution from coalescing the window onto a few tasks.
+    The window then needs no exchange of its own.  A single series has only
+    one window partition per period, so it is left as it is.
     """
+    if keys:
+        series = series.repartition(_parallelism(series), *_keys(keys), "period")
     cal = calendar_columns(F.col("bucket"))
     cyc = cyclic_columns(cal["hour"], cal["day_of_week"], cal["month"])
     cols = {**cal, **cyc, **lag_columns(keys, periods, rows_per_day), **rolling_columns(keys),
