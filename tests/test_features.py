@@ -84,3 +84,13 @@ def test_standardize_uses_population_std_and_centres_constants(spark):
     assert out[dt.datetime(2023, 6, 1, 9)]["x"] == pytest.approx(-1 / std)
     assert out[dt.datetime(2023, 7, 18, 9)]["x"] == pytest.approx(10 / std)
     assert out[dt.datetime(2023, 7, 18, 9)]["c"] == 0.0
+
+
+def test_keyed_features_equal_each_key_alone(spark):
+    a = series_of(spark, [float(200 + (i * 13) % 40) for i in range(120)]).withColumn("queue_id", F.lit(1).cast("bigint"))
+    b = series_of(spark, [float(300 + (i * 7) % 30) for i in range(90)], start=dt.datetime(2023, 2, 1, 9)).withColumn(
+        "queue_id", F.lit(None).cast("bigint"))
+    keys = ("queue_id",)
+    together = features.build_features(a.unionByName(b), keys)
+    apart = features.build_features(a, keys).unionByName(features.build_features(b, keys))
+    assert together.exceptAll(apart).count() == 0 and apart.exceptAll(together).count() == 0
