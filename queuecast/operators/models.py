@@ -58,6 +58,11 @@ def _value(params: dict, key: str):
 
 
 def gbt_regressor(params: dict, label: str, features: str = "features", seed: int = config.RANDOM_SEED) -> GBTRegressor:
+    """An MLlib boosted-tree regressor for one candidate.
+
+    Node ids are cached per row, which speeds up deep trees without changing
+    the fitted model; lineage is cut every ten trees in the checkpoint folder.
+    """
     colsample = float(_value(params, "colsample_bytree"))
     return GBTRegressor(
         featuresCol=features,
@@ -71,6 +76,7 @@ def gbt_regressor(params: dict, label: str, features: str = "features", seed: in
         minInstancesPerNode=int(_value(params, "min_child_weight")),
         lossType="absolute" if params.get("objective") == ABSOLUTE_OBJECTIVE else "squared",
         maxBins=64,
+        cacheNodeIds=True,
         seed=seed,
     )
 
