@@ -16,11 +16,6 @@ def minute_of_day(ts: Column) -> Column:
     return F.hour(ts) * 60 + F.minute(ts)
 
 
-def day_start(ts: Column) -> Column:
-    """Midnight of the timestamp's date, as TIMESTAMP_NTZ."""
-    return F.to_date(ts).cast("timestamp_ntz")
-
-
 def at_minute(date: Column, minutes: Column) -> Column:
     """The TIMESTAMP_NTZ ``minutes`` after midnight of ``date``."""
     return F.timestamp_add("MINUTE", minutes, date.cast("timestamp_ntz"))

@@ -201,10 +201,6 @@ def seasonal_true_lag_metrics(
     )
 
 
-def mean_absolute_error(df: DataFrame, actual: str, predicted: str) -> Column:
-    return F.avg(F.abs(F.col(actual) - F.col(predicted)))
-
-
 def prediction_errors(predictions: DataFrame) -> DataFrame:
     """Each model's mean absolute error per period and target, recomputed from saved predictions."""
     pairs = []

@@ -20,18 +20,3 @@ def replace_periods(old: DataFrame | None, new: DataFrame, periods) -> DataFrame
     aligned = kept.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in new.schema.fields
                             if f.name in kept.columns])
     return aligned.unionByName(new, allowMissingColumns=True)
-
-
-def union_periods(frames) -> DataFrame:
-    """Stack per-period results by column name; absent columns become null."""
-    frames = list(frames)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
-
-
-def overwrite_partitions(df: DataFrame, path: str, partition_by) -> None:
-    """Replace only the partitions present in ``df``; other partitions of the table stay."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))

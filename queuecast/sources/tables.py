@@ -79,18 +79,6 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint`` has a directory; it must already be configured."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir():
-        return sc.getCheckpointDir()
-    configured = checkpoint_dir(spark)
-    if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set on this session")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir()
-
-
 def stage_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(work_dir(spark), *parts)
 

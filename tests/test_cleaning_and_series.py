@@ -145,3 +145,20 @@ def test_fill_on_a_given_grid_equals_fill_from_measures(clean):
     a = series.fill_gaps(grid, measures)
     b = series.fill_from_measures(measures)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_single_pass_cleaning_job_matches_separate_queries(spark, odd, scratch):
+    from queuecast.plans import calls as call_jobs
+
+    out = f"{scratch}/clean"
+    clean = call_jobs.clean_call_log(spark, odd, out)
+    raw = spark.read.parquet(f"{odd}/call_log.parquet")
+    direct = cleaning.clean_calls(raw)
+    assert clean.exceptAll(direct).count() == 0 and direct.exceptAll(clean).count() == 0
+    quarantine = call_jobs.quarantine_table(spark.read.parquet(f"{out}/checked"))
+    expected = cleaning.quarantine_invalid_calls(raw)
+    assert quarantine.exceptAll(expected).count() == 0 and expected.exceptAll(quarantine).count() == 0
+    report = spark.read.parquet(f"{out}/report").first().asDict()
+    for row in (cleaning.profile_calls(raw), cleaning.cleaning_summary(raw), cleaning.overall_aht(direct)):
+        for k, v in row.first().asDict().items():
+            assert report[k] == v, k
