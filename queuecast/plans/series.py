@@ -142,3 +142,53 @@ ROLLUP_SERIES_SQL = f"""WITH {CLEAN_CALLS_CTE}, {SERIES_15M_CTE}
 SELECT period, bucket, volume, aht FROM period_series WHERE period <> '15m'"""
 
 INTERVAL_MEASURES_SQL = f"WITH {CLEAN_CALLS_CTE}, {SERIES_15M_CTE} SELECT b AS bucket, volume, aht FROM measures"
+
+
+def _keyed_series_cte(key: str, calls: str) -> str:
+    """DuckDB CTEs of the gap-free 15-minute series and its roll-ups per ``key`` of ``calls``."""
+    coarse = " UNION ALL ".join(
+        f"SELECT {key}, '{p.name}' AS period, date_trunc('day', bucket) + INTERVAL 1 MINUTE * "
+        f"({p.minutes} * CAST(floor((hour(bucket) * 60 + minute(bucket)) / {p.minutes}) AS BIGINT)) AS bucket, "
+        f"volume, aht FROM keyed_15m"
+        for p in config.COARSE_PERIODS
+    )
+    return f"""
+keyed_open AS (
+    SELECT {key}, talk_time, answered, date_trunc('day', time_stamp)
+              + INTERVAL 1 MINUTE * (15 * CAST(floor((hour(time_stamp) * 60 + minute(time_stamp)) / 15) AS BIGINT)) AS b
+    FROM {calls}
+    WHERE hour(time_stamp) * 60 + minute(time_stamp) >= 540 AND hour(time_stamp) * 60 + minute(time_stamp) < 1020
+), keyed_measures AS (
+    SELECT {key}, b, count(*) AS volume, avg(talk_time) FILTER (WHERE answered = 'Y' AND talk_time > 0) AS aht
+    FROM keyed_open GROUP BY {key}, b
+), keyed_grid AS (
+    SELECT {key}, b FROM (
+        SELECT {key}, unnest(generate_series(min(date_trunc('day', b)) + INTERVAL 540 MINUTE,
+                                             max(date_trunc('day', b)) + INTERVAL 1005 MINUTE,
+                                             INTERVAL 15 MINUTE)) AS b
+        FROM keyed_measures GROUP BY {key}
+    ) WHERE hour(b) * 60 + minute(b) BETWEEN 540 AND 1005
+), keyed_15m AS (
+    SELECT g.{key}, g.b AS bucket, coalesce(m.volume, 0) AS volume, m.aht
+    FROM keyed_grid g LEFT JOIN keyed_measures m ON g.{key} IS NOT DISTINCT FROM m.{key} AND g.b = m.b
+), keyed_rolled AS (
+    {coarse}
+), keyed_periods AS (
+    SELECT {key}, '15m' AS period, bucket, volume, aht FROM keyed_15m
+    UNION ALL
+    SELECT {key}, period, bucket, sum(volume) AS volume,
+           sum(aht * volume) FILTER (WHERE aht IS NOT NULL AND volume > 0)
+             / sum(volume) FILTER (WHERE aht IS NOT NULL AND volume > 0) AS aht
+    FROM keyed_rolled GROUP BY {key}, period, bucket
+)
+"""
+
+
+SERIES_15M_PER_QUEUE_SQL = f"""WITH {CLEAN_CALLS_CTE}, {_keyed_series_cte("queue_id", "clean_calls")}
+SELECT queue_id, bucket, volume, aht FROM keyed_15m"""
+
+SERIES_PER_SITE_SQL = f"""WITH {CLEAN_CALLS_CTE}, site_calls AS (
+    SELECT c.*, trim(q.site_code, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS site_code
+    FROM clean_calls c LEFT JOIN queues q ON c.queue_id = q.queue_id
+), {_keyed_series_cte("site_code", "site_calls")}
+SELECT site_code, period, bucket, volume, aht FROM keyed_periods"""

@@ -17,6 +17,8 @@ CASES = [
     ("interval_measures", series_jobs.interval_measures, series_jobs.INTERVAL_MEASURES_SQL),
     ("rollup_series", series_jobs.rollup_series, series_jobs.ROLLUP_SERIES_SQL),
     ("period_series", series_jobs.period_series, series_jobs.PERIOD_SERIES_SQL),
+    ("series_15m_per_queue", series_jobs.series_15m_per_queue, series_jobs.SERIES_15M_PER_QUEUE_SQL),
+    ("series_per_site", series_jobs.series_per_site, series_jobs.SERIES_PER_SITE_SQL),
     ("build_feature_tables", feature_jobs.complete_features, feature_jobs.BUILD_FEATURE_TABLES_SQL),
     ("lag_features", feature_jobs.lag_features, feature_jobs.LAG_FEATURES_SQL),
     ("rolling_stats", feature_jobs.rolling_stats, feature_jobs.ROLLING_STATS_SQL),
@@ -46,7 +48,8 @@ def normalized(df: pd.DataFrame) -> pd.DataFrame:
 def test_job_matches_duckdb(spark, data_root, tables, name, job, sql):
     folder = f"{data_root}/{tables}"
     con = duckdb.connect()
-    con.execute(f"CREATE VIEW call_log AS SELECT * FROM read_parquet('{folder}/call_log.parquet')")
+    for table in ("call_log", "queues"):
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
     want = con.execute(sql).df()
     got = job(spark, folder).toPandas()
     got = got[list(want.columns)] if set(want.columns) <= set(got.columns) else got
