@@ -101,3 +101,70 @@ def dashboard_summary(spark: SparkSession, tables_dir: str, out_dir: str | None
     tables.write_stage(best, f"{out}/best_model")
     latest.unpersist()
     return spark.read.parquet(f"{out}/best_model")
+
+
+# DuckDB statements of the report jobs over views of the saved tables, used to check them.
+def _round(col: str) -> str:
+    return f"round_even({col} * 100, 0) / 100"
+
+
+_LATEST_CTE = """latest AS (
+    SELECT * FROM saved_metrics
+    QUALIFY row_number() OVER (PARTITION BY period, target ORDER BY saved_at DESC) = 1
+)"""
+
+_LONG_CTE = f"""{_LATEST_CTE}, long AS (
+    SELECT period, target, 'naive' AS model, 0 AS rank, {_round("naive_mae")} AS mae FROM latest
+    UNION ALL SELECT period, target, 'seasonal', 1, {_round("seasonal_mae")} FROM latest
+    UNION ALL SELECT period, target, 'gbt', 2, {_round("gbt_mae")} FROM latest
+)"""
+
+_LABEL = "CASE model " + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in config.MODEL_LABELS.items()) + " END"
+_UNIT = f"CASE target WHEN 'volume' THEN '{config.UNITS['volume']}' WHEN 'AHT' THEN '{config.UNITS['AHT']}' END"
+
+ROUND_METRICS_SQL = f"""SELECT period, target, {_round("naive_mae")} AS naive_mae, {_round("seasonal_mae")} AS seasonal_mae,
+       {_round("gbt_mae")} AS gbt_mae, train_rows, test_rows, saved_at FROM saved_metrics"""
+
+SELECT_PERIOD_RESULTS_SQL = "SELECT * FROM saved_metrics WHERE period IN ('1h')"
+
+METRICS_OVERVIEW_SQL = f"""WITH {_LATEST_CTE}
+SELECT period, upper(target) AS target, {_round("naive_mae")} AS naive_mae, {_round("seasonal_mae")} AS seasonal_mae,
+       {_round("gbt_mae")} AS gbt_mae, train_rows, test_rows FROM latest"""
+
+BEST_MODEL_SQL = f"""WITH {_LONG_CTE}
+SELECT period, target, CASE WHEN target = 'AHT' THEN 'AHT' ELSE 'Volume' END AS target_label,
+       first({_LABEL} ORDER BY mae, rank) AS best_model, min(mae) AS mae
+FROM long WHERE mae IS NOT NULL GROUP BY period, target"""
+
+METRICS_LONG_SQL = f"""WITH {_LONG_CTE}
+SELECT CASE WHEN target = 'AHT' THEN 'AHT' ELSE 'Volume' END AS target_label, {_LABEL} AS model, mae, {_UNIT} AS unit
+FROM long WHERE period = '15m'"""
+
+MAE_COMPARISON_SQL = f"""WITH {_LATEST_CTE}
+SELECT period, {_round("naive_mae")} AS naive_mae, {_round("seasonal_mae")} AS seasonal_mae,
+       {_round("gbt_mae")} AS gbt_mae, {_UNIT} AS unit FROM latest WHERE target = 'volume'"""
+
+ACTUAL_VS_FORECAST_SQL = f"""
+SELECT bucket, '{config.LINE_ACTUAL}' AS line, volume_true AS value FROM saved_predictions WHERE period = '15m'
+UNION ALL SELECT bucket, '{config.MODEL_LABELS["naive"]}', volume_pred_naive FROM saved_predictions WHERE period = '15m'
+UNION ALL SELECT bucket, '{config.MODEL_LABELS["seasonal"]}', volume_pred_seasonal FROM saved_predictions WHERE period = '15m'
+UNION ALL SELECT bucket, '{config.MODEL_LABELS["gbt"]}', volume_pred_gbt FROM saved_predictions WHERE period = '15m'"""
+
+FORECAST_SCATTER_SQL = f"""WITH pairs AS (
+    SELECT '{config.MODEL_LABELS["naive"]}' AS model, bucket, volume_true AS actual, volume_pred_naive AS forecast
+    FROM saved_predictions WHERE period = '15m'
+    UNION ALL SELECT '{config.MODEL_LABELS["seasonal"]}', bucket, volume_true, volume_pred_seasonal
+    FROM saved_predictions WHERE period = '15m'
+    UNION ALL SELECT '{config.MODEL_LABELS["gbt"]}', bucket, volume_true, volume_pred_gbt
+    FROM saved_predictions WHERE period = '15m'
+)
+SELECT model, bucket, actual, forecast,
+       least(min(actual) OVER m, min(forecast) OVER m) AS lo,
+       greatest(max(actual) OVER m, max(forecast) OVER m) AS hi
+FROM pairs WINDOW m AS (PARTITION BY model)"""
+
+PREDICTION_ERRORS_SQL = " UNION ALL ".join(
+    f"SELECT period, '{target}' AS target, '{model}' AS model, avg(abs({prefix}_true - {prefix}_pred_{model})) AS mae, "
+    f"count(*) AS rows FROM saved_predictions GROUP BY period"
+    for target, prefix in (("volume", "volume"), ("AHT", "aht")) for model in config.MODEL_ORDER
+)
