@@ -170,31 +170,35 @@ def floor_call_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # DuckDB statement of the clean calls over a ``call_log`` view, used to check the job.
-CLEAN_CALLS_CTE = r"""
+PARSED_CALLS_CTE = r"""
+parsed_calls AS (
+    SELECT *,
+        CASE WHEN CAST(f.h AS INT) BETWEEN 1 AND 12 AND CAST(f.mi AS INT) BETWEEN 0 AND 59 THEN
+            TRY_CAST(printf('%04d-%02d-%02d %02d:%02d:00',
+                CAST(f.y AS INT) + CASE WHEN CAST(f.y AS INT) <= 68 THEN 2000 ELSE 1900 END,
+                CAST(f.mo AS INT), CAST(f.d AS INT),
+                CAST(f.h AS INT) % 12 + CASE WHEN upper(f.ap) = 'PM' THEN 12 ELSE 0 END,
+                CAST(f.mi AS INT)) AS TIMESTAMP)
+        END AS call_time,
+        CASE WHEN regexp_full_match(tt, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') AND isfinite(TRY_CAST(tt AS DOUBLE) * 60)
+             THEN TRY_CAST(tt AS DOUBLE) * 60 END AS secs
+    FROM (
+        SELECT *,
+            CASE WHEN regexp_full_match(time_stamp, '(\d{1,2})/(\d{1,2})/(\d{2})\s+(\d{1,2}):(\d{1,2})\s+([AaPp][Mm])')
+                 THEN regexp_extract(time_stamp, '^(\d{1,2})/(\d{1,2})/(\d{2})\s+(\d{1,2}):(\d{1,2})\s+([AaPp][Mm])$',
+                                     ['mo', 'd', 'y', 'h', 'mi', 'ap']) END AS f,
+            trim(talk_time, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS tt
+        FROM call_log
+    ) p
+)
+"""
+
+CLEAN_CALLS_CTE = PARSED_CALLS_CTE + r""",
 clean_calls AS (
     SELECT call_id, queue_id, call_time AS time_stamp, secs AS talk_time, answered, wrap_code, agent_note,
            batch_id, loaded_at
-    FROM (
-        SELECT *,
-            CASE WHEN CAST(f.h AS INT) BETWEEN 1 AND 12 AND CAST(f.mi AS INT) BETWEEN 0 AND 59 THEN
-                TRY_CAST(printf('%04d-%02d-%02d %02d:%02d:00',
-                    CAST(f.y AS INT) + CASE WHEN CAST(f.y AS INT) <= 68 THEN 2000 ELSE 1900 END,
-                    CAST(f.mo AS INT), CAST(f.d AS INT),
-                    CAST(f.h AS INT) % 12 + CASE WHEN upper(f.ap) = 'PM' THEN 12 ELSE 0 END,
-                    CAST(f.mi AS INT)) AS TIMESTAMP)
-            END AS call_time,
-            CASE WHEN regexp_full_match(tt, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
-                 THEN TRY_CAST(tt AS DOUBLE) * 60 END AS secs
-        FROM (
-            SELECT *,
-                CASE WHEN regexp_full_match(time_stamp, '(\d{1,2})/(\d{1,2})/(\d{2})\s+(\d{1,2}):(\d{1,2})\s+([AaPp][Mm])')
-                     THEN regexp_extract(time_stamp, '^(\d{1,2})/(\d{1,2})/(\d{2})\s+(\d{1,2}):(\d{1,2})\s+([AaPp][Mm])$',
-                                         ['mo', 'd', 'y', 'h', 'mi', 'ap']) END AS f,
-                trim(talk_time, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS tt
-            FROM call_log
-        ) p
-    ) t
-    WHERE call_time IS NOT NULL AND secs IS NOT NULL AND isfinite(secs) AND secs >= 0 AND answered IN ('Y', 'N')
+    FROM parsed_calls
+    WHERE call_time IS NOT NULL AND secs IS NOT NULL AND secs >= 0 AND answered IN ('Y', 'N')
 )
 """
 
@@ -221,3 +225,29 @@ HANDLED_CALLS_SQL = f"WITH {CLEAN_CALLS_CTE} SELECT * FROM clean_calls WHERE ans
 BUSINESS_HOURS_CALLS_SQL = f"""WITH {CLEAN_CALLS_CTE}
 SELECT * FROM clean_calls
 WHERE hour(time_stamp) * 60 + minute(time_stamp) >= 540 AND hour(time_stamp) * 60 + minute(time_stamp) < 1020"""
+
+PARSE_CALL_TIMES_SQL = f"WITH {PARSED_CALLS_CTE} SELECT call_id, loaded_at, time_stamp, call_time FROM parsed_calls"
+
+COERCE_TALK_TIME_SQL = f"WITH {PARSED_CALLS_CTE} SELECT call_id, loaded_at, talk_time, secs AS talk_seconds FROM parsed_calls"
+
+PROFILE_CALLS_SQL = f"""WITH {PARSED_CALLS_CTE}
+SELECT count(*) AS rows, 12 AS columns, count(*) FILTER (WHERE call_time IS NULL) AS bad_time,
+       count(*) FILTER (WHERE secs IS NULL) AS missing_talk_time, count(*) FILTER (WHERE secs < 0) AS negative_talk_time
+FROM parsed_calls"""
+
+QUARANTINE_INVALID_CALLS_SQL = f"""WITH {PARSED_CALLS_CTE}
+SELECT * FROM (
+    SELECT call_id, queue_id, time_stamp, talk_time, answered, batch_id, loaded_at,
+           CASE WHEN call_time IS NULL THEN 'bad_time' WHEN secs IS NULL THEN 'bad_talk_time'
+                WHEN secs < 0 THEN 'negative_talk_time'
+                WHEN answered IS NULL OR answered NOT IN ('Y', 'N') THEN 'bad_answered' END AS reason
+    FROM parsed_calls
+) WHERE reason IS NOT NULL"""
+
+REDACT_PERSONAL_DATA_SQL = "SELECT * EXCLUDE (first_name, last_name, calling_number) FROM call_log"
+
+FLOOR_CALL_TIMES_SQL = f"""WITH {CLEAN_CALLS_CTE}
+SELECT call_id, time_stamp, {", ".join(
+    f"date_trunc('day', time_stamp) + INTERVAL 1 MINUTE * ({p.minutes} * CAST(floor((hour(time_stamp) * 60 + "
+    f"minute(time_stamp)) / {p.minutes}) AS BIGINT)) AS bucket_{p.name}" for p in config.PERIODS)}
+FROM clean_calls"""

@@ -192,3 +192,6 @@ SERIES_PER_SITE_SQL = f"""WITH {CLEAN_CALLS_CTE}, site_calls AS (
     FROM clean_calls c LEFT JOIN queues q ON c.queue_id = q.queue_id
 ), {_keyed_series_cte("site_code", "site_calls")}
 SELECT site_code, period, bucket, volume, aht FROM keyed_periods"""
+
+INTERVAL_MEASURES_PER_QUEUE_SQL = f"""WITH {CLEAN_CALLS_CTE}, {_keyed_series_cte("queue_id", "clean_calls")}
+SELECT queue_id, b AS bucket, volume, aht FROM keyed_measures"""

@@ -9,6 +9,12 @@ from queuecast.plans import features as feature_jobs
 from queuecast.plans import series as series_jobs
 
 CASES = [
+    ("parse_call_times", call_jobs.parse_call_times, call_jobs.PARSE_CALL_TIMES_SQL),
+    ("coerce_talk_time", call_jobs.coerce_talk_time, call_jobs.COERCE_TALK_TIME_SQL),
+    ("profile_calls", call_jobs.profile_calls, call_jobs.PROFILE_CALLS_SQL),
+    ("quarantine_invalid_calls", call_jobs.quarantine_invalid_calls, call_jobs.QUARANTINE_INVALID_CALLS_SQL),
+    ("redact_personal_data", call_jobs.redact_personal_data, call_jobs.REDACT_PERSONAL_DATA_SQL),
+    ("floor_call_times", call_jobs.floor_call_times, call_jobs.FLOOR_CALL_TIMES_SQL),
     ("clean_calls", call_jobs.clean, call_jobs.CLEAN_CALLS_SQL),
     ("cleaning_summary", call_jobs.cleaning_summary, call_jobs.CLEANING_SUMMARY_SQL),
     ("overall_aht", call_jobs.overall_aht, call_jobs.OVERALL_AHT_SQL),
