@@ -345,3 +345,18 @@ def gbt_metrics_per_queue(spark: SparkSession, tables_dir: str, grid: config.Gri
     for f in frames.values():
         f.release()
     return result
+
+
+# DuckDB statement of the saved-parameter decision over a ``saved_params`` view, used to check it.
+REUSE_SAVED_PARAMS_SQL = f"""WITH pairs AS (
+    SELECT * FROM (VALUES {", ".join(
+        f"('{p}', '{t}', {str(t == 'volume' and p not in config.VOLUME_GRIDS).lower()})"
+        for p in config.PERIOD_NAMES for t in config.TARGETS)}) v(period, target, eligible)
+), latest AS (
+    SELECT * FROM saved_params WHERE target = 'volume'
+    QUALIFY row_number() OVER (PARTITION BY period, target ORDER BY saved_at DESC) = 1
+)
+SELECT p.period, p.target,
+       CASE WHEN p.eligible AND l.saved_at IS NOT NULL THEN 'saved' ELSE 'search' END AS source,
+       {", ".join(f"CASE WHEN p.eligible THEN l.{c} END AS {c}" for c in ("saved_at", *config.PARAM_KEYS))}
+FROM pairs p LEFT JOIN latest l ON l.period = p.period AND l.target = p.target"""

@@ -274,3 +274,25 @@ SELECT p.period, p.target,
        count(s.split) FILTER (WHERE split = 'test') AS test_rows
 FROM pairs p LEFT JOIN scored s ON s.period = p.period AND s.target = p.target
 GROUP BY p.period, p.target"""
+
+_TRUE_WEEK = " ".join(f"WHEN '{p.name}' THEN lag({{col}}, {7 * p.true_rows_per_day}) OVER w" for p in config.PERIODS)
+
+SEASONAL_BASELINE_TRUE_LAG_SQL = f"""{_FEATURE_PREFIX}, true_lags AS (
+    SELECT period, bucket,
+           CAST(CASE period {_TRUE_WEEK.format(col="volume")} END AS DOUBLE) AS volume_week,
+           CASE period {_TRUE_WEEK.format(col="aht")} END AS aht_week
+    FROM period_series WINDOW w AS (PARTITION BY period ORDER BY bucket)
+), scored AS (
+    SELECT s.period, 'volume' AS target, CAST(s.volume AS DOUBLE) AS actual, t.volume_week AS forecast
+    FROM split_features s JOIN true_lags t ON s.period = t.period AND s.bucket = t.bucket WHERE s.split = 'test'
+    UNION ALL
+    SELECT s.period, 'AHT', s.aht, t.aht_week
+    FROM split_features s JOIN true_lags t ON s.period = t.period AND s.bucket = t.bucket WHERE s.split = 'test'
+), pairs AS (
+    SELECT * FROM (VALUES {", ".join(f"('{p}', '{t}')" for p in config.PERIOD_NAMES for t in config.TARGETS)})
+        v(period, target)
+)
+SELECT p.period, p.target, avg(abs(actual - forecast)) AS seasonal_mae, count(s.period) AS test_rows,
+       count(s.period) FILTER (WHERE forecast IS NULL) AS skipped_rows
+FROM pairs p LEFT JOIN scored s ON s.period = p.period AND s.target = p.target
+GROUP BY p.period, p.target"""

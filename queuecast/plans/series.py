@@ -195,3 +195,15 @@ SELECT site_code, period, bucket, volume, aht FROM keyed_periods"""
 
 INTERVAL_MEASURES_PER_QUEUE_SQL = f"""WITH {CLEAN_CALLS_CTE}, {_keyed_series_cte("queue_id", "clean_calls")}
 SELECT queue_id, b AS bucket, volume, aht FROM keyed_measures"""
+
+BUSINESS_GRID_SQL = f"""WITH {CLEAN_CALLS_CTE}, {SERIES_15M_CTE}
+SELECT b AS bucket, CAST(b AS DATE) AS slot_date FROM grid"""
+
+SLOTS_PER_DAY_SQL = f"""WITH {CLEAN_CALLS_CTE}, {SERIES_15M_CTE}
+SELECT slots, count(*) AS dates FROM (SELECT CAST(bucket AS DATE) AS d, count(*) AS slots FROM series_15m GROUP BY d)
+GROUP BY slots"""
+
+SERIES_PREVIEW_SQL = f"""WITH {CLEAN_CALLS_CTE}, {SERIES_15M_CTE}
+SELECT period, CAST(rank AS INT) AS rank, bucket, volume, aht FROM (
+    SELECT *, row_number() OVER (PARTITION BY period ORDER BY bucket) AS rank FROM period_series
+) WHERE rank <= 3"""

@@ -1,9 +1,12 @@
 """Jobs against DuckDB statements of the same results over the test tables."""
 
+import datetime
+
 import duckdb
 import pandas as pd
 import pytest
 
+from queuecast.plans import backtest as backtest_jobs
 from queuecast.plans import calls as call_jobs
 from queuecast.plans import features as feature_jobs
 from queuecast.plans import series as series_jobs
@@ -25,6 +28,11 @@ CASES = [
     ("period_series", series_jobs.period_series, series_jobs.PERIOD_SERIES_SQL),
     ("series_15m_per_queue", series_jobs.series_15m_per_queue, series_jobs.SERIES_15M_PER_QUEUE_SQL),
     ("series_per_site", series_jobs.series_per_site, series_jobs.SERIES_PER_SITE_SQL),
+    ("business_grid", series_jobs.business_grid, series_jobs.BUSINESS_GRID_SQL),
+    ("slots_per_day", series_jobs.slots_per_day, series_jobs.SLOTS_PER_DAY_SQL),
+    ("series_preview", series_jobs.series_preview, series_jobs.SERIES_PREVIEW_SQL),
+    ("seasonal_baseline_true_lag", feature_jobs.seasonal_baseline_true_lag, feature_jobs.SEASONAL_BASELINE_TRUE_LAG_SQL),
+    ("reuse_saved_params", backtest_jobs.saved_param_choices, backtest_jobs.REUSE_SAVED_PARAMS_SQL),
     ("build_feature_tables", feature_jobs.complete_features, feature_jobs.BUILD_FEATURE_TABLES_SQL),
     ("lag_features", feature_jobs.lag_features, feature_jobs.LAG_FEATURES_SQL),
     ("rolling_stats", feature_jobs.rolling_stats, feature_jobs.ROLLING_STATS_SQL),
@@ -41,6 +49,9 @@ CASES = [
 def normalized(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
+        sample = out[c].dropna()
+        if len(sample) and isinstance(sample.iloc[0], datetime.date) and not isinstance(sample.iloc[0], datetime.datetime):
+            out[c] = pd.to_datetime(out[c])
         if pd.api.types.is_float_dtype(out[c]):
             out[c] = (out[c] * 1e4 + 0.5001).apply(lambda v: v // 1 / 1e4 if pd.notna(v) else None)
         elif pd.api.types.is_datetime64_any_dtype(out[c]):
@@ -54,7 +65,7 @@ def normalized(df: pd.DataFrame) -> pd.DataFrame:
 def test_job_matches_duckdb(spark, data_root, tables, name, job, sql):
     folder = f"{data_root}/{tables}"
     con = duckdb.connect()
-    for table in ("call_log", "queues"):
+    for table in ("call_log", "queues", "saved_params"):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
     want = con.execute(sql).df()
     got = job(spark, folder).toPandas()
