@@ -184,8 +184,9 @@ def _median(n: int) -> str:
             f"THEN quantile_cont(aht, 0.5) OVER f{n} END")
 
 
-def _frame(n: int) -> str:
-    return f"f{n} AS (PARTITION BY period ORDER BY bucket ROWS BETWEEN {n} PRECEDING AND 1 PRECEDING)"
+def _frame(n: int, key: str | None = None) -> str:
+    part = f"{key}, period" if key else "period"
+    return f"f{n} AS (PARTITION BY {part} ORDER BY bucket ROWS BETWEEN {n} PRECEDING AND 1 PRECEDING)"
 
 
 def _complete(p: config.Period) -> str:
@@ -193,9 +194,13 @@ def _complete(p: config.Period) -> str:
     return f"(period = '{p.name}' AND " + " AND ".join(f"{c} IS NOT NULL" for c in cols) + ")"
 
 
-ALL_FEATURES_CTE = f"""
-all_features AS (
-    SELECT period, bucket, volume, aht,
+def _features_cte(source: str, key: str | None = None, prefix: str = "") -> str:
+    """CTEs ``{prefix}all_features``, ``{prefix}complete_features`` and ``{prefix}split_features``."""
+    keep = f"{key}, " if key else ""
+    part = f"{key}, period" if key else "period"
+    return f"""
+{prefix}all_features AS (
+    SELECT {keep}period, bucket, volume, aht,
         CAST(year(bucket) AS INT) AS year, CAST(month(bucket) AS INT) AS month, CAST(hour(bucket) AS INT) AS hour,
         CAST(isodow(bucket) - 1 AS INT) AS day_of_week, CAST(isodow(bucket) >= 6 AS INT) AS is_weekend,
         sin(2 * pi() * hour(bucket) / 24) AS hour_sin, cos(2 * pi() * hour(bucket) / 24) AS hour_cos,
@@ -211,18 +216,21 @@ all_features AS (
         {_guarded("stddev_samp", "aht", 4)} AS aht_roll_std_4,
         {_guarded("stddev_samp", "volume", 4)} AS volume_roll_std_4,
         {", ".join(f"{_median(n)} AS aht_roll_median_{n}" for n in config.ALL_MEDIAN_WIDTHS)}
-    FROM period_series
-    WINDOW w AS (PARTITION BY period ORDER BY bucket), {", ".join(_frame(n) for n in (2, 4, 8, 16, 32))}
-), complete_features AS (
-    SELECT * FROM all_features WHERE {" OR ".join(_complete(p) for p in config.PERIODS)}
-), split_features AS (
+    FROM {source}
+    WINDOW w AS (PARTITION BY {part} ORDER BY bucket), {", ".join(_frame(n, key) for n in (2, 4, 8, 16, 32))}
+), {prefix}complete_features AS (
+    SELECT * FROM {prefix}all_features WHERE {" OR ".join(_complete(p) for p in config.PERIODS)}
+), {prefix}split_features AS (
     SELECT *, CASE WHEN bucket < TIMESTAMP '{config.DEFAULT_SPLIT.validation_start}' THEN 'fit'
                    WHEN bucket < TIMESTAMP '{config.DEFAULT_SPLIT.test_start}' THEN 'validation'
                    ELSE 'test' END AS split
-    FROM complete_features WHERE bucket < TIMESTAMP '{config.DEFAULT_SPLIT.test_end}'
+    FROM {prefix}complete_features WHERE bucket < TIMESTAMP '{config.DEFAULT_SPLIT.test_end}'
 )
 """
 
+
+ALL_FEATURES_CTE = _features_cte("period_series")
+
 _FEATURE_PREFIX = f"WITH {call_jobs.CLEAN_CALLS_CTE}, {series_jobs.SERIES_15M_CTE}, {ALL_FEATURES_CTE}"
 _FEATURE_COLUMNS_SQL = ", ".join(features.FEATURE_COLUMNS)
 
@@ -296,3 +304,22 @@ SELECT p.period, p.target, avg(abs(actual - forecast)) AS seasonal_mae, count(s.
        count(s.period) FILTER (WHERE forecast IS NULL) AS skipped_rows
 FROM pairs p LEFT JOIN scored s ON s.period = p.period AND s.target = p.target
 GROUP BY p.period, p.target"""
+
+_QUEUE_PREFIX = (f"WITH {call_jobs.CLEAN_CALLS_CTE}, {series_jobs._keyed_series_cte('queue_id', 'clean_calls')}, "
+                 f"{_features_cte('keyed_periods', 'queue_id', 'queue_')}")
+
+FEATURES_PER_QUEUE_SQL = f"""{_QUEUE_PREFIX}
+SELECT queue_id, period, bucket, volume, aht, {_FEATURE_COLUMNS_SQL} FROM queue_complete_features"""
+
+BASELINE_METRICS_PER_QUEUE_SQL = f"""{_QUEUE_PREFIX}, scored AS (
+    SELECT queue_id, period, split, 'volume' AS target, CAST(volume AS DOUBLE) AS actual,
+           volume_lag1 AS naive, volume_lag_week AS seasonal FROM queue_split_features
+    UNION ALL
+    SELECT queue_id, period, split, 'AHT', aht, aht_lag1, aht_lag_week FROM queue_split_features
+)
+SELECT queue_id, period, target,
+       avg(abs(actual - naive)) FILTER (WHERE split = 'test') AS naive_mae,
+       avg(abs(actual - seasonal)) FILTER (WHERE split = 'test') AS seasonal_mae,
+       count(*) FILTER (WHERE split IN ('fit', 'validation')) AS train_rows,
+       count(*) FILTER (WHERE split = 'test') AS test_rows
+FROM scored GROUP BY queue_id, period, target HAVING count(*) FILTER (WHERE split = 'test') > 0"""
