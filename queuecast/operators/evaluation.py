@@ -50,6 +50,10 @@ def model_feature_columns(df: DataFrame, keys=()) -> list[str]:
     return [c for c in df.columns if c not in excluded]
 
 
+# Relative rounding error of a double.
+EPSILON = 2.220446049250313e-16
+
+
 def standardize(
     split_df: DataFrame,
     fit_on: str = "train",
@@ -59,23 +63,32 @@ def standardize(
     """Z-scores with population statistics learned on the ``fit_on`` rows of each group.
 
     ``fit_on`` is 'fit' or 'train' (fit plus validation).  A constant column is
-    only centred.  The statistics table has one row per group, so joining it
-    back is a broadcast of a bounded table.
+    only centred.  A column counts as constant when its variance is within
+    rounding error of zero (at most n * eps * var + (n * |mean| * eps)^2 for n
+    rows), so values that are equal in exact arithmetic but not in floating
+    point (cos 120 and cos 240 degrees) are not blown up by a tiny deviation.
+    The statistics table has one row per group, so joining it back is a
+    broadcast of a bounded table.
     """
     if fit_on not in ("fit", "train"):
         raise ValueError("fit_on must be 'fit' or 'train'")
     cols = columns or model_feature_columns(split_df)
     learn = F.col("split") == F.lit(SPLIT_FIT) if fit_on == "fit" else F.col("split").isin(*TRAIN_SPLITS)
     stats = split_df.where(learn).groupBy(*by).agg(
+        F.count(F.lit(1)).alias("__n"),
         *[F.avg(F.col(c).cast("double")).alias(f"__mean_{c}") for c in cols],
         *[F.stddev_pop(F.col(c).cast("double")).alias(f"__std_{c}") for c in cols],
     )
     joined = split_df.join(F.broadcast(stats), list(by), "left")
+    n = F.col("__n").cast("double")
+    eps = F.lit(EPSILON)
     scaled = {}
     for c in cols:
-        centred = F.col(c).cast("double") - F.col(f"__mean_{c}")
-        std = F.col(f"__std_{c}")
-        scaled[c] = F.when(std == 0, centred).otherwise(centred / std)
+        mean, std = F.col(f"__mean_{c}"), F.col(f"__std_{c}")
+        var = std * std
+        constant = var <= n * eps * var + F.pow(n * F.abs(mean) * eps, 2)
+        centred = F.col(c).cast("double") - mean
+        scaled[c] = F.when(constant, centred).otherwise(centred / std)
     out = joined.withColumns(scaled)
     return out.select(*split_df.columns)
 

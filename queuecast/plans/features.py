@@ -323,3 +323,18 @@ SELECT queue_id, period, target,
        count(*) FILTER (WHERE split IN ('fit', 'validation')) AS train_rows,
        count(*) FILTER (WHERE split = 'test') AS test_rows
 FROM scored GROUP BY queue_id, period, target HAVING count(*) FILTER (WHERE split = 'test') > 0"""
+
+
+def _zscore(c: str) -> str:
+    learn = "FILTER (WHERE split IN ('fit', 'validation'))"
+    mean = f"avg(CAST({c} AS DOUBLE)) {learn} OVER (PARTITION BY period)"
+    std = f"stddev_pop(CAST({c} AS DOUBLE)) {learn} OVER (PARTITION BY period)"
+    n = f"CAST(count(*) {learn} OVER (PARTITION BY period) AS DOUBLE)"
+    eps = repr(evaluation.EPSILON)
+    constant = f"{std} * {std} <= {n} * {eps} * {std} * {std} + pow({n} * abs({mean}) * {eps}, 2)"
+    return f"CASE WHEN {constant} THEN {c} - {mean} ELSE ({c} - {mean}) / {std} END AS {c}"
+
+
+STANDARDIZE_FEATURES_SQL = f"""{_FEATURE_PREFIX}
+SELECT period, bucket, volume, aht, split, {", ".join(_zscore(c) for c in features.FEATURE_COLUMNS)}
+FROM split_features"""

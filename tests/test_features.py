@@ -94,3 +94,14 @@ def test_keyed_features_equal_each_key_alone(spark):
     together = features.build_features(a.unionByName(b), keys)
     apart = features.build_features(a, keys).unionByName(features.build_features(b, keys))
     assert together.exceptAll(apart).count() == 0 and apart.exceptAll(together).count() == 0
+
+
+def test_standardize_treats_rounding_noise_as_constant(spark):
+    # cos(2 pi 8/24) and cos(2 pi 16/24) are equal in exact arithmetic only.
+    import math
+
+    values = [math.cos(2 * math.pi * 8 / 24), math.cos(2 * math.pi * 16 / 24)] * 3
+    rows = [("8h", dt.datetime(2023, 6, 1, 8) + dt.timedelta(hours=8 * i), "fit", v) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "period string, bucket timestamp_ntz, split string, x double")
+    out = [r["x"] for r in evaluation.standardize(df, "fit", ["x"]).collect()]
+    assert all(abs(v) < 1e-12 for v in out)

@@ -35,6 +35,7 @@ CASES = [
     ("reuse_saved_params", backtest_jobs.saved_param_choices, backtest_jobs.REUSE_SAVED_PARAMS_SQL),
     ("features_per_queue", feature_jobs.features_per_queue, feature_jobs.FEATURES_PER_QUEUE_SQL),
     ("baseline_metrics_per_queue", feature_jobs.baseline_metrics_per_queue, feature_jobs.BASELINE_METRICS_PER_QUEUE_SQL),
+    ("standardize_features", feature_jobs.standardize_features, feature_jobs.STANDARDIZE_FEATURES_SQL),
     ("build_feature_tables", feature_jobs.complete_features, feature_jobs.BUILD_FEATURE_TABLES_SQL),
     ("lag_features", feature_jobs.lag_features, feature_jobs.LAG_FEATURES_SQL),
     ("rolling_stats", feature_jobs.rolling_stats, feature_jobs.ROLLING_STATS_SQL),
