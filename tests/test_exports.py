@@ -59,3 +59,54 @@ def test_quotes_and_field_counts(spark):
     got = {r["line_no"]: (r["first_name"], r["answered"], r["talk_time"], r["queue_id"]) for r in rows.collect()}
     assert got == {2: ("Doe, Jr", "Y", "3,5", None), 3: ('say "hi"', "N", "2", None), 7: (None, "Y", None, None)}
     assert {r["line_no"]: r["reason"] for r in bad.collect()} == {4: "field_count", 6: "unclosed_quote"}
+
+
+def _reference_time(text):
+    import datetime as dt
+    import re
+
+    m = re.fullmatch(r"(\d{1,2})/(\d{1,2})/(\d{2})[ \t\n\x0b\f\r]+(\d{1,2}):(\d{1,2})[ \t\n\x0b\f\r]+([AaPp][Mm])",
+                     text or "", flags=re.ASCII)
+    if not m:
+        return None
+    mo, d, yy, h, mi = (int(g) for g in m.groups()[:5])
+    if not (1 <= h <= 12 and 0 <= mi <= 59):
+        return None
+    year = yy + (2000 if yy <= 68 else 1900)
+    hour = h % 12 + (12 if m.group(6).upper() == "PM" else 0)
+    try:
+        return dt.datetime(year, mo, d, hour, mi)
+    except ValueError:
+        return None
+
+
+def _reference_seconds(text):
+    import math
+    import re
+
+    t = (text or "").strip(" \t\n\x0b\f\r")
+    if not re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", t, flags=re.ASCII):
+        return None
+    v = float(t) * 60
+    return v if math.isfinite(v) else None
+
+
+def test_clean_exported_calls_matches_python_rules(spark, sf001):
+    from queuecast.plans import exports as export_jobs
+
+    path = f"{sf001}/export_lines.parquet"
+    good, _ = reference_rows(path)
+    want = {}
+    for key, row in good.items():
+        fields = dict(zip(COLUMNS, row))
+        ts, secs, ans = _reference_time(fields["time_stamp"]), _reference_seconds(fields["talk_time"]), fields["answered"]
+        if ts is None or secs is None or secs < 0 or ans not in ("Y", "N"):
+            continue
+        q = (fields["queue_id"] or "").strip(" \t\n\x0b\f\r")
+        queue = int(q) if q.lstrip("+-").isdigit() and q.lstrip("+-").isascii() else None
+        want[key] = (queue, ts, round(secs, 9), ans, fields["wrap_code"])
+    rows, _ = exports.ingest(spark.read.parquet(path))
+    checked = export_jobs.valid_export_calls(export_jobs.clean_export_rows(rows))
+    got = {(r["file_id"], r["line_no"]): (r["queue_id"], r["time_stamp"], round(r["talk_time"], 9), r["answered"],
+                                         r["wrap_code"]) for r in checked.collect()}
+    assert got == want
