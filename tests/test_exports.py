@@ -4,6 +4,7 @@ import csv
 import io
 
 import pyarrow.parquet as pq
+import pytest
 
 from queuecast.sources import exports
 
@@ -33,8 +34,9 @@ def reference_rows(path):
     return good, bad
 
 
-def test_ingest_matches_csv_module(spark, sf001):
-    path = f"{sf001}/export_lines.parquet"
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_ingest_matches_csv_module(spark, data_root, tables):
+    path = f"{data_root}/{tables}/export_lines.parquet"
     want_good, want_bad = reference_rows(path)
     rows, bad = exports.ingest(spark.read.parquet(path))
     got_good = {(r["file_id"], r["line_no"]): tuple(r[c] for c in COLUMNS) for r in rows.collect()}
@@ -91,10 +93,11 @@ def _reference_seconds(text):
     return v if math.isfinite(v) else None
 
 
-def test_clean_exported_calls_matches_python_rules(spark, sf001):
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_clean_exported_calls_matches_python_rules(spark, data_root, tables):
     from queuecast.plans import exports as export_jobs
 
-    path = f"{sf001}/export_lines.parquet"
+    path = f"{data_root}/{tables}/export_lines.parquet"
     good, _ = reference_rows(path)
     want = {}
     for key, row in good.items():
