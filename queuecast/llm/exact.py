@@ -14,6 +14,7 @@ from __future__ import annotations
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from queuecast.llm.stages import Scratch, read_documents
 
@@ -23,7 +24,7 @@ DIGIT_GROWTH = 64
 LONGEST_DIGIT = 1 << 20
 
 
-@F.arrow_udf("binary")
+@F.arrow_udf(T.BinaryType())
 def lower_ascii(data: pa.Array) -> pa.Array:
     """UTF-8 bytes with A-Z lower-cased and every other character kept."""
     return pa.array([None if x is None else x.lower() for x in data.to_pylist()], pa.binary())
