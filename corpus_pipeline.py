@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuecast.llm import bpe, exact, language, mixing, near
+from queuecast.llm.membership import without
 from queuecast.llm.stages import Scratch, read_documents
 from queuecast.sources import tables
 
@@ -20,12 +21,13 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of equal texts."""
-    return exact.mark_exact_duplicates(docs).where("kept").select(*docs.columns)
+    return without(docs, exact.copies(docs).where("id != keep_id").select("id"), "doc_id")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near duplicates."""
-    return near.mark_near_duplicates(docs).where("kept").select(*docs.columns)
+    groups = Scratch(spark, "near-groups").store(near.near_groups(docs))
+    return without(docs, groups.where("id != component_id").select("id"), "doc_id")
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

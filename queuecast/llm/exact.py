@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from queuecast.llm.membership import among
 from queuecast.llm.stages import Scratch, read_documents
 
 FIRST_DIGIT = 64
@@ -54,7 +55,7 @@ def copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataF
     while longest > done:
         if rest is None:
             still = found.where(F.col("size") > done).select("id", "size", F.col("keep_id").alias("group")).distinct()
-            rest = rows.join(still, "id").withColumn("data", F.expr(f"substring(data, {done + 1})"))
+            rest = among(rows, still.select("id"), "id").join(still, "id").withColumn("data", F.expr(f"substring(data, {done + 1})"))
             rest = scratch.store(rest.withColumn("data", lower_ascii("data")))
         width = min(width * DIGIT_GROWTH, LONGEST_DIGIT)
         split = scratch.store(_split(rest.withColumn("digit", F.substring("data", 1, width)).withColumn(

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from queuecast.llm.bytetext import mix, ngrams, words
 from queuecast.llm.components import components
+from queuecast.llm.membership import among
 from queuecast.llm.stages import Scratch, read_documents
 
 SHINGLE_WORDS, SIMILARITY_PERCENT = 5, 80
@@ -209,6 +210,7 @@ def _deal(groups: DataFrame, docs: DataFrame, scratch: Scratch, n: int, percent:
     blocks = F.ceil(F.col("size") / BLOCK)
     sizes = groups.groupBy("group").agg(F.count(F.lit(1)).alias("size"))
     placed = scratch.store(groups.join(sizes, "group").withColumn("block", F.pmod(F.xxhash64("id"), blocks)))
+    docs = among(docs, placed.select("id"), "id")
     cells = placed.select("id", F.xxhash64("group", "block").alias("cell"))
     shared = placed.where("size > %d and id = group" % BLOCK).select(
         "id", F.explode(F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda k: F.xxhash64("group", k))).alias("cell"))
