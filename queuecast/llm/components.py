@@ -41,6 +41,5 @@ def components(links: DataFrame, scratch: Scratch) -> DataFrame:
         if state == before or not state[0]:
             return now.select(F.col("a").alias("node"), F.col("b").alias("component"))
         before = state
-        for larger_only in (True, False):
-            now = _to_smallest(now, larger_only).where("a > b").distinct()
-        now = scratch.store(now)
+        moved = scratch.store(_to_smallest(now, True).where("a > b"))
+        now = scratch.store(_to_smallest(moved, False).where("a > b").distinct())

@@ -34,7 +34,7 @@ TREES = 8
 #: Of four nodes, one lets its sets branch twice: 1.25 paths x 0.8 similarity keep one meeting alive.
 SECOND_PATH_OF = 4
 SMALL_NODE = 64
-DEEPEST = 6
+DEEPEST = 3
 #: Sketches at least this much alike make a candidate: six standard deviations below 0.8.
 SKETCH_SIMILARITY = 0.55
 #: Sets compared in one task; larger groups are dealt into blocks.
@@ -135,15 +135,18 @@ def _bounds(keys: np.ndarray) -> np.ndarray:
 
 
 def _spanning(n: int, linked) -> Iterator[tuple[int, int]]:
-    """Links that connect what ``linked(i, others)`` connects; a member once reached is not compared with again."""
+    """Ties each member to the first one that ``linked(i, others)`` connects it with, directly or through others.
+
+    A member once reached is not compared with again.
+    """
     rest = np.arange(n)
     while len(rest) > 1:
-        frontier, rest = [rest[0]], rest[1:]
+        first, rest = rest[0], rest[1:]
+        frontier = [first]
         while frontier and len(rest):
-            i = frontier.pop()
-            hit = linked(i, rest)
+            hit = linked(frontier.pop(), rest)
             for j in rest[hit]:
-                yield i, j
+                yield first, j
             frontier += rest[hit].tolist()
             rest = rest[~hit]
 
@@ -171,7 +174,7 @@ def _alike(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _candidates(classes: DataFrame, scratch: Scratch) -> DataFrame:
     leaves = _leaves(classes, scratch).join(classes.select("id", "sketch"), "id")
-    return leaves.repartition("node").sortWithinPartitions("node").mapInArrow(_alike, "a long, b long").distinct()
+    return leaves.repartition("node").sortWithinPartitions("node", "id").mapInArrow(_alike, "a long, b long").distinct()
 
 
 def _confirm(cells: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
@@ -196,7 +199,7 @@ def _confirm(cells: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFra
                 found += [(ids[start + i], ids[start + j]) for i, j in _spanning(end - start, linked)]
             yield _links(found)
 
-    return (cells.join(docs, "id").repartition("cell").sortWithinPartitions("cell")
+    return (cells.join(docs, "id").repartition("cell").sortWithinPartitions("cell", "id")
             .mapInArrow(confirmed, "a long, b long"))
 
 
