@@ -174,7 +174,7 @@ def _alike(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _candidates(classes: DataFrame, scratch: Scratch) -> DataFrame:
     leaves = _leaves(classes, scratch).join(classes.select("id", "sketch"), "id")
-    return leaves.repartition("node").sortWithinPartitions("node", "id").mapInArrow(_alike, "a long, b long").distinct()
+    return leaves.repartition("node").sortWithinPartitions("node", "id").mapInArrow(_alike, "a long, b long")
 
 
 def _confirm(cells: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
