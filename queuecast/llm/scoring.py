@@ -70,8 +70,9 @@ def _block_scores(docs: pa.Table, elsewhere: pa.Table, order: int) -> pa.Table:
     score = np.log(np.maximum(counts[1], BACKOFF) / np.maximum(counts[0], 1))
     for n in range(2, order + 1):
         context = np.concatenate([[0], counts[n - 1][:-1]])
-        seen = counts[n] > 0
-        score = np.where(seen, np.log(np.where(seen, counts[n], 1) / np.maximum(context, 1)), score + math.log(BACKOFF))
+        seen, penalty = counts[n] > 0, np.zeros(len(text))
+        penalty[grams[n][1]] = math.log(BACKOFF)  # a text's first words have no longer context to back off from
+        score = np.where(seen, np.log(np.where(seen, counts[n], 1) / np.maximum(context, 1)), score + penalty)
     size = docs.num_rows
     return pa.table({"id": docs.column("id"), "n_words": np.bincount(text, minlength=size), "log_score": np.bincount(text, score, size)})
 
