@@ -159,17 +159,6 @@ AHT_GRIDS = {
     },
 }
 
-# A small search space with the same axes, for interactive runs and tests.
-QUICK_GRID = {
-    "n_estimators": [8],
-    "max_depth": [3, 4],
-    "learning_rate": [0.1],
-    "subsample": [1.0],
-    "colsample_bytree": [1.0],
-    "min_child_weight": [1],
-    "reg_lambda": [1.0],
-}
-
 PARAM_KEYS = (
     "n_estimators", "max_depth", "learning_rate", "subsample", "colsample_bytree",
     "min_child_weight", "reg_lambda", "reg_alpha", "objective",
@@ -180,18 +169,13 @@ RANDOM_SEED = 42
 
 @dataclass(frozen=True)
 class GridChoice:
-    """Which search space a tuning run uses: ``"reference"`` or ``"quick"``."""
+    """The search spaces of a tuning run: the full ones, but for periods and targets with one of their own."""
 
-    name: str = "quick"
     overrides: dict = field(default_factory=dict)
 
     def grid(self, period: str, target: str) -> dict:
         if (period, target) in self.overrides:
             return self.overrides[(period, target)]
-        if self.name == "quick":
-            return QUICK_GRID
-        if self.name != "reference":
-            raise ValueError(f"unknown grid preset {self.name!r}")
         if target == "volume":
             return VOLUME_GRIDS.get(period, VOLUME_GRID_DEFAULT)
         return AHT_GRIDS[period]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # month/day/two-digit-year hour:minute AM|PM, runs of white space between the
 # date, the time and the AM/PM marker, nothing before or after.
-CALL_TIME_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{2})\s+(\d{1,2}):(\d{1,2})\s+([AaPp][Mm])$"
+CALL_TIME_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{2})\s+(\d{1,2}):(\d{1,2})\s+([AaPp][Mm])\z"
 
 # A finite decimal number: optional sign, digits with an optional point and
 # fraction (or a fraction alone), optional exponent.

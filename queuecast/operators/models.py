@@ -35,6 +35,8 @@ PARAM_DEFAULTS = {
     "colsample_bytree": 1.0,
     "min_child_weight": 1,
 }
+# Parameters that one fit can serve all values of.
+SHARED_FIT_KEYS = ("n_estimators", "reg_lambda", "reg_alpha")
 ABSOLUTE_OBJECTIVE = "reg:absoluteerror"
 
 
@@ -107,19 +109,27 @@ def tree_count_errors(model: GBTRegressionModel, val: DataFrame, label: str) ->
 
 
 def search(fit: DataFrame, val: DataFrame, label: str, candidates: list[dict], workers: int = 4) -> dict:
-    """Fit every candidate on ``fit``, score on ``val``; lowest error wins, then the lowest id.
+    """Score every candidate on ``val`` after a fit on ``fit``; lowest error wins, then the lowest id.
 
-    Candidates are submitted from a small thread pool; each fit is itself a
-    series of distributed Spark jobs.
+    Candidates that differ only in their number of trees share one fit of the
+    largest number, whose first trees are those of the smaller fits.  Leaf
+    penalties do not change a fit, so candidates that differ in them share it, too.
+    Fits are submitted from a small thread pool; each is itself a series of
+    distributed Spark jobs.
     """
     if fit.isEmpty() or val.isEmpty():
         raise ValueError(f"cannot tune {label}: the fit or validation split is empty")
 
-    def score(params: dict) -> tuple[float, int, dict]:
-        model = fit_gbt(fit, label, params)
-        return validation_mae(model, val, label), params["candidate_id"], params
+    shared: dict[tuple, list[dict]] = {}
+    for params in candidates:
+        shared.setdefault(tuple(_value(params, k) for k in config.PARAM_KEYS if k not in SHARED_FIT_KEYS), []).append(params)
+    trees = lambda params: int(_value(params, "n_estimators"))
 
-    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(candidates)))) as pool:
-        results = list(pool.map(score, candidates))
+    def score(group: list[dict]) -> list[tuple[float, int, dict]]:
+        errors = tree_count_errors(fit_gbt(fit, label, max(group, key=trees)), val, label)
+        return [(errors[trees(params) - 1], params["candidate_id"], params) for params in group]
+
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(shared)))) as pool:
+        results = [r for rs in pool.map(score, shared.values()) for r in rs]
     mae, cid, params = min(results, key=lambda r: (r[0], r[1]))
     return {**params, "val_mae": mae, "candidates": len(candidates)}

@@ -256,12 +256,15 @@ def backtest_forecasts(
 ) -> DataFrame:
     """Full backtest; writes predictions, metrics and best parameters per period.
 
-    Periods whose outputs are already written in ``out_dir`` are not redone,
-    so a stopped run resumes.  Metrics and parameters of the periods run
+    A run is named after what it reads: the input files with their size and
+    time, the search spaces and the split dates.  Periods that the same run has
+    already written are not redone, so a stopped run resumes.  Metrics and parameters of the periods run
     replace only those periods' rows.
     """
     chosen = config.check_periods(periods)
-    tag = hashlib.sha1(f"{tables_dir}|{grid.name}".encode()).hexdigest()[:16]
+    read = [tables.file_versions(spark, tables.table_path(tables_dir, t)) for t in (tables.CALL_LOG, tables.SAVED_PARAMS)]
+    grids = [grid.grid(p, t) for p in config.PERIOD_NAMES for t in config.TARGETS]
+    tag = hashlib.sha1(repr((read, grids, config.DEFAULT_SPLIT)).encode()).hexdigest()[:16]
     out = out_dir or tables.stage_path(spark, "backtest", tag)
     saved = tables.read_table(spark, tables_dir, tables.SAVED_PARAMS) if tables.table_exists(
         spark, tables_dir, tables.SAVED_PARAMS) else None

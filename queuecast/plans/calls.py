@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from queuecast import config
 from queuecast.functions.rounding import round2_half_even
 from queuecast.operators import cleaning
+from queuecast.operators.reports import latest_version
 from queuecast.sources import schemas, tables
 
 log = logging.getLogger("queuecast")
@@ -129,6 +130,11 @@ def quarantine_invalid_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.quarantine_invalid_calls(raw_calls(spark, tables_dir))
 
 
+def latest_call_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each call once, as last delivered; values stay raw, so the result can stand in for the call log."""
+    return latest_version(raw_calls(spark, tables_dir), ("call_id",), "loaded_at")
+
+
 def parse_call_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.parse_call_times(raw_calls(spark, tables_dir))
 

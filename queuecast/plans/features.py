@@ -63,10 +63,10 @@ def write_feature_tables(spark: SparkSession, period_series: DataFrame, out_dir:
     tables.write_stage(features.drop_incomplete_rows(built), f"{out_dir}/features", partition_by=("period",))
     result = spark.read.parquet(f"{out_dir}/features").select(*KEY, "volume", "aht",
                                                               *features.FEATURE_COLUMNS)
-    counts = evaluation.stage_row_counts(built).collect()
-    for row in counts:
-        log.info("feature rows %s: %s before, %s after dropping incomplete rows",
-                 row["period"], row["series_rows"], row["complete_rows"])
+    before = dict(period_series.groupBy("period").count().collect())
+    after = dict(result.groupBy("period").count().collect())
+    for period, rows in before.items():
+        log.info("feature rows %s: %s before, %s after dropping incomplete rows", period, rows, after.get(period, 0))
     return result
 
 
@@ -135,6 +135,19 @@ def features_per_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.drop_incomplete_rows(features.build_features(stacked, keys))
 
 
+def queue_series_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How complete each queue's series is at every period, and whether a model can be fitted and tested on it."""
+    keys = ("queue_id",)
+    built = features.build_features(series.period_series(series.series_15m(call_jobs.clean(spark, tables_dir), keys), keys), keys)
+    split, complete = evaluation.split_label(F.col("bucket")), features.complete_condition()
+    parts = {f"{name}_rows": F.count_if(complete & (split == name)) for name in ("fit", "validation", "test")}
+    counts = built.groupBy("queue_id", "period").agg(
+        F.count_distinct(F.to_date("bucket")).alias("grid_dates"), F.count(F.lit(1)).alias("slots"),
+        F.count_if(F.col("volume") == 0).alias("empty_slots"), F.count_if(F.col("aht").isNull()).alias("null_aht_slots"),
+        F.count_if(complete).alias("complete_rows"), *(count.alias(name) for name, count in parts.items()))
+    return counts.withColumn("can_model", F.least(*parts) > 0)
+
+
 def baseline_metrics_per_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     split = evaluation.temporal_split(features_per_queue(spark, tables_dir))
     return evaluation.baseline_metrics(split, ("queue_id",)).select(

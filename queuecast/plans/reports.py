@@ -73,7 +73,7 @@ def dashboard_summary(spark: SparkSession, tables_dir: str, out_dir: str | None
     Periods without saved predictions get a warning and no forecast tables.
     Per-period tables are written once, partitioned by period (and target).
     """
-    if not tables.table_exists(spark, tables_dir, tables.SAVED_METRICS):
+    if not tables.table_exists(spark, tables_dir, tables.SAVED_METRICS) or latest_metrics(spark, tables_dir).isEmpty():
         raise FileNotFoundError(f"no saved metrics in {tables_dir}; run a backtest first")
     out = out_dir or tables.stage_path(spark, "dashboard")
     latest = latest_metrics(spark, tables_dir).cache()

@@ -80,6 +80,13 @@ def series_15m_per_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.series_15m(clean(spark, tables_dir), ("queue_id",))
 
 
+def series_per_queue_and_period(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each queue's series at 1h, 4h and 8h, written as a table that per-queue reports start from."""
+    coarse = series.period_series(series_15m_per_queue(spark, tables_dir), ("queue_id",)).where("period <> '15m'")
+    out = out_dir or tables.stage_path(spark, "series_per_queue_and_period")
+    return tables.materialize(spark, coarse.select("queue_id", "period", "bucket", "volume", "aht"), out)
+
+
 def series_per_site(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Series per site and period; each call is placed at its queue's site."""
     calls = clean(spark, tables_dir)

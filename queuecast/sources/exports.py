@@ -2,7 +2,7 @@
 
 Each ``file_id`` is one CSV file whose line 1 is its header.  Columns are
 bound by header name, so files may order them freely or lack optional ones.
-A line that does not fit (wrong field count, unbalanced quotes) goes to a
+A line that does not fit (wrong field count, an unclosed quote) goes to a
 quarantine table with its reason; a bad line never fails the job.
 
 Parsing is regular-expression work inside Spark SQL: one full-match check
@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 
 from queuecast.functions.parsing import bind, strip_space
 
-# A CSV field: double-quoted (inner quotes doubled) or plain text without
-# commas and quotes.
-_FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
-LINE_PATTERN = rf"^{_FIELD}(?:,{_FIELD})*$"
-FIELD_PATTERN = r'(?<=^|,)("(?:[^"]|"")*"|[^,"]*)'
+# Every opened quote is closed.  The patterns never step back, so that fields of
+# any length are matched without recursion.
+LINE_PATTERN = r'^(?:[^"]++|"[^"]*+")*+\z'
+# A field ends at a comma outside quotes, wherever in the field these stand.
+FIELD_PATTERN = r'(?<=^|,)((?:[^",]++|"[^"]*+")*+)'
+# Quotes around the whole field, those inside doubled.
+QUOTED_PATTERN = r'^"[^"]*+(?:""[^"]*+)*+"\z'
 
 BOM = "﻿"
 
@@ -50,7 +52,7 @@ def line_text(line: Column) -> Column:
 
 def _unquote(field: Column) -> Column:
     inner = F.substring(field, F.lit(2), F.length(field) - F.lit(2))
-    value = F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    value = F.when(field.rlike(QUOTED_PATTERN), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
     return F.nullif(value, F.lit(""))
 
 

@@ -33,19 +33,28 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    """The path and its own file system, as the session's Hadoop settings name it."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table exists at a local path, a ``file:`` URI or any other file-system URI."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    if "://" not in path:
-        return os.path.exists(path)
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+    """Whether a file or folder exists; a failing lookup raises instead of reading as absent."""
+    found, file_system = _hadoop_path(spark, path)
+    return file_system.exists(found)
+
+
+def file_versions(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Name, size and modification time of every file under ``path``; none if it does not exist."""
+    found, file_system = _hadoop_path(spark, path)
+    if not file_system.exists(found):
+        return []
+    files, out = file_system.listFiles(found, True), []
+    while files.hasNext():
+        file = files.next()
+        out.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return sorted(out)
 
 
 def table_exists(spark: SparkSession, tables_dir: str, name: str) -> bool:

@@ -113,3 +113,13 @@ def test_clean_exported_calls_matches_python_rules(spark, data_root, tables):
     got = {(r["file_id"], r["line_no"]): (r["queue_id"], r["time_stamp"], round(r["talk_time"], 9), r["answered"],
                                          r["wrap_code"]) for r in checked.collect()}
     assert got == want
+
+
+def test_quotes_inside_fields_and_very_long_fields(spark):
+    """The lines are made up: quotes in the middle of a field, and a field of a million characters."""
+    long = "x,y " * 250_000
+    lines = ["talk_time,Answered", 'say "a, b" now,Y', '5 "x" y,N', f'"{long}",Y', '"a ""b"" c",Y', '"open,Y']
+    df = spark.createDataFrame([(1, i + 1, x) for i, x in enumerate(lines)], "file_id long, line_no long, line string")
+    rows, bad = exports.ingest(df)
+    assert [r["talk_time"] for r in rows.orderBy("line_no").collect()] == ['say "a, b" now', '5 "x" y', long, 'a "b" c']
+    assert [(r["line_no"], r["reason"]) for r in bad.collect()] == [(6, "unclosed_quote")]

@@ -71,3 +71,9 @@ def test_round_half_even_in_double(spark):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     got = [r[0] for r in df.select(round2_half_even(F.col("x"))).collect()]
     assert got == [1.01, 0.12, 2.68, 31.0, None, 3.14]
+
+
+def test_nothing_may_follow_a_call_time(spark):
+    times = ["7/17/23 9:05 AM", "7/17/23 9:05 AM\n", "7/17/23 9:05 AM\r", "7/17/23 9:05 AM\r\n", "\n7/17/23 9:05 AM"]
+    rows = spark.createDataFrame([(t,) for t in times], "t string").select(parse_call_time(F.col("t"))).collect()
+    assert [r[0] is not None for r in rows] == [True, False, False, False, False]

@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from queuecast.operators import cleaning
@@ -34,3 +35,9 @@ def test_raw_csv_scan_binds_by_header(spark, scratch):
     assert dict(raw.dtypes)["talk_time"] == "string"
     got = cleaning.clean_calls(raw).orderBy("time_stamp").collect()
     assert len(got) == 1 and got[0]["talk_time"] == 150.0
+
+
+def test_failing_lookup_is_no_missing_table(spark, scratch):
+    assert not tables.path_exists(spark, f"{scratch}/absent")
+    with pytest.raises(Exception, match="no-such-scheme"):
+        tables.path_exists(spark, "no-such-scheme://host/table")
