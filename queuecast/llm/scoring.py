@@ -25,6 +25,8 @@ ORDER = 2
 BACKOFF = 0.4
 #: Text bytes of a block, about; a block is counted and scored in one task.
 BLOCK_BYTES = 12 << 20
+#: N-grams travel to their counts in lists by hash bucket, at 8 bytes each; buckets grow with the blocks.
+LEAST_BUCKETS = 256
 
 
 def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
@@ -47,10 +49,17 @@ def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, list[tuple[np.ndarr
     return text, out
 
 
-def _block_counts(table: pa.Table, order: int) -> pa.Table:
+def _block_counts(table: pa.Table, order: int, buckets: int) -> pa.Table:
+    """Distinct n-grams of a block with their counts, one row for each hash bucket that has any."""
     counts = [np.unique(gram, return_counts=True) for gram, _ in _grams(table.column("text").combine_chunks(), order)[1]]
     gram, n = (np.concatenate(x) for x in zip(*counts, strict=True))
-    return pa.table({"gram": gram.view(np.int64), "block": np.full(len(gram), table.column("block")[0].as_py(), np.int32), "n": n.astype(np.int32)})
+    bucket = (gram % np.uint64(buckets)).astype(np.int32)
+    by_bucket = np.argsort(bucket, kind="stable")
+    held, starts = np.unique(bucket[by_bucket], return_index=True)
+    starts = np.append(starts, len(gram)).astype(np.int32)
+    lists = [pa.ListArray.from_arrays(starts, pa.array(x[by_bucket])) for x in (gram.view(np.int64), n.astype(np.int32))]
+    block = np.full(len(held), table.column("block")[0].as_py(), np.int32)
+    return pa.table({"bucket": held, "block": block, "gram": lists[0], "n": lists[1]})
 
 
 def _block_scores(docs: pa.Table, elsewhere: pa.Table, order: int) -> pa.Table:
@@ -87,9 +96,14 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    dealt = rows.withColumn("block", F.pmod(F.xxhash64("id", F.length("text")), F.lit(size // BLOCK_BYTES + 1)).cast("int"))
-    counted = dealt.groupBy("block").applyInArrow(lambda t: _block_counts(t, order), "gram long, block int, n int")
-    others = counted.withColumn("others", F.sum("n").over(Window.partitionBy("gram")) - F.col("n")).where("others > 0")
+    blocks = size // BLOCK_BYTES + 1
+    dealt = rows.withColumn("block", F.pmod(F.xxhash64("id", F.length("text")), F.lit(blocks)).cast("int"))
+    buckets = LEAST_BUCKETS + 4 * blocks
+    counted = dealt.groupBy("block").applyInArrow(
+        lambda t: _block_counts(t, order, buckets), "bucket int, block int, gram array<bigint>, n array<int>")
+    exploded = counted.repartition("bucket").select("bucket", "block", F.inline(F.arrays_zip("gram", "n")))
+    total = F.sum("n").over(Window.partitionBy("bucket", "gram"))
+    others = exploded.withColumn("others", total - F.col("n")).where("others > 0")
     kind = dict(docs.dtypes)[doc_id]
     return dealt.groupBy("block").cogroup(others.select("block", "gram", "others").groupBy("block")).applyInArrow(
         lambda a, b: _block_scores(a, b, order) if a.num_rows else pa.table({"id": a.column("id"), "n_words": pa.array([], pa.int64()), "log_score": pa.array([], pa.float64())}),
