@@ -1,9 +1,9 @@
 """Language-model scores of documents by stupid backoff over n-gram count tables.
 
-Documents are dealt into blocks.  Each block's distinct n-grams are exploded into
-rows and joined, by their hash, to their count in all other blocks; what comes
-back to the block scores its documents.  So a very frequent n-gram is one row
-for each block, not one for each place where it stands.
+Documents are dealt into blocks.  Each block's distinct n-grams are partitioned by
+hash and joined there to the count table of all blocks; the counts that come back
+score the block's documents.  So a very frequent n-gram is one entry for each
+block, not one for each place where it stands.
 
 A document is not its own evidence: its own n-grams are taken off the counts.
 """
@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuecast.llm.bytetext import mix, words
@@ -49,33 +49,51 @@ def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, list[tuple[np.ndarr
     return text, out
 
 
+def _by_bucket(distinct: list[np.ndarray], buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All distinct n-grams, their buckets, and the order that sorts them by bucket; the same for the same texts."""
+    gram = np.concatenate(distinct)
+    bucket = (gram % np.uint64(buckets)).astype(np.int32)
+    return gram, bucket, np.argsort(bucket, kind="stable")
+
+
+def _lists(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.append(starts, len(values)).astype(np.int32), pa.array(values))
+
+
 def _block_counts(table: pa.Table, order: int, buckets: int) -> pa.Table:
     """Distinct n-grams of a block with their counts, one row for each hash bucket that has any."""
-    counts = [np.unique(gram, return_counts=True) for gram, _ in _grams(table.column("text").combine_chunks(), order)[1]]
-    gram, n = (np.concatenate(x) for x in zip(*counts, strict=True))
-    bucket = (gram % np.uint64(buckets)).astype(np.int32)
-    by_bucket = np.argsort(bucket, kind="stable")
-    held, starts = np.unique(bucket[by_bucket], return_index=True)
-    starts = np.append(starts, len(gram)).astype(np.int32)
-    lists = [pa.ListArray.from_arrays(starts, pa.array(x[by_bucket])) for x in (gram.view(np.int64), n.astype(np.int32))]
-    block = np.full(len(held), table.column("block")[0].as_py(), np.int32)
-    return pa.table({"bucket": held, "block": block, "gram": lists[0], "n": lists[1]})
+    distinct, n = zip(*(np.unique(gram, return_counts=True) for gram, _ in _grams(table.column("text").combine_chunks(), order)[1]), strict=True)
+    gram, bucket, order_in = _by_bucket(list(distinct), buckets)
+    held, starts = np.unique(bucket[order_in], return_index=True)
+    return pa.table({"bucket": held, "block": np.full(len(held), table.column("block")[0].as_py(), np.int32),
+                     "gram": _lists(gram[order_in].view(np.int64), starts), "n": _lists(np.concatenate(n)[order_in].astype(np.int32), starts)})
+
+
+def _count_elsewhere(table: pa.Table) -> pa.Table:
+    """The count table of one bucket, joined to every block's n-grams: how often all other blocks have each."""
+    gram, n = (table.column(x).combine_chunks() for x in ("gram", "n"))
+    own = n.flatten().to_numpy()
+    which = np.unique(gram.flatten().to_numpy(), return_inverse=True)[1]
+    others = np.bincount(which, own).astype(np.int64)[which] - own
+    starts = np.concatenate([[0], np.cumsum(gram.value_lengths().to_numpy())[:-1]])
+    return pa.table({"block": table.column("block"), "bucket": table.column("bucket"), "others": _lists(others, starts)})
 
 
-def _block_scores(docs: pa.Table, elsewhere: pa.Table, order: int) -> pa.Table:
-    """Sum of log scores and number of words for each document of a block."""
+def _block_scores(docs: pa.Table, elsewhere: pa.Table, order: int, buckets: int) -> pa.Table:
+    """Sum of log scores and number of words for each document of a block.
+
+    ``elsewhere`` has a number for each n-gram that the block has sent, in the order of sending.
+    """
     text, grams = _grams(docs.column("text").combine_chunks(), order)
-    keys = elsewhere.column("gram").to_numpy().view(np.uint64)
-    by_key = np.argsort(keys)
-    keys, extra = keys[by_key], elsewhere.column("others").to_numpy()[by_key]
+    distinct = [np.unique(gram, return_inverse=True, return_counts=True) for gram, _ in grams]
+    gram, _, order_in = _by_bucket([x[0] for x in distinct], buckets)
+    others = np.zeros(len(gram), np.int64)
+    others[order_in] = elsewhere.sort_by("bucket").column("others").combine_chunks().flatten().to_numpy()
     counts = np.zeros((order + 1, len(text)))  # of the n-gram that ends at each word, without the word's own document
-    for n, (gram, at) in enumerate(grams):
-        distinct, which, here = np.unique(gram, return_inverse=True, return_counts=True)
-        if len(keys):
-            slot = np.minimum(np.searchsorted(keys, distinct), len(keys) - 1)
-            here = here + np.where(keys[slot] == distinct, extra[slot], 0)
+    for n, ((_, at), (_, which, here)) in enumerate(zip(grams, distinct, strict=True)):
+        total, others = here + others[: len(here)], others[len(here):]
         _, own, n_own = np.unique(mix(which.astype(np.uint64)) + text[at].astype(np.uint64), return_inverse=True, return_counts=True)
-        counts[n, at] = here[which] - n_own[own]
+        counts[n, at] = total[which] - n_own[own]
     score = np.log(np.maximum(counts[1], BACKOFF) / np.maximum(counts[0], 1))
     for n in range(2, order + 1):
         context = np.concatenate([[0], counts[n - 1][:-1]])
@@ -101,12 +119,10 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     buckets = LEAST_BUCKETS + 4 * blocks
     counted = dealt.groupBy("block").applyInArrow(
         lambda t: _block_counts(t, order, buckets), "bucket int, block int, gram array<bigint>, n array<int>")
-    exploded = counted.repartition("bucket").select("bucket", "block", F.inline(F.arrays_zip("gram", "n")))
-    total = F.sum("n").over(Window.partitionBy("bucket", "gram"))
-    others = exploded.withColumn("others", total - F.col("n")).where("others > 0")
+    elsewhere = counted.groupBy("bucket").applyInArrow(_count_elsewhere, "block int, bucket int, others array<bigint>")
     kind = dict(docs.dtypes)[doc_id]
-    return dealt.groupBy("block").cogroup(others.select("block", "gram", "others").groupBy("block")).applyInArrow(
-        lambda a, b: _block_scores(a, b, order) if a.num_rows else pa.table({"id": a.column("id"), "n_words": pa.array([], pa.int64()), "log_score": pa.array([], pa.float64())}),
+    return dealt.groupBy("block").cogroup(elsewhere.groupBy("block")).applyInArrow(
+        lambda a, b: _block_scores(a, b, order, buckets),
         f"id {kind}, n_words long, log_score double")
 
 
