@@ -24,7 +24,7 @@ from queuecast.llm.stages import read_documents
 ORDER = 2
 BACKOFF = 0.4
 #: Text bytes of a block, about; a block is counted and scored in one task.
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
 #: N-grams travel to their counts in lists by hash bucket, at 8 bytes each; buckets grow with the blocks.
 LEAST_BUCKETS = 256
 
