@@ -33,8 +33,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops or repeats documents so that domains come to their target shares."""
     labels = mixing.labelled_domains(tables.read_table(spark, sf_dir, "labels"))
-    uses = mixing.mix(docs, labels, mixing.TARGETS).select("doc_id", mixing.copies(F.col("rate"), F.col("doc_id")).alias("_uses"))
-    return docs.join(uses, "doc_id").withColumn("_use", F.explode(F.array_repeat(F.lit(0), F.col("_uses")))).select(*docs.columns)
+    rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
+    uses = mixing.copies(F.col("rate"), F.col("row.doc_id"))
+    return mixing.mix(rows, labels, mixing.TARGETS, carry=["row"]).select(
+        "row", F.explode(F.array_repeat(F.lit(0), uses))).select("row.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

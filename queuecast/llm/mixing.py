@@ -8,7 +8,7 @@ domain come to the target.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -39,13 +39,16 @@ def labelled_domains(labels: DataFrame) -> DataFrame:
         F.col("quality") == 0, "raw").otherwise("clean").alias("domain")).distinct()
 
 
-def fit_domains(docs: DataFrame, labels: DataFrame, text: str = "text") -> PipelineModel:
-    """Learns domains from labelled documents; a document votes with the distinct words it has."""
-    n = labels.count()
-    if not n:
-        raise ValueError("no labelled document to learn domains from")
+def fit_domains(docs: DataFrame, labels: DataFrame, text: str = "text") -> PipelineModel | None:
+    """Learns domains from labelled documents; a document votes with the distinct words it has.
+
+    None if no document has a label.
+    """
+    n = max(1, labels.count())
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < (1 << 20) * min(1.0, TRAINING_DOCUMENTS / n)
     rows = labels.where(draw).join(docs.select("doc_id", F.coalesce(text, F.lit("")).alias("_text")), "doc_id")
+    if rows.isEmpty():
+        return None
     return Pipeline(stages=[
         Tokenizer(inputCol="_text", outputCol="_words"),
         HashingTF(inputCol="_words", outputCol="_features", numFeatures=FEATURES, binary=True),
@@ -107,18 +110,25 @@ def fit_rates(members: DataFrame, weights: np.ndarray) -> DataFrame:
     return members.withColumn("rate", _rate(steps))
 
 
-def mix(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float], text: str = "text") -> DataFrame:
-    """``doc_id``, ``tokens``, ``domains`` (map of posteriors) and ``rate`` for every row of ``docs``.
+def mix(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float], text: str = "text",
+        carry: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns to ``carry``, ``tokens``, ``domains`` (map of posteriors) and ``rate`` for every row of ``docs``.
 
     ``labels`` holds a ``domain`` for some ``doc_id``.  A domain without a target
-    is wanted as little as one with target 0.  A null text has no tokens.
+    is wanted as little as one with target 0.  A null text has no tokens, and
+    repeated rows and rows without an id are rated like any other.  If no
+    document has a label, there are no domains and all rates are 1.
     """
+    rows = docs.select(F.col(text).alias("text"), F.struct(*carry).alias("carried"))
     model = fit_domains(docs, labels, text)
+    if model is None:
+        words = F.filter(F.split(F.coalesce("text", F.lit("")), r"\s"), lambda w: w != "")
+        return rows.select("carried.*", F.size(words).cast("long").alias("tokens"),
+                           F.create_map().cast("map<string,double>").alias("domains"), F.lit(1.0).alias("rate"))
     names = domains(model)
-    members = Scratch(docs.sparkSession, "mixing").store(
-        posteriors(docs.select("doc_id", F.col(text).alias("text")), model).drop("text"))
+    members = Scratch(docs.sparkSession, "mixing").store(posteriors(rows, model).drop("text"))
     rated = fit_rates(members, np.array([targets.get(x, 0.0) for x in names]))
-    return rated.select("doc_id", "tokens", F.map_from_arrays(F.array(*map(F.lit, names)), "posterior").alias("domains"), "rate")
+    return rated.select("carried.*", "tokens", F.map_from_arrays(F.array(*map(F.lit, names)), "posterior").alias("domains"), "rate")
 
 
 def copies(rate: Column, doc_id: Column) -> Column:

@@ -134,3 +134,18 @@ def test_rates_reach_the_targets(spark):
     total = sum(r["rate"] * np.array(r["posterior"]) for r in rated)
     assert total[0] == pytest.approx(total[1], rel=0.01) and min(r["rate"] for r in rated) >= 0
     assert mixing.fit_rates(members.limit(0), np.array([0.5, 0.5])).count() == 0
+
+
+def test_mixing_rates_repeated_rows_and_rows_without_id(spark):
+    rows = [(i, "good plain prose here" if i % 2 else "bad junk words", "x") for i in range(40)]
+    rows += [(3, "good plain prose here", "x"), (None, "good plain prose here", None), (41, None, "x"), (42, "", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, rate string")
+    labels = spark.createDataFrame([(i, "clean" if i % 2 else "toxic") for i in range(40)], "doc_id long, domain string")
+    got = mixing.mix(docs, labels, {"clean": 1.0}).collect()
+    assert sorted(str(r["doc_id"]) for r in got) == sorted(str(r[0]) for r in rows)
+    assert all((r["rate"] >= 0.5) == (r["domains"]["clean"] > 0.5) for r in got if r["tokens"])
+    unlabelled = mixing.mix(docs, labels.limit(0), {"clean": 1.0}).collect()
+    assert len(unlabelled) == len(rows) and {r["rate"] for r in unlabelled} == {1.0}
+    assert mixing.mix(docs.limit(0), labels, {"clean": 1.0}).count() == 0
+    one_domain = mixing.mix(docs, labels.where("domain = 'clean'"), {"clean": 1.0}).collect()
+    assert {round(r["rate"], 6) for r in one_domain} == {1.0}
