@@ -12,6 +12,7 @@ from queuecast import config
 from queuecast.operators import evaluation, features, series
 from queuecast.operators.upsert import replace_periods
 from queuecast.plans import calls as call_jobs
+from queuecast.plans import exports as export_jobs
 from queuecast.plans import series as series_jobs
 from queuecast.sources import schemas, tables
 
@@ -89,6 +90,14 @@ def prepare_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_feature_tables(spark, stacked, f"{root}/features")
 
 
+def prepare_features_from_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same from raw CSV exports, all files together as one series."""
+    root = tables.stage_path(spark, "prepare_exports")
+    clean = export_jobs.clean_exported_calls(spark, tables_dir)
+    stacked = series_jobs.build_period_series(spark, tables_dir, clean, f"{root}/series")
+    return write_feature_tables(spark, stacked, f"{root}/features")
+
+
 def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.stage_row_counts(all_features(spark, tables_dir)).select(
         "period", "series_rows", "complete_rows", "fit_rows", "validation_rows", "test_rows", "train_rows"

@@ -1,16 +1,14 @@
 """Incremental upkeep of the per-queue 15-minute series when late call records land.
 
-The stored series keeps mergeable measures (calls, handled calls, handled
-seconds) per queue and bucket, partitioned by date.  A merge aggregates only
-the newly loaded calls, adds them to the stored rows of the buckets they
-touch, extends a queue's grid when a late call falls outside its date range,
-and rewrites only the dates involved.  The result equals a full rebuild.
+The stored state is a log of mergeable measures (calls, handled calls, handled
+seconds) per queue and bucket, one partition for each batch of calls.  Adding a
+batch aggregates only its calls and writes only its own partition; reading adds
+the measures of all batches up and fills the gaps, which equals a full rebuild.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,68 +16,29 @@ from pyspark.sql import functions as F
 from queuecast.operators import series
 from queuecast.plans.calls import clean
 from queuecast.sources import tables
-from queuecast.streaming.sinks import null_safe_match, upsert_by_date
+from queuecast.streaming.sinks import write_batch_once
 
 KEYS = ("queue_id",)
+MEASURES = "queue_id long, bucket timestamp_ntz, volume long, handled_calls long, handled_seconds double"
 DEFAULT_CUTOFF = dt.datetime(2023, 7, 24)
 
 
-def build_state(spark: SparkSession, measures: DataFrame, path: str) -> None:
-    """Write the full per-queue series of sparse measures in stored (mergeable) form."""
-    filled = series.fill_from_measures(measures, KEYS).withColumn("bucket_date", F.to_date("bucket"))
-    # One file per date: a date holds at most 32 rows per queue.
-    filled.repartition("bucket_date").write.mode("overwrite").partitionBy("bucket_date").parquet(path)
+def add_calls(calls: DataFrame, path: str, batch_id: int) -> None:
+    """Add a batch of clean calls to the stored measures; adding the same batch again changes nothing."""
+    queue = F.col("queue_id").cast("long")
+    write_batch_once(series.bucket_measures(calls.withColumn("queue_id", queue), KEYS), path, batch_id)
 
 
-def merge_late(spark: SparkSession, late: DataFrame, path: str, staging: str) -> None:
-    """Merge the sparse measures of calls loaded after the stored series was built into it."""
-    stored = spark.read.parquet(path)
-    old_bounds = stored.groupBy(*KEYS).agg(F.min("bucket_date").alias("o0"), F.max("bucket_date").alias("o1"))
-    late_bounds = series.date_bounds(late, KEYS)
-    lb, ob = late_bounds.alias("lb"), old_bounds.alias("ob")
-    bounds = lb.join(ob, null_safe_match(KEYS)(lb, ob), "left").select(
-        *[F.col(f"lb.{k}").alias(k) for k in KEYS],
-        F.least("lb.d0", "ob.o0").alias("d0"), F.greatest("lb.d1", "ob.o1").alias("d1"),
-        F.col("ob.o0").alias("o0"), F.col("ob.o1").alias("o1"),
-    )
-    grid = series.grid_from_bounds(bounds, KEYS).alias("g")
-    b2 = bounds.alias("b")
-    new_slots = grid.join(b2, null_safe_match(KEYS)(grid, b2), "inner").where(
-        F.col("b.o0").isNull() | (F.col("g.slot_date") < F.col("b.o0")) | (F.col("g.slot_date") > F.col("b.o1"))
-    ).select(*[F.col(f"g.{k}").alias(k) for k in KEYS], F.col("g.bucket").alias("bucket"))
-    zero = new_slots.select(
-        *KEYS, "bucket", F.lit(0).cast("long").alias("volume"), F.lit(0).cast("long").alias("handled_calls"),
-        F.lit(None).cast("double").alias("handled_seconds"),
-    )
-    touched = late.select(*KEYS, "bucket")
-    old_rows = _touched_rows(stored, touched)
-    updates = series.merge_measures(
-        zero.unionByName(late.select(*KEYS, "bucket", *series.MEASURE_COLUMNS))
-        .unionByName(old_rows.select(*KEYS, "bucket", *series.MEASURE_COLUMNS)),
-        KEYS,
-    )
-    upsert_by_date(spark, updates, path, [*KEYS, "bucket"], staging)
-
-
-def _touched_rows(stored: DataFrame, touched: DataFrame) -> DataFrame:
-    s, t = stored.alias("s"), touched.alias("t")
-    cond = null_safe_match([*KEYS, "bucket"])(s, t)
-    return s.join(t, cond, "left_semi")
+def stored_measures(spark: SparkSession, path: str) -> DataFrame:
+    """One row per queue and bucket with calls, over all batches added so far."""
+    return series.merge_measures(spark.read.schema(MEASURES).parquet(path), KEYS)
 
 
 def merge_late_calls(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """Per-queue series built from records loaded before ``cutoff``, then merged with the later ones.
-
-    The call log is parsed once: measures are aggregated per queue, bucket
-    and side of the cutoff and written; the stored series is built from the
-    early side and the late side is merged into it.
-    """
+    """Per-queue series of the records loaded before ``cutoff``, with the later ones merged in."""
+    path = tables.stage_path(spark, "merge_late_calls", tables.run_id())
     calls = clean(spark, tables_dir)
-    tag = hashlib.sha1(f"{tables_dir}|{cutoff.isoformat()}".encode()).hexdigest()[:16]
-    root = tables.stage_path(spark, "merge_late_calls", tag, tables.run_id())
-    stamp = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
-    flagged = calls.withColumn("late", F.coalesce(F.col("loaded_at") >= stamp, F.lit(False)))
-    measures = tables.materialize(spark, series.bucket_measures(flagged, (*KEYS, "late")), f"{root}/_measures")
-    build_state(spark, measures.where(~F.col("late")).drop("late"), f"{root}/series")
-    merge_late(spark, measures.where(F.col("late")).drop("late"), f"{root}/series", f"{root}/_staging")
-    return series.with_aht(spark.read.parquet(f"{root}/series"), KEYS)
+    late = F.col("loaded_at") >= F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
+    add_calls(calls.where(~late), path, 0)
+    add_calls(calls.where(late), path, 1)
+    return series.series_from_measures(stored_measures(spark, path), KEYS)

@@ -85,10 +85,13 @@ def headers(parsed: DataFrame) -> DataFrame:
     )
 
 
-def bind_by_header(parsed: DataFrame) -> DataFrame:
-    """Data lines joined to their file's header, with a reason for every line that does not fit."""
+def bind_by_header(parsed: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Data lines joined to their file's header, with a reason for every line that does not fit.
+
+    ``known`` holds the headers if they are not, or not all, among the lines.
+    """
     data = parsed.where(F.col("line_no") > 1)
-    joined = data.join(headers(parsed), "file_id", "left")
+    joined = data.join(headers(parsed) if known is None else known, "file_id", "left")
     reason = (
         F.when(F.col("n_fields").isNull(), F.lit(REASON_NO_HEADER))
         .when(~F.col("ok"), F.lit(REASON_BAD_QUOTES))
@@ -113,7 +116,7 @@ def malformed_lines(bound: DataFrame) -> DataFrame:
     return bound.where(F.col("reason").isNotNull()).select("file_id", "line_no", "line", "reason")
 
 
-def ingest(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def ingest(lines: DataFrame, known_headers: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(call rows, malformed lines) of a table of export lines."""
-    bound = bind_by_header(parsed_lines(lines))
+    bound = bind_by_header(parsed_lines(lines), known_headers)
     return call_rows(bound), malformed_lines(bound)

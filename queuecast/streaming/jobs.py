@@ -6,9 +6,9 @@ Progress lives in a checkpoint folder under the shared work folder, keyed by
 the source path, so a stopped job resumes where it left off and a replayed
 micro-batch overwrites its own earlier output instead of duplicating it.
 
-No job drops late rows: cleaning and export ingest are stateless, and the
-15-minute series keeps its aggregation state without a watermark.  That
-state holds one row per queue and bucket, which the calendar bounds.
+No job drops late rows: cleaning is stateless, the 15-minute series adds each
+batch's measures to a log that is summed on reading, and export ingest keeps
+every file's header for lines that arrive later.
 """
 
 from __future__ import annotations
@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 
 from queuecast.operators import cleaning, series
 from queuecast.sources import exports, schemas, tables
-from queuecast.streaming.sinks import upsert_by_date, write_batch_once
+from queuecast.plans import merge
+from queuecast.streaming.sinks import write_batch_once
 
-SERIES_KEYS = ("queue_id",)
+#: Files in one micro-batch; the rest of a backlog follows in further batches of the same run.
+FILES_PER_BATCH = 1000
 
 
 def _state_root(spark: SparkSession, job: str, source: str) -> str:
@@ -32,7 +34,7 @@ def _state_root(spark: SparkSession, job: str, source: str) -> str:
     return tables.stage_path(spark, "streams", job, tag)
 
 
-def _file_stream(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
+def _file_stream(spark: SparkSession, source: str, max_files: int) -> DataFrame:
     """Stream the Parquet files of a folder; ``source`` is ``folder`` or ``folder/glob``.
 
     A file stream watches a folder, so a single table file is read as its
@@ -40,11 +42,9 @@ def _file_stream(spark: SparkSession, source: str, max_files: int | None) -> Dat
     """
     folder, pattern = _split_source(source)
     batch = spark.read.option("pathGlobFilter", pattern).parquet(folder) if pattern else spark.read.parquet(folder)
-    reader = spark.readStream.schema(batch.schema)
+    reader = spark.readStream.schema(batch.schema).option("maxFilesPerTrigger", max_files)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)
 
 
@@ -65,7 +65,7 @@ def _batch_table(spark: SparkSession, path: str, columns) -> DataFrame:
     return spark.read.parquet(path).select(*columns)
 
 
-def run_clean_calls_stream(spark: SparkSession, source: str, root: str, max_files: int | None = None) -> None:
+def run_clean_calls_stream(spark: SparkSession, source: str, root: str, max_files: int = FILES_PER_BATCH) -> None:
     """Clean call records as they arrive: valid calls and quarantined rows, once per batch."""
     clean_cols = [c for c in schemas.CLEAN_CALLS.fieldNames()]
 
@@ -92,39 +92,39 @@ def stream_clean_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _batch_table(spark, f"{root}/calls", schemas.CLEAN_CALLS.fieldNames())
 
 
-def run_series_stream(spark: SparkSession, source: str, root: str, max_files: int | None = None) -> None:
+def run_series_stream(spark: SparkSession, source: str, root: str, max_files: int = FILES_PER_BATCH) -> None:
     """Keep 15-minute measures per queue up to date; late rows update their bucket."""
-    calls = cleaning.clean_calls(_file_stream(spark, source, max_files))
-    measures = series.bucket_measures(calls, SERIES_KEYS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_date(spark, batch, f"{root}/series", ["queue_id", "bucket"], f"{root}/_staging")
+        merge.add_calls(cleaning.clean_calls(batch), f"{root}/measures", batch_id)
 
-    writer = measures.writeStream.outputMode("update").foreachBatch(handle)
+    writer = _file_stream(spark, source, max_files).writeStream.foreachBatch(handle)
     _run(writer, f"{root}/checkpoint")
 
 
 def read_stream_series(spark: SparkSession, root: str) -> DataFrame:
-    path = f"{root}/series"
+    path = f"{root}/measures"
     if not tables.path_exists(spark, path):
         empty = "queue_id bigint, bucket timestamp_ntz, volume bigint, aht double"
         return spark.createDataFrame([], empty)
-    return series.with_aht(spark.read.parquet(path), SERIES_KEYS)
+    return series.with_aht(merge.stored_measures(spark, path), merge.KEYS)
 
 
 def stream_series_15m(spark: SparkSession, tables_dir: str) -> DataFrame:
     """15-minute business-hours volume and handle time per queue, maintained from a stream."""
     source = tables.table_path(tables_dir, tables.CALL_LOG)
-    root = _state_root(spark, "series_15m", source)
+    root = _state_root(spark, "series_measures", source)
     run_series_stream(spark, source, root)
     return read_stream_series(spark, root)
 
 
-def run_exports_stream(spark: SparkSession, source: str, root: str, max_files: int | None = None) -> None:
-    """Ingest export lines as they arrive; each source file must hold whole export files."""
+def run_exports_stream(spark: SparkSession, source: str, root: str, max_files: int = FILES_PER_BATCH) -> None:
+    """Ingest export lines as they arrive; an export's header comes with its first lines or before them."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows, bad = exports.ingest(batch)
+        found = exports.headers(exports.parsed_lines(batch))
+        write_batch_once(found, f"{root}/headers", batch_id)
+        rows, bad = exports.ingest(batch, spark.read.schema(found.schema).parquet(f"{root}/headers"))
         write_batch_once(rows, f"{root}/rows", batch_id)
         write_batch_once(bad, f"{root}/quarantine", batch_id)
 

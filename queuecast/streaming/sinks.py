@@ -1,64 +1,19 @@
-"""Restart-safe sinks for micro-batch streams.
+"""A restart-safe sink for micro-batch streams.
 
 Structured Streaming replays a micro-batch after a failure with the same
-batch id and the same rows.  Each sink here is idempotent per batch id:
-
-* :func:`write_batch_once` appends a batch as its own partition
-  ``batch=<id>``, written with dynamic partition overwrite, so a replay
-  replaces the partial output of the failed attempt instead of adding to it.
-* :func:`upsert_by_date` merges keyed rows into a table partitioned by
-  ``bucket_date``: only the dates a batch touches are rewritten.
+batch id and the same rows.  :func:`write_batch_once` writes a batch as its own
+partition ``batch=<id>`` with dynamic partition overwrite, so a replay replaces
+the partial output of the failed attempt instead of adding to it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from queuecast.sources.tables import path_exists
-
 
 def write_batch_once(df: DataFrame, path: str, batch_id: int) -> None:
     """Append one micro-batch; a replay of the same batch id overwrites it."""
     (df.withColumn("batch", F.lit(int(batch_id)))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch").parquet(path))
-
-
-def null_safe_match(keys) -> callable:
-    def cond(left: DataFrame, right: DataFrame):
-        out = None
-        for k in keys:
-            c = left[k].eqNullSafe(right[k])
-            out = c if out is None else out & c
-        return out
-    return cond
-
-
-def upsert_by_date(spark: SparkSession, updates: DataFrame, path: str, keys, staging: str) -> None:
-    """Replace the rows of ``updates``' keys in a table partitioned by ``bucket_date``.
-
-    Untouched dates are not rewritten.  The updates are written to the
-    staging folder once (overwritten by every call), so they are computed a
-    single time however often they are read below; the merged dates are
-    staged too, because a table cannot be read and overwritten by one job.
-    """
-    dated = updates.withColumn("bucket_date", F.to_date("bucket"))
-    dated.write.mode("overwrite").parquet(f"{staging}/updates")
-    updates = spark.read.schema(dated.schema).parquet(f"{staging}/updates")
-    dates = [r["bucket_date"] for r in updates.select("bucket_date").distinct().collect()]
-    if not dates:
-        return
-    if path_exists(spark, path):
-        existing = spark.read.parquet(path).where(F.col("bucket_date").isin(*dates))
-        u = updates.select(*keys).alias("u")
-        e = existing.alias("e")
-        cond = null_safe_match(keys)(e, u)
-        kept = e.join(u, cond, "left_anti").select(*existing.columns)
-        merged = kept.unionByName(updates.select(*existing.columns))
-    else:
-        merged = updates
-    merged.write.mode("overwrite").parquet(f"{staging}/merged")
-    staged = spark.read.parquet(f"{staging}/merged").repartition("bucket_date")
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket_date").parquet(path))

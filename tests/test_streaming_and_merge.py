@@ -7,7 +7,10 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from queuecast.operators import cleaning, series
-from queuecast.plans import merge
+from queuecast.operators import features as feature_operators
+from queuecast.plans import exports as export_jobs
+from queuecast.plans import features, merge
+from queuecast.sources import exports, tables
 from queuecast.streaming import jobs
 
 
@@ -55,3 +58,37 @@ def test_merge_late_calls_equals_rebuild(spark, odd):
     calls = cleaning.clean_calls(spark.read.parquet(f"{odd}/call_log.parquet"))
     want = series.series_15m(calls, ("queue_id",)).withColumn("aht", F.round("aht", 6))
     assert same(got, want)
+
+
+def test_adding_a_batch_again_changes_nothing_and_leaves_other_files(spark, odd, scratch):
+    calls = cleaning.clean_calls(spark.read.parquet(f"{odd}/call_log.parquet"))
+    early, late = calls.where("loaded_at < '2023-06-15'"), calls.where("loaded_at >= '2023-06-15'")
+    path = os.path.join(scratch, "measures")
+    merge.add_calls(early, path, 0)
+    before = tables.file_versions(spark, f"{path}/batch=0")
+    merge.add_calls(late, path, 1)
+    merge.add_calls(late, path, 1)
+    merge.add_calls(late.limit(0), path, 2)
+    assert before and tables.file_versions(spark, f"{path}/batch=0") == before
+    got = merge.stored_measures(spark, path).withColumn("handled_seconds", F.round("handled_seconds", 6))
+    want = series.bucket_measures(calls, merge.KEYS).withColumn("handled_seconds", F.round("handled_seconds", 6))
+    assert same(got, want)
+
+
+def test_export_stream_binds_later_parts_of_a_file_after_a_restart(spark, odd, scratch):
+    lines = spark.read.parquet(f"{odd}/export_lines.parquet")
+    landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
+    for part in ("line_no <= 5", "line_no > 5"):
+        lines.where(part).coalesce(1).write.mode("append").parquet(landing)
+        jobs.run_exports_stream(spark, landing, root)
+    rows, bad = exports.ingest(lines)
+    assert same(spark.read.parquet(f"{root}/rows").select(*rows.columns), rows)
+    assert same(spark.read.parquet(f"{root}/quarantine").select(*bad.columns), bad)
+
+
+def test_features_from_exports_equal_those_of_their_clean_calls(spark, sf001):
+    got = features.prepare_features_from_exports(spark, sf001)
+    calls = export_jobs.clean_exported_calls(spark, sf001)
+    want = feature_operators.drop_incomplete_rows(feature_operators.build_features(series.period_series(series.series_15m(calls))))
+    assert got.count() == want.count() > 0
+    assert same(got.select("period", "bucket", "volume"), want.select("period", "bucket", "volume"))
