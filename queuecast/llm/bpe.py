@@ -14,6 +14,7 @@ import base64
 import codecs
 import os
 from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +28,12 @@ from queuecast.llm.stages import read_documents
 #: Splits a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Transitions and encoded pieces that a process keeps before it starts anew.
-MAX_STATES = 400_000
-MAX_PIECES = 300_000
+#: Transitions and encoded pieces that a process keeps before it starts anew: about 250 MB.
+MAX_STATES = 250_000
+MAX_PIECES = 200_000
 #: Longer pieces are not kept.
 MAX_KEPT_PIECE = 64
-DECODE_CHUNK = 1 << 16
+ENCODE_CHUNK = DECODE_CHUNK = 1 << 16
 
 
 def parse_ranks(lines: bytes) -> dict[bytes, int]:
@@ -50,7 +51,7 @@ class Transducer:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.beginnings = {token[:n] for token in ranks for n in range(1, len(token) + 1)}
+        self.beginnings = {start: start for token in ranks for start in (token[:n] for n in range(1, len(token) + 1))}
         self._reset()
 
     def _reset(self) -> None:
@@ -77,10 +78,10 @@ class Transducer:
         return self.pairs[last, token]
 
     def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        longer = [(part + bytes([byte]), last, out) for part, last, out in self.ways[state]]
+        longer = [(self.beginnings.get(part + bytes([byte]), b""), last, out) for part, last, out in self.ways[state]]
         closed = next((b"", part, (*out, self.ranks[part])) for part, last, out in longer
                       if part in self.ranks and self._follows(last, part))
-        ways = [way for way in longer if way[0] in self.beginnings] + [closed]
+        ways = [way for way in longer if way[0]] + [closed]
         shared = 0
         while all(len(out) > shared and out[shared] == closed[2][shared] for _, _, out in ways):
             shared += 1
@@ -133,7 +134,8 @@ class Codec:
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self.pieces.__getitem__, self.split.findall(text)))
+        pieces = (found.group() for found in self.split.finditer(text))
+        return b"".join(b"".join(map(self.pieces.__getitem__, some)) for some in batched(pieces, ENCODE_CHUNK))
 
     def chunks(self, packed: bytes) -> Iterator[bytes]:
         for start in range(0, len(packed), 4 * DECODE_CHUNK):
@@ -178,7 +180,7 @@ def encode(docs: DataFrame, ranks: Broadcast, text: str = "text", out: str = "to
     @F.arrow_udf("binary")
     def ids(texts: pa.Array) -> pa.Array:
         codec = _codec(ranks)
-        return pa.array([codec.encode(x) if x else b"" for x in texts.to_pylist()], pa.binary())
+        return pa.array((codec.encode(x.as_py() or "") for x in texts), pa.binary())
 
     return docs.withColumn(out, ids(F.col(text)))
 
@@ -192,7 +194,7 @@ def decode(tokens: DataFrame, ranks: Broadcast, ids: str = "token_ids", out: str
     @F.arrow_udf("string")
     def texts(packed: pa.Array) -> pa.Array:
         codec = _codec(ranks)
-        return pa.array(["".join(stream_text(codec.chunks(x))) if x else "" for x in packed.to_pylist()], pa.string())
+        return pa.array(("".join(stream_text(codec.chunks(x.as_py() or b""))) for x in packed), pa.string())
 
     return tokens.withColumn(out, texts(F.col(ids)))
 
