@@ -11,6 +11,7 @@ comparable, and the shortest one names the language.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -57,14 +58,31 @@ def code_bits(counts: np.ndarray, unseen_bytes: int) -> np.ndarray:
     return -np.log2(level(counts, after_one))
 
 
-def _windows(texts: list[bytes], classes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Index of each byte with its two predecessors, and where each text starts.
+def _runs(texts: pa.Array) -> Iterator[tuple[list[int], list[bytes]]]:
+    """Whole texts as segments of limited length, in runs of about ``RUN_BYTES``, with the index of each one's text.
 
-    After its own bytes, each text has the two that stand before the next one.
+    A segment begins with the two bytes before it.  A null text counts as empty.
     """
-    data = classes[np.frombuffer(START + START.join([*(x.lower() for x in texts), b""]), np.uint8)].astype(np.int64)
-    starts = np.cumsum([0, *(len(x) + len(START) for x in texts)])
-    return (data[:-2] * size + data[1:-1]) * size + data[2:], starts
+    owners, segments, size = [], [], 0
+    for i, text in enumerate(texts.cast(pa.large_binary())):
+        data = START + (text.as_py() or b"").lower()
+        for at in range(0, max(1, len(data) - len(START)), RUN_BYTES):
+            owners.append(i)
+            segments.append(data[at: at + RUN_BYTES + len(START)])
+            size += len(segments[-1])
+            if size >= RUN_BYTES:
+                yield owners, segments
+                owners, segments, size = [], [], 0
+    if segments:
+        yield owners, segments
+
+
+def _windows(segments: list[bytes], classes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Index of each byte with its two predecessors, where each segment starts, and which windows lie across two segments."""
+    data = classes[np.frombuffer(b"".join([*segments, START]), np.uint8)].astype(np.int32)
+    ends = np.cumsum([len(x) for x in segments])
+    return ((data[:-2] * size + data[1:-1]) * size + data[2:], np.concatenate([[0], ends[:-1]]),
+            np.concatenate([ends - 2, ends - 1]))
 
 
 def train(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
@@ -86,11 +104,12 @@ def train(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text", lang:
 
     def count(batches):
         for batch in batches:
-            names = np.array(batch.column("lang").to_pylist(), object)
-            texts = np.array([x.encode() for x in batch.column("text").to_pylist()] + [None], object)[:-1]
-            for name in set(names):
-                keys, n = np.unique(_windows(list(texts[names == name]), every_byte, 256)[0], return_counts=True)
-                yield pa.RecordBatch.from_pydict({"lang": pa.array([name] * len(keys)), "key": keys, "n": n})
+            names = batch.column("lang").to_pylist()
+            for owners, segments in _runs(batch.column("text")):
+                for name in {names[i] for i in owners}:
+                    index, _, across = _windows([x for i, x in zip(owners, segments, strict=True) if names[i] == name], every_byte, 256)
+                    keys, n = np.unique(np.delete(index, across), return_counts=True)
+                    yield pa.RecordBatch.from_pydict({"lang": pa.array([name] * len(keys), pa.string()), "key": keys.astype(np.int64), "n": n})
 
     found = sample.mapInArrow(count, "lang string, key long, n long").groupBy("lang", "key").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(sizes)
@@ -108,18 +127,15 @@ def train(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text", lang:
     return LanguageModel(languages, classes, size, np.stack(bits, axis=1))
 
 
-def code_lengths(texts: list[bytes], model: LanguageModel) -> np.ndarray:
+def code_lengths(texts: pa.Array, model: LanguageModel) -> np.ndarray:
     """Bits that each whole text takes in each language."""
-    out, first, size = [], 0, 0
-    for i, data in enumerate(texts):
-        size += len(data)
-        if size > RUN_BYTES or i == len(texts) - 1:
-            index, starts = _windows(texts[first: i + 1], model.classes, model.size)
-            costs = model.bits[index]
-            costs[starts[1:] - 2] = costs[starts[1:] - 1] = 0  # what stands between two texts
-            out.append(np.add.reduceat(costs, starts[:-1], axis=0, dtype=np.float64))
-            first, size = i + 1, 0
-    return np.concatenate(out) if out else np.zeros((0, len(model.languages)))
+    bits = np.zeros((len(texts), len(model.languages)))
+    for owners, segments in _runs(texts):
+        index, starts, across = _windows(segments, model.classes, model.size)
+        costs = model.bits[index]
+        costs[across] = 0
+        np.add.at(bits, owners, np.add.reduceat(costs, starts, axis=0, dtype=np.float64))
+    return bits
 
 
 def predict(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -135,7 +151,7 @@ def predict(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFr
         model = shared.value
         if not model.languages:
             return pa.array([{"lang": UNDETERMINED, "score": 0.0}] * len(texts), pa.struct({"lang": pa.string(), "score": pa.float64()}))
-        bits = code_lengths([x.encode() if x else b"" for x in texts.to_pylist()], model)
+        bits = code_lengths(texts, model)
         less = np.exp2(np.maximum(bits.min(1, keepdims=True) - bits, -1000))
         return pa.StructArray.from_arrays(
             [pa.array(np.array(model.languages, object)[bits.argmin(1)], pa.string()), pa.array(1 / less.sum(1))], ["lang", "score"])

@@ -8,6 +8,7 @@ import hashlib
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -85,6 +86,22 @@ def test_language_of_odd_texts_and_probabilities(spark, sf001):
     assert np.allclose(share.sum(2), 1, atol=1e-3)
 
 
+
+def test_code_lengths_do_not_depend_on_how_texts_are_cut(monkeypatch):
+    rng = np.random.default_rng(0)
+    size = 4
+    model = language.LanguageModel(["a", "b"], np.arange(256) % size, size, rng.random((size ** 3, 2)).astype(np.float32))
+    texts = ["", "Ab", None, "xyz" * 50, "é", "end"]
+    by_hand = []
+    for text in texts:
+        data = [b % size for b in language.START + (text or "").lower().encode()]
+        by_hand.append(sum((model.bits[(a * size + b) * size + c] for a, b, c in zip(data, data[1:], data[2:], strict=False)),
+                           np.zeros(2)))
+    for run in (1, 7, 1 << 19):
+        monkeypatch.setattr(language, "RUN_BYTES", run)
+        assert np.allclose(language.code_lengths(pa.array(texts), model), by_hand, rtol=1e-5)
+
+
 def test_encoding_equals_the_merge_rule_and_decodes_back(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     ranks = bpe.broadcast_ranks(docs, path)
