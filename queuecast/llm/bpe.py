@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import base64
 import codecs
+import math
 import os
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import batched
 
 import numpy as np
@@ -52,18 +54,18 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.beginnings = {start: start for token in ranks for start in (token[:n] for n in range(1, len(token) + 1))}
+        self.edges = lru_cache(maxsize=None)(self._edges)
         self._reset()
 
     def _reset(self) -> None:
         self.ways = [((b"", None, ()),)]
         self.index = {self.ways[0]: 0}
         self.next: list[dict[int, tuple[int, tuple[int, ...]]]] = [{}]
-        self.pairs: dict[tuple[bytes | None, bytes], bool] = {}
 
-    def merged(self, data: bytes) -> list[bytes]:
-        """``data`` by the definition: join the neighbours of lowest rank, leftmost first, until none can be."""
+    def merged(self, data: bytes, parts_left: int = 1) -> list[bytes]:
+        """``data`` by the definition: join the neighbours of lowest rank, leftmost first, until ``parts_left`` or none can be."""
         parts = [data[i: i + 1] for i in range(len(data))]
-        while len(parts) > 1:
+        while len(parts) > parts_left:
             rank, at = min((self.ranks.get(a + b, len(self.ranks) + 256), i)
                            for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False)))
             if parts[at] + parts[at + 1] not in self.ranks:
@@ -71,11 +73,38 @@ class Transducer:
             parts[at: at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
+    def _edges(self, token: bytes, side: int) -> list[tuple[bytes, float]]:
+        """What stands at the left (0) or right (-1) edge of ``token`` while it is merged, and the rank that ends it.
+
+        Empty if no merges lead to the token.
+        """
+        if len(token) == 1:
+            return [(token, math.inf)]
+        parts = self.merged(token, 2)
+        if len(parts) > 2:
+            return []
+        part = parts[side]
+        return [*self.edges(part, side)[:-1], (part, self.ranks[token]), (token, math.inf)]
+
     def _follows(self, last: bytes | None, token: bytes) -> bool:
-        """Whether ``token`` stays whole after ``last``; encodings are exactly the chains of such pairs."""
-        if (last, token) not in self.pairs:
-            self.pairs[last, token] = self.merged((last or b"") + token) == ([token] if last is None else [last, token])
-        return self.pairs[last, token]
+        """Whether ``token`` stays whole after ``last``; encodings are exactly the chains of such pairs.
+
+        Merges run in the order of their ranks, as a merged token always ranks
+        behind its parts.  So the border between the two holds if no pair of
+        edges that meet there could be joined before one of them has grown.
+        """
+        right = self.edges(token, 0)
+        if last is None or not right:
+            return bool(right)
+        left, i, j = self.edges(last, -1), 0, 0
+        while True:
+            (a, a_ends), (b, b_ends) = left[i], right[j]
+            joined = self.ranks.get(a + b, math.inf)
+            if joined < a_ends and joined <= b_ends:
+                return False
+            if a_ends == b_ends == math.inf:
+                return True
+            i, j = i + (a_ends <= b_ends), j + (b_ends < a_ends)
 
     def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         longer = [(self.beginnings.get(part + bytes([byte]), b""), last, out) for part, last, out in self.ways[state]]

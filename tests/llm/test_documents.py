@@ -86,7 +86,6 @@ def test_language_of_odd_texts_and_probabilities(spark, sf001):
     assert np.allclose(share.sum(2), 1, atol=1e-3)
 
 
-
 def test_code_lengths_do_not_depend_on_how_texts_are_cut(monkeypatch):
     rng = np.random.default_rng(0)
     size = 4
@@ -166,3 +165,11 @@ def test_mixing_rates_repeated_rows_and_rows_without_id(spark):
     assert mixing.mix(docs.limit(0), labels, {"clean": 1.0}).count() == 0
     one_domain = mixing.mix(docs, labels.where("domain = 'clean'"), {"clean": 1.0}).collect()
     assert {round(r["rate"], 6) for r in one_domain} == {1.0}
+
+
+def test_tokens_that_no_merges_lead_to_are_used_for_whole_pieces_only():
+    ranks = {bytes([b]): b for b in range(256)} | {b"ab": 256, b"bc": 257, b"abcd": 258, b"wxyz": 259}
+    transducer = bpe.Transducer(ranks)
+    for piece in (b"abc", b"abcdd", b"bcd", b"wxyzz", b"aabbcc"):
+        assert transducer.encode(piece) == [ranks[x] for x in transducer.merged(piece)]
+    assert transducer.encode(b"wxyz") == [259]
