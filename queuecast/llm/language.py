@@ -26,7 +26,7 @@ SAMPLE_PER_LANGUAGE = 2_000
 UNDETERMINED = "und"
 #: Stands before every text, so that its first bytes have a context too.
 START = b"\n\n"
-RUN_BYTES = 1 << 19
+RUN_BYTES = 1 << 17
 
 
 @dataclass
