@@ -4,7 +4,8 @@ A document's set is its distinct word shingles.  Documents with equal sets are
 one class.  Several independent trees then branch the classes: at each node a
 class follows the path named by its minwise shingle, and now and then a second
 one, so that similar sets keep meeting in some node while others part.  Nodes
-that have become small are compared exhaustively, on sketches of the sets.
+that have become small, or don't shrink any more, are compared exhaustively, on
+sketches of the sets.
 What is similar by its sketch forms candidate groups, and links inside these are
 confirmed on the full sets.
 
@@ -14,7 +15,7 @@ span it, not all its pairs, and a set already linked is not compared again.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,11 @@ TREES = 8
 #: Of four nodes, one lets its sets branch twice: 1.25 paths x 0.8 similarity keep one meeting alive.
 SECOND_PATH_OF = 4
 SMALL_NODE = 64
+#: From this level on, larger nodes are compared in full too, so that branching further doesn't part what is similar.
 DEEPEST = 3
+#: Sketches compared in one task; larger nodes go on branching while that leaves out a tenth of their sets or more.
+WIDE_NODE = 1_000
+STILL_SHRINKS = 0.9
 #: Sketches at least this much alike make a candidate: six standard deviations below 0.8.
 SKETCH_SIMILARITY = 0.55
 #: Sets compared in one task; larger groups are dealt into blocks.
@@ -91,29 +96,28 @@ def _branch(nodes: DataFrame) -> DataFrame:
     """The children that each class goes to; the node alone decides which minwise hashes name the paths."""
     second = F.pmod(F.xxhash64("node", F.lit(1)), F.lit(SECOND_PATH_OF)) == 0
     child = [F.xxhash64("node", _minwise(F.pmod(F.xxhash64("node", F.lit(k + 2)), F.lit(MINWISE)).cast("int"))) for k in (0, 1)]
-    return nodes.select("id", F.explode(F.when(second, F.array_distinct(F.array(*child))).otherwise(F.array(child[0]))).alias("node"))
+    return nodes.select("id", F.col("size").alias("before"), F.explode(F.when(second, F.array_distinct(F.array(*child))).otherwise(F.array(child[0]))).alias("node"))
 
 
 def _leaves(classes: DataFrame, scratch: Scratch) -> DataFrame:
-    """``node``, ``id``: classes that share a small node, and large nodes dealt into small ones at the deepest level."""
-    nodes = classes.select("id", "minwise", F.explode(F.sequence(F.lit(1), F.lit(TREES)).cast("array<long>")).alias("node"))
-    leaves = None
-    for depth in range(1, DEEPEST + 1):
+    """``group``, ``id``, ``pivot``: classes that share a node which branches no further, and the smallest of them."""
+    nodes = classes.select("id", "minwise", F.lit(None).cast("long").alias("size"),
+                           F.explode(F.sequence(F.lit(1), F.lit(TREES)).cast("array<long>")).alias("node"))
+    leaves, depth = None, 0
+    while True:
+        depth += 1
         children = _branch(nodes)
         sizes = children.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.min("id").alias("pivot"))
         placed = scratch.store(children.join(sizes.where("size > 1"), "node"))
-        small = placed.where(F.col("size") <= SMALL_NODE).select("node", "id")
-        leaves = small if leaves is None else leaves.unionByName(small)
-        large = placed.where(F.col("size") > SMALL_NODE)
+        ends = F.col("size") <= SMALL_NODE
+        if depth >= DEEPEST:
+            ends = (F.col("size") <= WIDE_NODE) | (F.col("size") > STILL_SHRINKS * F.coalesce("before", "size"))
+        ended = placed.where(ends).select(F.col("node").alias("group"), "id", "pivot")
+        leaves = ended if leaves is None else leaves.unionByName(ended)
+        large = placed.where(~ends)
         if large.isEmpty():
             return leaves
-        nodes = large.select("id", "node").join(classes.select("id", "minwise"), "id")
-    blocks = F.ceil(F.col("size") / (SMALL_NODE - 1))
-    dealt = large.select(F.xxhash64("node", F.pmod(F.xxhash64("id", "node"), blocks)).alias("node"), "id")
-    pivots = large.select("node", "size", "pivot").distinct().select(
-        F.explode(F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda k: F.xxhash64("node", k))).alias("node"),
-        F.col("pivot").alias("id"))
-    return leaves.unionByName(dealt.unionByName(pivots).distinct())
+        nodes = large.select("id", "node", "size").join(classes.select("id", "minwise"), "id")
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
@@ -157,9 +161,9 @@ def _links(found: list[tuple[int, int]]) -> pa.RecordBatch:
 
 
 def _alike(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate links inside small nodes, from sketches."""
-    for table in whole_groups(batches, "node"):
-        ids, bounds = table.column("id").to_numpy(), _bounds(table.column("node").to_numpy())
+    """Candidate links between classes dealt to the same cell, from sketches."""
+    for table in whole_groups(batches, "cell"):
+        ids, bounds = table.column("id").to_numpy(), _bounds(table.column("cell").to_numpy())
         sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(len(ids), MINWISE)
         sizes, found = np.diff(bounds), []
         pairs = bounds[:-1][sizes == 2]
@@ -173,8 +177,10 @@ def _alike(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _candidates(classes: DataFrame, scratch: Scratch) -> DataFrame:
-    leaves = _leaves(classes, scratch).join(classes.select("id", "sketch"), "id")
-    return leaves.repartition("node").sortWithinPartitions("node", "id").mapInArrow(_alike, "a long, b long")
+    sketches = classes.select("id", "sketch")
+    compare = lambda cells: cells.join(sketches, "id").repartition("cell").sortWithinPartitions("cell", "id").mapInArrow(
+        _alike, "a long, b long")
+    return _deal(_leaves(classes, scratch), scratch, WIDE_NODE, compare)
 
 
 def _confirm(cells: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
@@ -203,34 +209,34 @@ def _confirm(cells: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFra
             .mapInArrow(confirmed, "a long, b long"))
 
 
-def _deal(groups: DataFrame, docs: DataFrame, scratch: Scratch, n: int, percent: int) -> DataFrame:
-    """Confirmed links inside candidate groups of any size.
+def _deal(groups: DataFrame, scratch: Scratch, block_size: int, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links inside groups of any size, found by ``compare`` between rows of the same ``cell``.
 
-    A group is dealt into blocks that each also hold its smallest document.
-    In a large group, what that leaves unconnected to the smallest document is
+    A group is dealt into blocks that each also hold its smallest member, the
+    ``pivot``.  In a large group, what that leaves unconnected to the pivot is
     then compared with every block, so no link is lost and no task grows.
     """
-    blocks = F.ceil(F.col("size") / BLOCK)
+    blocks = F.ceil(F.col("size") / block_size)
     sizes = groups.groupBy("group").agg(F.count(F.lit(1)).alias("size"))
     placed = scratch.store(groups.join(sizes, "group").withColumn("block", F.pmod(F.xxhash64("id"), blocks)))
-    docs = among(docs, placed.select("id"), "id")
     cells = placed.select("id", F.xxhash64("group", "block").alias("cell"))
-    shared = placed.where("size > %d and id = group" % BLOCK).select(
+    large = placed.where(F.col("size") > block_size)
+    shared = large.where("id = pivot").select(
         "id", F.explode(F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda k: F.xxhash64("group", k))).alias("cell"))
-    links = scratch.store(_confirm(cells.unionByName(shared).distinct(), docs, n, percent))
-    large = placed.where(F.col("size") > BLOCK)
+    links = scratch.store(compare(cells.unionByName(shared).distinct()))
     if large.isEmpty():
         return links
-    reached = components(links, scratch).withColumnRenamed("node", "id")
-    strays = large.join(reached, "id", "left").where(F.coalesce("component", "id") != F.col("group"))
-    counts = strays.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("parts"))
+    reached = components(links, scratch)
+    strays = large.join(reached.toDF("id", "own"), "id", "left").join(reached.toDF("pivot", "first"), "pivot", "left").where(
+        F.coalesce("own", "id") != F.coalesce("first", "pivot")).select("group", "id")
+    counts = strays.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / block_size).alias("parts"))
     open_groups = scratch.store(large.join(counts, "group"))
     part = F.pmod(F.xxhash64("id", F.lit(1)), F.col("parts"))
     upto = lambda top: F.explode(F.sequence(F.lit(0).cast("long"), top - 1))
     cell = F.xxhash64("group", "block", "part", F.lit(2)).alias("cell")
     rows = open_groups.withColumn("part", upto(F.col("parts"))).select("id", cell)
-    queries = open_groups.join(strays.select("id"), "id").withColumn("part", part).withColumn("block", upto(blocks)).select("id", cell)
-    return links.unionByName(_confirm(rows.unionByName(queries).distinct(), docs, n, percent))
+    queries = open_groups.join(strays, ["group", "id"]).withColumn("part", part).withColumn("block", upto(blocks)).select("id", cell)
+    return links.unionByName(compare(rows.unionByName(queries).distinct()))
 
 
 def near_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = SHINGLE_WORDS,
@@ -250,7 +256,9 @@ def near_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shi
     near = components(_candidates(classes, scratch), scratch)
     groups = near.select(F.col("component").alias("group"), F.col("node").alias("id")).unionByName(
         near.select(F.col("component").alias("group"), F.col("component").alias("id")).distinct())
-    linked = components(_deal(groups, docs, scratch, shingle_words, percent), scratch)
+    grouped = among(docs, groups.select("id"), "id")
+    linked = components(_deal(groups.withColumn("pivot", F.col("group")), scratch, BLOCK,
+                              lambda cells: _confirm(cells, grouped, shingle_words, percent)), scratch)
     first = classes.select(*equal, F.col("id").alias("first")).join(
         linked.withColumnRenamed("node", "first"), "first", "left").select(*equal, F.coalesce("component", "first").alias("component"))
     return signed.select("id", *equal).join(first, equal, "left").select(

@@ -67,6 +67,21 @@ def test_large_groups_of_near_copies_stay_whole(spark, monkeypatch):
 
 
 def test_components_in_rounds_and_in_one_task(spark):
+def test_near_copies_are_found_among_many_texts_with_the_same_passage(spark, monkeypatch):
+    monkeypatch.setattr(near, "DEEPEST", 1)
+    monkeypatch.setattr(near, "SMALL_NODE", 8)
+    monkeypatch.setattr(near, "WIDE_NODE", 40)
+    monkeypatch.setattr(near, "STILL_SHRINKS", 0)
+    own = lambda name, n: " ".join(f"{name}-{k}" for k in range(n))
+    rows = []
+    for p in range(40):
+        shared = own(f"passage{p}", 90)
+        rows += [(1000 * p + i, f"{shared} {own(f'{p}-{i}', 120)}") for i in range(100)]
+        rows += [(1000 * p + 500 + i, f"{shared} {own(f'pair{p}', 15)} {own(f'end{p}-{i}', 8)}") for i in range(2)]
+    got = near.near_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["id"]: r["component_id"] for r in got} == {i: i - (i % 1000 == 501) for i, _ in rows}
+
+
     chain = spark.createDataFrame([(i, i + 1) for i in range(40) if i != 20] + [(7, 7), (3, 2)], "x long, y long")
     want = {i: 0 if i <= 20 else 21 for i in range(41) if i not in (0, 21)}
     for few in (0, 1000):
