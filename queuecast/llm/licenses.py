@@ -11,8 +11,8 @@ filter); only blocks that pass are compared in full, and none that match are mis
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +36,8 @@ NOTICES = {
     "cc-by-sa": "licensed under the creative commons attribution sharealike license",
 }
 CONTAINMENT = 0.8
+#: Words that tell a notice from those of other licenses; a block must have one of these phrases, whatever else it contains.
+DECIDING = {"gpl-3": ["version 3", "license 3", "or 3"], "mpl-2": ["mozilla"], "cc-by-sa": ["sharealike", "share alike"]}
 
 MATCHES = "struct<n_words: bigint, matches: array<struct<label: string, start: bigint, end: bigint, containment: double, phrase: boolean>>>"
 
@@ -46,11 +48,21 @@ class Template:
     words: np.ndarray  # hashes in their order in the notice
     containment: float
     phrase: bool  # words must also follow each other
+    deciding: list[np.ndarray] = field(default_factory=list)  # a block needs one of these phrases, if there are any
 
 
-def template(label: str, text: str, containment: float, phrase: bool = False) -> Template:
+def _hashes(text: str) -> np.ndarray:
     data = np.frombuffer(text.lower().encode() + b"\n", np.uint8)
-    return Template(label, hash_spans(data, *word_bounds(data, ALPHANUMERIC)), containment, phrase)
+    return hash_spans(data, *word_bounds(data, ALPHANUMERIC))
+
+
+def template(label: str, text: str, containment: float, phrase: bool = False, deciding: Sequence[str] = ()) -> Template:
+    return Template(label, _hashes(text), containment, phrase, [_hashes(x) for x in deciding])
+
+
+def _has_phrase(hashes: np.ndarray, phrase: np.ndarray) -> bool:
+    places = max(0, len(hashes) - len(phrase) + 1)
+    return bool(np.all([hashes[k: k + places] == word for k, word in enumerate(phrase)], axis=0).any())
 
 
 class Matcher:
@@ -97,7 +109,7 @@ class Matcher:
                 if shared is None or min(len(ordered) - shared, len(block) - block.index(ordered[shared])) < need:
                     continue
                 both = len(set(ordered).intersection(block))
-                if both < need:
+                if both < need or t.deciding and not any(_has_phrase(hashes[start:end], x) for x in t.deciding):
                     continue
                 if not t.phrase:
                     yield i, (t.label, k * step, end - int(first[i]), both / len(ordered), False)
@@ -108,7 +120,8 @@ class Matcher:
 
 
 def default_templates() -> list[Template]:
-    return [*(template(k, v, 1.0, True) for k, v in PHRASES.items()), *(template(k, v, CONTAINMENT) for k, v in NOTICES.items())]
+    return [*(template(k, v, 1.0, True) for k, v in PHRASES.items()), *(
+        template(k, v, CONTAINMENT, deciding=DECIDING.get(k, ())) for k, v in NOTICES.items())]
 
 
 def word_frequency(docs: DataFrame, templates: list[Template], text: str = "text") -> dict[int, int]:

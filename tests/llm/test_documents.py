@@ -172,6 +172,15 @@ def test_mixing_rates_repeated_rows_and_rows_without_id(spark):
     rows += [(3, "good plain prose here", "x"), (None, "good plain prose here", None), (41, None, "x"), (42, "", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, rate string")
     labels = spark.createDataFrame([(i, "clean" if i % 2 else "toxic") for i in range(40)], "doc_id long, domain string")
+def test_license_notices_need_their_deciding_words(spark):
+    texts = {"Licensed under the GNU General Public License version 2": "", "licensed under the Creative Commons Attribution license": "",
+             "This source code form is subject to the terms of the Eclipse Public License": "",
+             "Licensed under the GNU General Public License, version 3": "gpl-3", "under the GNU General Public License version 3": "gpl-3",
+             "licensed under the Creative Commons Attribution-Share Alike license": "cc-by-sa"}
+    found = licenses.scan(spark.createDataFrame([(x,) for x in texts], "text string"), licenses.default_templates())
+    assert {r[0]: r[1] for r in found.select("text", licenses.label_list(F.col("matches"))).collect()} == texts
+
+
     got = mixing.mix(docs, labels, {"clean": 1.0}).collect()
     assert sorted(str(r["doc_id"]) for r in got) == sorted(str(r[0]) for r in rows)
     assert all((r["rate"] >= 0.5) == (r["domains"]["clean"] > 0.5) for r in got if r["tokens"])
