@@ -35,10 +35,10 @@ def stored_measures(spark: SparkSession, path: str) -> DataFrame:
 
 
 def merge_late_calls(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """Per-queue series of the records loaded before ``cutoff``, with the later ones merged in."""
+    """Per-queue series of the records loaded before ``cutoff`` or at an unknown time, with the later ones merged in."""
     path = tables.stage_path(spark, "merge_late_calls", tables.run_id())
     calls = clean(spark, tables_dir)
-    late = F.col("loaded_at") >= F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
+    late = F.coalesce(F.col("loaded_at") >= F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz"), F.lit(False))
     add_calls(calls.where(~late), path, 0)
     add_calls(calls.where(late), path, 1)
     return series.series_from_measures(stored_measures(spark, path), KEYS)

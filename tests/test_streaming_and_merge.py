@@ -60,6 +60,13 @@ def test_merge_late_calls_equals_rebuild(spark, odd):
     assert same(got, want)
 
 
+def test_merge_counts_calls_without_a_load_time(spark, odd, scratch):
+    raw = spark.read.parquet(f"{odd}/call_log.parquet")
+    raw.withColumn("loaded_at", F.when(F.col("call_id") % 2 == 0, F.col("loaded_at"))).write.parquet(f"{scratch}/call_log.parquet")
+    got = merge.merge_late_calls(spark, scratch, dt.datetime(2023, 6, 15)).agg(F.sum("volume")).first()[0]
+    assert got == merge.merge_late_calls(spark, odd, dt.datetime(2023, 6, 15)).agg(F.sum("volume")).first()[0]
+
+
 def test_adding_a_batch_again_changes_nothing_and_leaves_other_files(spark, odd, scratch):
     calls = cleaning.clean_calls(spark.read.parquet(f"{odd}/call_log.parquet"))
     early, late = calls.where("loaded_at < '2023-06-15'"), calls.where("loaded_at >= '2023-06-15'")
