@@ -13,10 +13,23 @@ from queuecast.llm.stages import Scratch, read_documents
 from queuecast.sources import tables
 
 
+#: A predicted language at least this probable replaces the given one.
+SURE = 0.99
+#: A text that takes more bits a byte than it has is in no language learned; clean documents that the model had not seen took 6 at most.
+MOST_BITS = 8
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without any language and fills in languages that are missing."""
-    found = language.predict(docs, language.train(docs)).where(F.col("lang_pred") != language.UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    """Drops documents that are in no known language, and corrects or fills in the language of the others.
+
+    Each half of the texts is judged by what the other half teaches, so no text vouches for itself.
+    """
+    half = F.pmod(F.xxhash64("text"), F.lit(2))
+    first, second = (language.predict(docs.where(half == k), language.train(docs.where(half != k))) for k in (0, 1))
+    found = first.unionByName(second).where(
+        (F.col("lang_pred") != language.UNDETERMINED) & (F.col("code_bits") <= MOST_BITS * F.octet_length("text")))
+    sure = F.when(F.col("score") >= SURE, F.col("lang_pred"))
+    return found.withColumn("lang", F.coalesce(sure, "lang", "lang_pred")).select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -139,27 +139,30 @@ def code_lengths(texts: pa.Array, model: LanguageModel) -> np.ndarray:
 
 
 def predict(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Adds ``lang_pred`` and ``score``, the language's posterior probability at equal priors.
+    """Adds ``lang_pred``, ``score``, the language's posterior probability at equal priors, and ``code_bits``, its code length.
 
     A text that is null or has no letter gets ``und`` and score 0, as does every
     text if the model has learned no language.  Only the text is looked at.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.arrow_udf("struct<lang: string, score: double>")
+    @F.arrow_udf("struct<lang: string, score: double, bits: double>")
     def best(texts: pa.Array) -> pa.Array:
         model = shared.value
         if not model.languages:
-            return pa.array([{"lang": UNDETERMINED, "score": 0.0}] * len(texts), pa.struct({"lang": pa.string(), "score": pa.float64()}))
+            return pa.array([{"lang": UNDETERMINED, "score": 0.0}] * len(texts),
+                            pa.struct({"lang": pa.string(), "score": pa.float64(), "bits": pa.float64()}))
         bits = code_lengths(texts, model)
         less = np.exp2(np.maximum(bits.min(1, keepdims=True) - bits, -1000))
         return pa.StructArray.from_arrays(
-            [pa.array(np.array(model.languages, object)[bits.argmin(1)], pa.string()), pa.array(1 / less.sum(1))], ["lang", "score"])
+            [pa.array(np.array(model.languages, object)[bits.argmin(1)], pa.string()), pa.array(1 / less.sum(1)), pa.array(bits.min(1))],
+            ["lang", "score", "bits"])
 
     has_letter: Column = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
     return docs.withColumn("_best", best(F.col(text))).withColumns({
         "lang_pred": F.when(has_letter, F.col("_best.lang")).otherwise(UNDETERMINED),
-        "score": F.when(has_letter, F.col("_best.score")).otherwise(0.0)}).drop("_best")
+        "score": F.when(has_letter, F.col("_best.score")).otherwise(0.0),
+        "code_bits": F.when(has_letter, F.col("_best.bits"))}).drop("_best")
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

@@ -13,6 +13,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from queuecast.llm import bpe, components, exact, language, licenses, mixing, near, quality, scoring
 from queuecast.llm.stages import Scratch
 
@@ -113,6 +114,15 @@ def test_code_lengths_do_not_depend_on_how_texts_are_cut(monkeypatch):
                            np.zeros(2)))
     for run in (1, 7, 1 << 19):
         monkeypatch.setattr(language, "RUN_BYTES", run)
+def test_pipeline_corrects_languages_and_drops_texts_in_none(spark, sf001):
+    tables = spark.read.parquet(f"{sf001}/documents.parquet")
+    wrong = F.when(F.col("doc_id") % 200 == 0, "de").otherwise(F.col("lang"))
+    junk = spark.createDataFrame([(-1, "x|==|~~|" * 40, "en"), (-2, "qJ7/zK0xW+" * 30, "fr")], "doc_id long, text string, lang string")  # made up
+    docs = tables.select("doc_id", "text", wrong.alias("lang")).unionByName(junk)
+    got = {r["doc_id"]: r["lang"] for r in corpus_pipeline.identify_language(spark, docs, sf001).collect()}
+    assert got == {r["doc_id"]: r["lang"] for r in tables.collect()}
+
+
         assert np.allclose(language.code_lengths(pa.array(texts), model), by_hand, rtol=1e-5)
 
 
