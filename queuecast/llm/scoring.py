@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from queuecast.llm.bytetext import mix, words
 from queuecast.llm.stages import read_documents
 
-ORDER = 2
+ORDER = 3
 BACKOFF = 0.4
 #: Text bytes of a block, about; a block is counted and scored in one task.
 BLOCK_BYTES = 8 << 20

@@ -189,6 +189,12 @@ def test_license_notices_need_their_deciding_words(spark):
              "licensed under the Creative Commons Attribution-Share Alike license": "cc-by-sa"}
     found = licenses.scan(spark.createDataFrame([(x,) for x in texts], "text string"), licenses.default_templates())
     assert {r[0]: r[1] for r in found.select("text", licenses.label_list(F.col("matches"))).collect()} == texts
+def test_scores_look_two_words_back(spark):
+    rows = [(1, "a b c"), (2, "a b c"), (3, "x b d")]
+    got = {r["id"]: r["log_score"] for r in scoring.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[1] == pytest.approx(np.log(1 / 6))
+
+
 
 
     got = mixing.mix(docs, labels, {"clean": 1.0}).collect()
