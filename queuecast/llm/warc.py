@@ -118,19 +118,19 @@ def _record_at(data: bytes, at: int) -> Found:
     return Found(at, stop + len(END) - at, None, headers, block)
 
 
-def _member_at(data: bytes, at: int) -> tuple[bytes, int]:
-    """Content of the gzip member at ``at``, and where it ends."""
-    unpack = zlib.decompressobj(31)
-    try:
-        out, step = [], 1 << 16
-        while not unpack.eof and at < len(data):
+def _member_at(data: bytes, at: int) -> tuple[bytes, int, str | None]:
+    """What unpacks of the gzip member at ``at``, where that ends, and what is wrong with the member, if anything."""
+    unpack, out, step = zlib.decompressobj(31), [], 1 << 16
+    while not unpack.eof and at < len(data):
+        before = unpack.copy()
+        try:
             out.append(unpack.decompress(data[at: at + step]))
             at += step
-    except zlib.error as e:
-        raise ValueError("damaged gzip member") from e
-    if not unpack.eof:
-        raise ValueError("gzip member does not end")
-    return b"".join(out), min(at, len(data)) - len(unpack.unused_data)
+        except zlib.error:
+            if step == 1:
+                return b"".join(out), at, "damaged gzip member"
+            unpack, step = before, 1  # byte by byte, all that comes before the damage is unpacked
+    return b"".join(out), min(at, len(data)) - len(unpack.unused_data), None if unpack.eof else "gzip member does not end"
 
 
 def salvage(data: bytes) -> Iterator[Found]:
@@ -138,13 +138,25 @@ def salvage(data: bytes) -> Iterator[Found]:
 
     Offsets count from the start of ``data``.  A member that holds several
     records, or damaged ones, is searched like a file of its own; its finds carry
-    the member's offset and length.
+    the member's offset and length.  Of a damaged member, the records that
+    unpack whole and have more behind them come first, then the gap.
     """
-    at, lost, why = 0, None, ""
+    at, lost, why, plain_from = 0, None, "", 0
     while at < len(data):
+        plain_from = max(plain_from, at + 1)
         try:
             if data.startswith(MEMBER, at):
-                content, end = _member_at(data, at)
+                content, end, wrong = _member_at(data, at)
+                if wrong:
+                    whole = [Found(at, end - at, None, x.headers, x.block) for x in salvage(content)
+                             if x.gap is None and x.offset + x.length < len(content)]
+                    if whole:
+                        plain_from = end  # version lines before that are the member's own, if it is stored uncompressed
+                        if lost is not None:
+                            yield Found(lost, at - lost, why)
+                            lost = None
+                    yield from whole
+                    raise ValueError(wrong)
                 found = [Found(at, end - at, x.gap, x.headers, x.block) for x in salvage(content)]
             else:
                 found = [_record_at(data, at)]
@@ -152,7 +164,7 @@ def salvage(data: bytes) -> Iterator[Found]:
         except ValueError as e:
             if lost is None:
                 lost, why = at, str(e)
-            version = VERSION_LINE.search(data, at + 1)
+            version = VERSION_LINE.search(data, plain_from)
             at = min(x for x in (data.find(MEMBER, at + 1), version.start() if version else -1, len(data)) if x >= 0)
             continue
         if lost is not None:

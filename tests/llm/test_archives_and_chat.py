@@ -23,6 +23,15 @@ def test_damaged_members_become_gaps():
     assert found[2].offset == len(parts[0] + parts[1]) and sum(x.length for x in found) == len(b"".join(parts)) - 9
 
 
+def test_whole_records_of_a_damaged_member_are_kept():
+    one = gzip.compress(b"".join(warc.record(*page, None) for page in PAGES), compresslevel=0)
+    whole = [(True, f"<urn:page:{i}>") for i in range(4)]
+    bad = one[:-40] + b"\0\0\0\0" + one[-36:]  # deliberately corrupted
+    for data in (bad, one[:-60]):
+        assert summary(data) == [*whole, (False, None)]
+        assert summary(b"junk" + data + members()[4]) == [(False, None), *whole, (False, None), (True, "<urn:page:4>")]
+
+
 def test_damaged_plain_records_become_gaps():
     plain = [gzip.decompress(x) for x in members()]
     plain[1] = plain[1].replace(b"<p>1", b"<p>9", 1)  # deliberately corrupted
