@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuecast.llm import bpe, exact, language, mixing, near
-from queuecast.llm.membership import without
+from queuecast.llm.membership import among, without
 from queuecast.llm.stages import Scratch, read_documents
 from queuecast.sources import tables
 
@@ -23,24 +23,36 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drops documents that are in no known language, and corrects or fills in the language of the others.
 
     Each half of the texts is judged by what the other half teaches, so no text vouches for itself.
+    Every row gets a ``row_id`` of its own, which later stages tell rows apart by.
     """
     half = F.pmod(F.xxhash64("text"), F.lit(2))
     first, second = (language.predict(docs.where(half == k), language.train(docs.where(half != k))) for k in (0, 1))
     found = first.unionByName(second).where(
         (F.col("lang_pred") != language.UNDETERMINED) & (F.col("code_bits") <= MOST_BITS * F.octet_length("text")))
     sure = F.when(F.col("score") >= SURE, F.col("lang_pred"))
-    return found.withColumn("lang", F.coalesce(sure, "lang", "lang_pred")).select(*docs.columns)
+    return found.withColumn("lang", F.coalesce(sure, "lang", "lang_pred")).select(
+        *docs.columns, F.monotonically_increasing_id().alias("row_id"))
+
+
+def keep_one(docs: DataFrame, groups: DataFrame, best: Column) -> DataFrame:
+    """Drops the rows of each group (``row_id``, ``group``) but the one whose ``row_id`` is ``best``."""
+    named = among(docs.select("row_id", "doc_id"), groups.select("row_id"), "row_id").join(groups, "row_id")
+    kept = named.groupBy("group").agg(best.alias("row_id")).select("row_id")
+    return without(docs, groups.select("row_id").join(kept, "row_id", "left_anti"), "row_id")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of equal texts."""
-    return without(docs, exact.copies(docs).where("id != keep_id").select("id"), "doc_id")
+    """Keeps one row of each group of equal texts, the one with the largest doc_id."""
+    groups = Scratch(spark, "exact-groups").store(exact.copies(docs, "row_id").select(F.col("id").alias("row_id"), F.col("keep_id").alias("group")))
+    return keep_one(docs, groups, F.max(F.struct("doc_id", "row_id"))["row_id"])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates."""
-    groups = Scratch(spark, "near-groups").store(near.near_groups(docs))
-    return without(docs, groups.where("id != component_id").select("id"), "doc_id")
+    """Keeps one row of each group of near duplicates, the one with the smallest doc_id."""
+    links = Scratch(spark, "near-groups").store(near.near_groups(docs, "row_id").where("id != component_id"))
+    groups = links.select(F.col("id").alias("row_id"), F.col("component_id").alias("group")).unionByName(
+        links.select(F.col("component_id").alias("row_id"), F.col("component_id").alias("group")).distinct())
+    return keep_one(docs, groups, F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id"))["row_id"])
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -59,6 +59,18 @@ def test_near_copies(docs):
     assert near.mark_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_pipeline_drops_copies_by_row(spark):
+    near_base = edited(BASE, 60)
+    rows = [(5, "twice"), (5, "twice"), (None, "no id"), (None, "no id"), (7, "shared"), (7, "only here"), (9, "shared"),
+            (3, BASE), (3, near_base), (None, edited(BASE, 5)), (2, edited(BASE, 110))]
+    docs = spark.createDataFrame([(*r, i) for i, r in enumerate(rows)], "doc_id long, text string, row_id long").cache()
+    exact_left = corpus_pipeline.drop_exact_copies(spark, docs, "").cache()
+    short = [(5, "twice"), (7, "only here"), (9, "shared"), (None, "no id")]
+    assert sorted((r[:2] for r in exact_left.collect()), key=str) == sorted([*short, *rows[7:]], key=str)
+    left = corpus_pipeline.drop_near_copies(spark, exact_left, "").collect()
+    assert sorted((r[:2] for r in left), key=str) == sorted([*short, rows[-1]], key=str)
+
+
 def test_large_groups_of_near_copies_stay_whole(spark, monkeypatch):
     monkeypatch.setattr(near, "BLOCK", 20)
     monkeypatch.setattr(near, "SMALL_NODE", 8)
@@ -67,7 +79,6 @@ def test_large_groups_of_near_copies_stay_whole(spark, monkeypatch):
     assert {r["id"]: r["component_id"] for r in got} == {i: 0 if i < 1000 else 1000 for i, _ in rows}
 
 
-def test_components_in_rounds_and_in_one_task(spark):
 def test_near_copies_are_found_among_many_texts_with_the_same_passage(spark, monkeypatch):
     monkeypatch.setattr(near, "DEEPEST", 1)
     monkeypatch.setattr(near, "SMALL_NODE", 8)
@@ -83,6 +94,7 @@ def test_near_copies_are_found_among_many_texts_with_the_same_passage(spark, mon
     assert {r["id"]: r["component_id"] for r in got} == {i: i - (i % 1000 == 501) for i, _ in rows}
 
 
+def test_components_in_rounds_and_in_one_task(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(40) if i != 20] + [(7, 7), (3, 2)], "x long, y long")
     want = {i: 0 if i <= 20 else 21 for i in range(41) if i not in (0, 21)}
     for few in (0, 1000):
@@ -102,6 +114,15 @@ def test_language_of_odd_texts_and_probabilities(spark, sf001):
     assert np.allclose(share.sum(2), 1, atol=1e-3)
 
 
+def test_pipeline_corrects_languages_and_drops_texts_in_none(spark, sf001):
+    tables = spark.read.parquet(f"{sf001}/documents.parquet")
+    wrong = F.when(F.col("doc_id") % 200 == 0, "de").otherwise(F.col("lang"))
+    junk = spark.createDataFrame([(-1, "x|==|~~|" * 40, "en"), (-2, "qJ7/zK0xW+" * 30, "fr")], "doc_id long, text string, lang string")  # made up
+    docs = tables.select("doc_id", "text", wrong.alias("lang")).unionByName(junk)
+    got = {r["doc_id"]: r["lang"] for r in corpus_pipeline.identify_language(spark, docs, sf001).collect()}
+    assert got == {r["doc_id"]: r["lang"] for r in tables.collect()}
+
+
 def test_code_lengths_do_not_depend_on_how_texts_are_cut(monkeypatch):
     rng = np.random.default_rng(0)
     size = 4
@@ -114,15 +135,6 @@ def test_code_lengths_do_not_depend_on_how_texts_are_cut(monkeypatch):
                            np.zeros(2)))
     for run in (1, 7, 1 << 19):
         monkeypatch.setattr(language, "RUN_BYTES", run)
-def test_pipeline_corrects_languages_and_drops_texts_in_none(spark, sf001):
-    tables = spark.read.parquet(f"{sf001}/documents.parquet")
-    wrong = F.when(F.col("doc_id") % 200 == 0, "de").otherwise(F.col("lang"))
-    junk = spark.createDataFrame([(-1, "x|==|~~|" * 40, "en"), (-2, "qJ7/zK0xW+" * 30, "fr")], "doc_id long, text string, lang string")  # made up
-    docs = tables.select("doc_id", "text", wrong.alias("lang")).unionByName(junk)
-    got = {r["doc_id"]: r["lang"] for r in corpus_pipeline.identify_language(spark, docs, sf001).collect()}
-    assert got == {r["doc_id"]: r["lang"] for r in tables.collect()}
-
-
         assert np.allclose(language.code_lengths(pa.array(texts), model), by_hand, rtol=1e-5)
 
 
@@ -160,6 +172,15 @@ def test_license_phrases_and_notices(spark):
     assert {m[0] for m in got[1]} == {"mit"} and got[2] == got[3] == []
 
 
+def test_license_notices_need_their_deciding_words(spark):
+    texts = {"Licensed under the GNU General Public License version 2": "", "licensed under the Creative Commons Attribution license": "",
+             "This source code form is subject to the terms of the Eclipse Public License": "",
+             "Licensed under the GNU General Public License, version 3": "gpl-3", "under the GNU General Public License version 3": "gpl-3",
+             "licensed under the Creative Commons Attribution-Share Alike license": "cc-by-sa"}
+    found = licenses.scan(spark.createDataFrame([(x,) for x in texts], "text string"), licenses.default_templates())
+    assert {r[0]: r[1] for r in found.select("text", licenses.label_list(F.col("matches"))).collect()} == texts
+
+
 def test_scores_leave_a_document_out_of_its_own_evidence(spark):
     rows = [(1, "a b"), (2, "a b"), (3, "a c"), (4, None), (5, "z")]
     got = {r["id"]: r["log_score"] for r in scoring.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
@@ -168,6 +189,12 @@ def test_scores_leave_a_document_out_of_its_own_evidence(spark):
     assert got[4] == 0 and got[5] == pytest.approx(np.log(0.4 / 6))
 
 
+def test_scores_look_two_words_back(spark):
+    rows = [(1, "a b c"), (2, "a b c"), (3, "x b d")]
+    got = {r["id"]: r["log_score"] for r in scoring.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[1] == pytest.approx(np.log(1 / 6))
+
+
 def test_rates_reach_the_targets(spark):
     rows = [(i, 100, [0.9, 0.1] if i % 4 else [0.2, 0.8]) for i in range(400)]
     members = spark.createDataFrame(rows, "doc_id long, tokens long, posterior array<double>")
@@ -182,21 +209,6 @@ def test_mixing_rates_repeated_rows_and_rows_without_id(spark):
     rows += [(3, "good plain prose here", "x"), (None, "good plain prose here", None), (41, None, "x"), (42, "", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, rate string")
     labels = spark.createDataFrame([(i, "clean" if i % 2 else "toxic") for i in range(40)], "doc_id long, domain string")
-def test_license_notices_need_their_deciding_words(spark):
-    texts = {"Licensed under the GNU General Public License version 2": "", "licensed under the Creative Commons Attribution license": "",
-             "This source code form is subject to the terms of the Eclipse Public License": "",
-             "Licensed under the GNU General Public License, version 3": "gpl-3", "under the GNU General Public License version 3": "gpl-3",
-             "licensed under the Creative Commons Attribution-Share Alike license": "cc-by-sa"}
-    found = licenses.scan(spark.createDataFrame([(x,) for x in texts], "text string"), licenses.default_templates())
-    assert {r[0]: r[1] for r in found.select("text", licenses.label_list(F.col("matches"))).collect()} == texts
-def test_scores_look_two_words_back(spark):
-    rows = [(1, "a b c"), (2, "a b c"), (3, "x b d")]
-    got = {r["id"]: r["log_score"] for r in scoring.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert got[1] == pytest.approx(np.log(1 / 6))
-
-
-
-
     got = mixing.mix(docs, labels, {"clean": 1.0}).collect()
     assert sorted(str(r["doc_id"]) for r in got) == sorted(str(r[0]) for r in rows)
     assert all((r["rate"] >= 0.5) == (r["domains"]["clean"] > 0.5) for r in got if r["tokens"])
