@@ -57,38 +57,40 @@ def run_hashes(text: str | None, order: int = ORDER) -> tuple[int, np.ndarray]:
     return len(hashes), hashes[left[:, None] >= np.arange(order, 0, -1)]
 
 
+def _packed(buckets: np.ndarray) -> bytes:
+    """Ascending buckets as steps from each to the next, a byte each; 255 is added without a bucket there."""
+    many, rest = np.divmod(np.diff(np.sort(buckets), prepend=0), 255)
+    steps = np.full(len(rest) + many.sum(), 255, np.uint8)
+    steps[np.cumsum(many + 1) - 1] = rest
+    return steps.tobytes()
+
+
+def _unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Row and bucket of every run of a batch."""
+    values = packed.to_pylist()
+    steps, sizes = np.frombuffer(b"".join(values), np.uint8), np.array([*map(len, values)], np.int64)
+    added = np.cumsum(np.append(0, steps), dtype=np.int64)
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    here = steps != 255
+    return row[here], (added[1:] - added[np.cumsum(sizes) - sizes][row])[here]
+
+
 def _counted(batches: Iterable[pa.RecordBatch], order: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Words of each text and its buckets, ascending, as steps from one to the next, with the number of runs in each."""
     for batch in batches:
         for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
-            n_words, steps, counts = [], [], []
+            n_words, runs = [], []
             for text in part.column("_text"):
                 n, hashes = run_hashes(text.as_py(), order)
-                found, times = np.unique(hashes % np.uint32(buckets), return_counts=True)
                 n_words.append(n)
-                steps.append(np.diff(found.astype(np.int32), prepend=np.int32(0)))
-                counts.append(times.astype(np.int32))
-            kinds = pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32())
-            new = [pa.array(x, kind) for x, kind in zip((n_words, steps, counts), kinds, strict=True)]
-            yield pa.RecordBatch.from_arrays([part.column("_id"), *new], ["id", "n_words", "steps", "counts"])
+                runs.append(_packed((hashes % np.uint32(buckets)).astype(np.int32)))
+            yield pa.RecordBatch.from_arrays([part.column("_id"), pa.array(n_words, pa.int64()), pa.array(runs, pa.binary())], ["id", "n_words", "runs"])
 
 
 def count_runs(rows: DataFrame, key: str, text: str = "text", order: int = ORDER, buckets: int = BUCKETS) -> DataFrame:
-    """``id``, ``n_words``, ``steps`` and ``counts`` of every row: at most ``buckets`` small numbers however long the text is.
-
-    Steps between ascending buckets are small and repeat, so Parquet stores most in a byte.
-    """
+    """``id``, ``n_words`` and ``runs`` of every row, the buckets of its runs in about a byte each."""
     kind = dict(rows.dtypes)[key]
     return rows.select(F.col(key).alias("_id"), F.col(text).alias("_text")).mapInArrow(
-        lambda batches: _counted(batches, order, buckets), f"id {kind}, n_words long, steps array<int>, counts array<int>")
-
-
-def _flat(steps: pa.Array, counts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, bucket and count of every entry of a batch."""
-    sizes = steps.value_lengths().to_numpy()
-    row, added = np.repeat(np.arange(len(sizes)), sizes), np.cumsum(np.append(0, steps.flatten().to_numpy()), dtype=np.int64)
-    before = added[np.cumsum(sizes) - sizes]
-    return row, added[1:] - before[row], counts.flatten().to_numpy()
+        lambda batches: _counted(batches, order, buckets), f"id {kind}, n_words long, runs binary")
 
 
 def bucket_totals(counted: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
@@ -96,12 +98,11 @@ def bucket_totals(counted: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(buckets, np.int64)
         for batch in batches:
-            _, bucket, n = _flat(batch.column("steps"), batch.column("counts"))
-            np.add.at(total, bucket, n)
+            total += np.bincount(_unpacked(batch.column("runs"))[1], minlength=buckets)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(buckets, dtype=np.int32)), pa.array(total)], ["bucket", "n"])
 
     total = np.zeros(buckets, np.int64)
-    for bucket, n in counted.select("steps", "counts").mapInArrow(add, "bucket int, n long").groupBy("bucket").agg(F.sum("n")).collect():
+    for bucket, n in counted.select("runs").mapInArrow(add, "bucket int, n long").groupBy("bucket").agg(F.sum("n")).collect():
         total[bucket] = n
     return total
 
@@ -115,14 +116,13 @@ def bucket_gains(have: np.ndarray, want: np.ndarray) -> np.ndarray:
 def weigh(counted: DataFrame, gains: np.ndarray) -> DataFrame:
     """``id``, ``n_words``, ``n_features`` (runs) and ``weight`` (sum of their gains) of every row."""
     @F.arrow_udf("struct<n_features long, weight long>")
-    def weight(steps: pa.Array, counts: pa.Array) -> pa.Array:
-        row, bucket, n = _flat(steps, counts)
-        sums = np.zeros((2, len(steps)), np.int64)
-        np.add.at(sums[0], row, n)
-        np.add.at(sums[1], row, n * gains[bucket])
-        return pa.StructArray.from_arrays(list(map(pa.array, sums)), ["n_features", "weight"])
-
-    return counted.withColumn("_sums", weight("steps", "counts")).select("id", "n_words", "_sums.*")
+    def weight(runs: pa.Array) -> pa.Array:
+        row, bucket = _unpacked(runs)
+        sums = np.zeros(len(runs), np.int64)
+        np.add.at(sums, row, gains[bucket])
+        return pa.StructArray.from_arrays([pa.array(np.bincount(row, minlength=len(runs))), pa.array(sums)], ["n_features", "weight"])
+
+    return counted.withColumn("_sums", weight("runs")).select("id", "n_words", "_sums.*")
 
 
 def gumbel(key: Column, seed: int = SEED) -> Column:
