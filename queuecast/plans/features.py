@@ -327,7 +327,7 @@ SELECT p.period, p.target, avg(abs(actual - forecast)) AS seasonal_mae, count(s.
 FROM pairs p LEFT JOIN scored s ON s.period = p.period AND s.target = p.target
 GROUP BY p.period, p.target"""
 
-_QUEUE_PREFIX = (f"WITH {call_jobs.CLEAN_CALLS_CTE}, {series_jobs._keyed_series_cte('queue_id', 'clean_calls')}, "
+_QUEUE_PREFIX = (f"WITH {call_jobs.CLEAN_CALLS_CTE}, {series_jobs.keyed_series_cte('queue_id', 'clean_calls')}, "
                  f"{_features_cte('keyed_periods', 'queue_id', 'queue_')}")
 
 FEATURES_PER_QUEUE_SQL = f"""{_QUEUE_PREFIX}

@@ -151,7 +151,7 @@ SELECT period, bucket, volume, aht FROM period_series WHERE period <> '15m'"""
 INTERVAL_MEASURES_SQL = f"WITH {CLEAN_CALLS_CTE}, {SERIES_15M_CTE} SELECT b AS bucket, volume, aht FROM measures"
 
 
-def _keyed_series_cte(key: str, calls: str) -> str:
+def keyed_series_cte(key: str, calls: str) -> str:
     """DuckDB CTEs of the gap-free 15-minute series and its roll-ups per ``key`` of ``calls``."""
     coarse = " UNION ALL ".join(
         f"SELECT {key}, '{p.name}' AS period, date_trunc('day', bucket) + INTERVAL 1 MINUTE * "
@@ -191,16 +191,16 @@ keyed_open AS (
 """
 
 
-SERIES_15M_PER_QUEUE_SQL = f"""WITH {CLEAN_CALLS_CTE}, {_keyed_series_cte("queue_id", "clean_calls")}
+SERIES_15M_PER_QUEUE_SQL = f"""WITH {CLEAN_CALLS_CTE}, {keyed_series_cte("queue_id", "clean_calls")}
 SELECT queue_id, bucket, volume, aht FROM keyed_15m"""
 
 SERIES_PER_SITE_SQL = f"""WITH {CLEAN_CALLS_CTE}, site_calls AS (
     SELECT c.*, trim(q.site_code, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS site_code
     FROM clean_calls c LEFT JOIN queues q ON c.queue_id = q.queue_id
-), {_keyed_series_cte("site_code", "site_calls")}
+), {keyed_series_cte("site_code", "site_calls")}
 SELECT site_code, period, bucket, volume, aht FROM keyed_periods"""
 
-INTERVAL_MEASURES_PER_QUEUE_SQL = f"""WITH {CLEAN_CALLS_CTE}, {_keyed_series_cte("queue_id", "clean_calls")}
+INTERVAL_MEASURES_PER_QUEUE_SQL = f"""WITH {CLEAN_CALLS_CTE}, {keyed_series_cte("queue_id", "clean_calls")}
 SELECT queue_id, b AS bucket, volume, aht FROM keyed_measures"""
 
 BUSINESS_GRID_SQL = f"""WITH {CLEAN_CALLS_CTE}, {SERIES_15M_CTE}

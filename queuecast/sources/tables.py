@@ -19,6 +19,7 @@ QUEUES = "queues"
 SAVED_PARAMS = "saved_params"
 SAVED_METRICS = "saved_metrics"
 SAVED_PREDICTIONS = "saved_predictions"
+SAVED_QUEUE_FORECASTS = "saved_queue_forecasts"
 EVENTS = "events"
 
 WORK_DIR_CONF = "queuecast.work.dir"
