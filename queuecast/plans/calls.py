@@ -94,8 +94,9 @@ def clean_call_log(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     raw = raw_calls(spark, tables_dir)
     cleaning.require_columns(raw, config.PERSONAL_COLUMNS)
     out = out_dir or tables.stage_path(spark, "clean_calls")
-    tables.write_stage(checked_records(raw), f"{out}/checked", partition_by=("status",))
-    checked = spark.read.parquet(f"{out}/checked")
+    checked = checked_records(raw)
+    tables.write_stage(checked, f"{out}/checked", partition_by=("status",))
+    checked = spark.read.schema(checked.schema).parquet(f"{out}/checked")
     report = cleaning_report(checked, len(raw.columns))
     tables.write_stage(report, f"{out}/report")
     tables.write_stage(cleaning.answered_distribution(raw), f"{out}/answered_distribution")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from queuecast.functions.parsing import parse_integer
 from queuecast.operators import cleaning
-from queuecast.sources import exports, schemas, tables
+from queuecast.sources import exports, tables
 
 CLEAN_EXPORT_COLUMNS = ("file_id", "line_no", "queue_id", "time_stamp", "talk_time", "answered", "wrap_code")
 
@@ -16,17 +16,18 @@ def export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_table(spark, tables_dir, tables.EXPORT_LINES)
 
 
-def write_ingested(spark: SparkSession, lines: DataFrame, out: str, mode: str = "overwrite") -> None:
-    rows, bad = exports.ingest(lines)
-    rows.write.mode(mode).parquet(f"{out}/rows")
-    bad.write.mode(mode).parquet(f"{out}/quarantine")
+def parse_once(spark: SparkSession, lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """(call rows, malformed lines) of export lines, both read back from one table of parsed lines."""
+    bound = exports.bind_by_header(exports.parsed_lines(lines))
+    return exports.split_bound(tables.materialize(spark, exports.compact(bound), path))
 
 
 def ingest_call_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bind export lines to call rows by header name; malformed lines go to a quarantine table."""
     out = tables.stage_path(spark, "exports")
-    write_ingested(spark, export_lines(spark, tables_dir), out)
-    return tables.read_stage(spark, f"{out}/rows", schemas.EXPORT_ROWS)
+    rows, bad = parse_once(spark, export_lines(spark, tables_dir), f"{out}/lines")
+    tables.write_stage(bad, f"{out}/quarantine")
+    return rows
 
 
 def clean_export_rows(rows: DataFrame) -> DataFrame:
@@ -48,10 +49,9 @@ def valid_export_calls(checked: DataFrame) -> DataFrame:
 def clean_exported_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed valid calls from exports; malformed lines and invalid rows are quarantined with a reason."""
     out = tables.stage_path(spark, "export_calls")
-    rows, bad_lines = exports.ingest(export_lines(spark, tables_dir))
-    rows = tables.materialize(spark, rows, f"{out}/_rows")
+    rows, bad_lines = parse_once(spark, export_lines(spark, tables_dir), f"{out}/lines")
     checked = clean_export_rows(rows)
-    tables.write_stage(valid_export_calls(checked), f"{out}/calls")
+    calls = tables.materialize(spark, valid_export_calls(checked), f"{out}/calls")
     invalid = checked.where(F.col("reason").isNotNull()).select(
         "file_id", "line_no", F.lit(None).cast("string").alias("line"), "reason",
         "time_stamp", "talk_time", "answered",
@@ -61,4 +61,4 @@ def clean_exported_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
         *[F.lit(None).cast("string").alias(c) for c in ("time_stamp", "talk_time", "answered")],
     ).unionByName(invalid)
     tables.write_stage(quarantine, f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/calls").select(*CLEAN_EXPORT_COLUMNS)
+    return calls.select(*CLEAN_EXPORT_COLUMNS)

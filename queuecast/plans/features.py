@@ -60,10 +60,9 @@ def complete_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_feature_tables(spark: SparkSession, period_series: DataFrame, out_dir: str) -> DataFrame:
     """Write complete feature rows partitioned by period, log the rows kept, return the table read back."""
-    built = features.build_features(period_series)
-    tables.write_stage(features.drop_incomplete_rows(built), f"{out_dir}/features", partition_by=("period",))
-    result = spark.read.parquet(f"{out_dir}/features").select(*KEY, "volume", "aht",
-                                                              *features.FEATURE_COLUMNS)
+    built = features.drop_incomplete_rows(features.build_features(period_series))
+    tables.write_stage(built, f"{out_dir}/features", partition_by=("period",))
+    result = spark.read.schema(built.schema).parquet(f"{out_dir}/features").select(*KEY, "volume", "aht", *features.FEATURE_COLUMNS)
     before = dict(period_series.groupBy("period").count().collect())
     after = dict(result.groupBy("period").count().collect())
     for period, rows in before.items():

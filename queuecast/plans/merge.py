@@ -39,6 +39,8 @@ def merge_late_calls(spark: SparkSession, tables_dir: str, cutoff: dt.datetime =
     path = tables.stage_path(spark, "merge_late_calls", tables.run_id())
     calls = clean(spark, tables_dir)
     late = F.coalesce(F.col("loaded_at") >= F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz"), F.lit(False))
-    add_calls(calls.where(~late), path, 0)
-    add_calls(calls.where(late), path, 1)
-    return series.series_from_measures(stored_measures(spark, path), KEYS)
+    both = series.bucket_measures(calls.select("*", late.alias("late")), (*KEYS, "late"))
+    both = tables.materialize(spark, both, f"{path}/both")  # the calls are parsed once for both sides of the cutoff
+    for batch, side in enumerate(("not late", "late")):
+        write_batch_once(both.where(side).drop("late"), f"{path}/measures", batch)
+    return series.series_from_measures(stored_measures(spark, f"{path}/measures"), KEYS)

@@ -116,6 +116,19 @@ def malformed_lines(bound: DataFrame) -> DataFrame:
     return bound.where(F.col("reason").isNotNull()).select("file_id", "line_no", "line", "reason")
 
 
+def compact(bound: DataFrame) -> DataFrame:
+    """Every line once: a call row, or the text of a malformed line and its ``reason``."""
+    fits = F.col("reason").isNull()
+    return bound.select("file_id", "line_no", F.when(~fits, F.col("line")).alias("line"), "reason",
+                        *[F.when(fits, _field(c)).alias(c) for c in EXPORT_COLUMNS])
+
+
+def split_bound(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(call rows, malformed lines) of :func:`compact`."""
+    return (lines.where("reason is null").select("file_id", "line_no", *EXPORT_COLUMNS),
+            lines.where("reason is not null").select("file_id", "line_no", "line", "reason"))
+
+
 def ingest(lines: DataFrame, known_headers: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(call rows, malformed lines) of a table of export lines."""
     bound = bind_by_header(parsed_lines(lines), known_headers)

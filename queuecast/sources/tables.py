@@ -46,6 +46,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(found)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    found, file_system = _hadoop_path(spark, path)
+    return file_system.exists(found) and file_system.getFileStatus(found).isDirectory()
+
+
 def file_versions(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     """Name, size and modification time of every file under ``path``; none if it does not exist."""
     found, file_system = _hadoop_path(spark, path)

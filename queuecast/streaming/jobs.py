@@ -19,6 +19,7 @@ import os
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from queuecast.operators import cleaning, series
 from queuecast.sources import exports, schemas, tables
@@ -40,7 +41,7 @@ def _file_stream(spark: SparkSession, source: str, max_files: int) -> DataFrame:
     A file stream watches a folder, so a single table file is read as its
     folder filtered by the file's name.  Files are taken oldest first.
     """
-    folder, pattern = _split_source(source)
+    folder, pattern = (source, None) if tables.is_folder(spark, source) else _split_source(source)
     batch = spark.read.option("pathGlobFilter", pattern).parquet(folder) if pattern else spark.read.parquet(folder)
     reader = spark.readStream.schema(batch.schema).option("maxFilesPerTrigger", max_files)
     if pattern:
@@ -61,8 +62,11 @@ def _run(stream_writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-def _batch_table(spark: SparkSession, path: str, columns) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+def _batch_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All batches written so far; none may have had a row, or even arrived."""
+    if not tables.path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return tables.read_stage(spark, path, schema)
 
 
 def run_clean_calls_stream(spark: SparkSession, source: str, root: str, max_files: int = FILES_PER_BATCH) -> None:
@@ -89,7 +93,7 @@ def stream_clean_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     source = tables.table_path(tables_dir, tables.CALL_LOG)
     root = _state_root(spark, "clean_calls", source)
     run_clean_calls_stream(spark, source, root)
-    return _batch_table(spark, f"{root}/calls", schemas.CLEAN_CALLS.fieldNames())
+    return _batch_table(spark, f"{root}/calls", schemas.CLEAN_CALLS)
 
 
 def run_series_stream(spark: SparkSession, source: str, root: str, max_files: int = FILES_PER_BATCH) -> None:
@@ -124,9 +128,12 @@ def run_exports_stream(spark: SparkSession, source: str, root: str, max_files: i
     def handle(batch: DataFrame, batch_id: int) -> None:
         found = exports.headers(exports.parsed_lines(batch))
         write_batch_once(found, f"{root}/headers", batch_id)
-        rows, bad = exports.ingest(batch, spark.read.schema(found.schema).parquet(f"{root}/headers"))
+        known = spark.read.schema(found.schema).parquet(f"{root}/headers")
+        lines = exports.compact(exports.bind_by_header(exports.parsed_lines(batch), known)).persist(StorageLevel.MEMORY_AND_DISK)
+        rows, bad = exports.split_bound(lines)
         write_batch_once(rows, f"{root}/rows", batch_id)
         write_batch_once(bad, f"{root}/quarantine", batch_id)
+        lines.unpersist()
 
     writer = _file_stream(spark, source, max_files).writeStream.foreachBatch(handle)
     _run(writer, f"{root}/checkpoint")
@@ -137,4 +144,4 @@ def stream_call_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     source = tables.table_path(tables_dir, tables.EXPORT_LINES)
     root = _state_root(spark, "exports", source)
     run_exports_stream(spark, source, root)
-    return _batch_table(spark, f"{root}/rows", schemas.EXPORT_ROWS.fieldNames())
+    return _batch_table(spark, f"{root}/rows", schemas.EXPORT_ROWS)
