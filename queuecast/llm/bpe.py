@@ -1,11 +1,11 @@
 """Byte-level BPE encoding with a transducer built on demand, and streaming decoding.
 
 The merge ranks are compiled, one transition at a time and only where texts
-lead, into a deterministic finite-state transducer.  After each byte its state
-holds every way the next token may still be continued; tokens that all of
-these ways share are final and are emitted at once, so the transducer never
-looks ahead further than one token can reach and a piece of any length is
-encoded in time proportional to it.
+lead, into a deterministic finite-state transducer.  Its states are small and
+shared by all pieces; the tokens that it has found, but that later bytes may still
+change, stay outside.  No token to come can start further back than the state
+reaches, so tokens are given out after a bounded wait, and a piece of
+any length is encoded in time proportional to it.
 """
 
 from __future__ import annotations
@@ -14,9 +14,9 @@ import base64
 import codecs
 import math
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
-from itertools import batched
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +30,15 @@ from queuecast.llm.stages import read_documents
 #: Splits a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Transitions and encoded pieces that a process keeps before it starts anew: about 250 MB.
-MAX_STATES = 250_000
+#: Slots for answers about pairs of tokens, 8 MB, and encoded pieces that a process keeps before it starts anew, about 30 MB.
+ANSWERS = 1 << 20
 MAX_PIECES = 200_000
+#: Bytes from which a piece is encoded by itself.
+LONG_PIECE = 512
+#: Texts are encoded together up to so many characters.
+RUN_CHARS = 1 << 20
+#: Stands for the token before a piece.
+NO_TOKEN = (1 << 24) - 1
 #: Longer pieces are not kept.
 MAX_KEPT_PIECE = 64
 ENCODE_CHUNK = DECODE_CHUNK = 1 << 16
@@ -44,23 +50,25 @@ def parse_ranks(lines: bytes) -> dict[bytes, int]:
 
 
 class Transducer:
-    """Encodes pieces; a state is a list of open ways ``(partial, last token, tokens not yet emitted)``.
+    """Encodes pieces, many at a time.
 
-    The last element of a state is its closed way: the encoding of all bytes
-    read so far.  The others are encodings of a shorter prefix whose remaining
-    bytes begin a longer token.
+    A state is the longest end of the bytes read that begins some token, so there
+    are no more states than beginnings of tokens.  Its output are the
+    tokens that may end there.  Exactly one of them can stand behind the token
+    that ends where it starts; it is the last token of the encoding up to this byte.
     """
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
-        self.beginnings = {start: start for token in ranks for start in (token[:n] for n in range(1, len(token) + 1))}
+        self.ranks, self.texts = ranks, {rank: token for token, rank in ranks.items()}
+        self.sizes = np.zeros(max(self.texts) + 1, np.int32)
+        self.sizes[list(self.texts)] = [*map(len, self.texts.values())]
+        self.beginnings = {start for token in ranks for start in (token[:n] for n in range(len(token) + 1))}
         self.edges = lru_cache(maxsize=None)(self._edges)
-        self._reset()
-
-    def _reset(self) -> None:
-        self.ways = [((b"", None, ()),)]
-        self.index = {self.ways[0]: 0}
-        self.next: list[dict[int, tuple[int, tuple[int, ...]]]] = [{}]
+        self.states, self.ends, self.next = {}, [], np.full((256, 256), -1, np.int32)
+        self.outputs = np.full((256, max(self.sizes)), -1, np.int32)
+        self._state(b"")
+        #: Answers of :meth:`_follows`, each in a slot that its pair's hash names; a new one replaces what is there.
+        self.answers = np.full(ANSWERS, -1, np.int64)
 
     def merged(self, data: bytes, parts_left: int = 1) -> list[bytes]:
         """``data`` by the definition: join the neighbours of lowest rank, leftmost first, until ``parts_left`` or none can be."""
@@ -86,17 +94,16 @@ class Transducer:
         part = parts[side]
         return [*self.edges(part, side)[:-1], (part, self.ranks[token]), (token, math.inf)]
 
-    def _follows(self, last: bytes | None, token: bytes) -> bool:
+    def _follows(self, last: int, token: int) -> bool:
         """Whether ``token`` stays whole after ``last``; encodings are exactly the chains of such pairs.
 
         Merges run in the order of their ranks, as a merged token always ranks
         behind its parts.  So the border between the two holds if no pair of
         edges that meet there could be joined before one of them has grown.
         """
-        right = self.edges(token, 0)
-        if last is None or not right:
-            return bool(right)
-        left, i, j = self.edges(last, -1), 0, 0
+        if last == NO_TOKEN:
+            return True
+        left, right, i, j = self.edges(self.texts[last], -1), self.edges(self.texts[token], 0), 0, 0
         while True:
             (a, a_ends), (b, b_ends) = left[i], right[j]
             joined = self.ranks.get(a + b, math.inf)
@@ -106,50 +113,101 @@ class Transducer:
                 return True
             i, j = i + (a_ends <= b_ends), j + (b_ends < a_ends)
 
-    def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        longer = [(self.beginnings.get(part + bytes([byte]), b""), last, out) for part, last, out in self.ways[state]]
-        closed = next((b"", part, (*out, self.ranks[part])) for part, last, out in longer
-                      if part in self.ranks and self._follows(last, part))
-        ways = [way for way in longer if way[0]] + [closed]
-        shared = 0
-        while all(len(out) > shared and out[shared] == closed[2][shared] for _, _, out in ways):
-            shared += 1
-        key = tuple((part, last, out[shared:]) for part, last, out in ways)
-        if key not in self.index:
-            self.index[key] = len(self.ways)
-            self.ways.append(key)
-            self.next.append({})
-        found = self.next[state][byte] = self.index[key], closed[2][:shared]
+    def _all_follow(self, last: np.ndarray, token: np.ndarray) -> np.ndarray:
+        pair = last.astype(np.int64) << 24 | token
+        slot = (pair * 0x9E3779B97F4A7C1 >> 20) % ANSWERS
+        held = self.answers[slot]
+        new = held >> 1 != pair
+        if new.any():
+            pairs, at = np.unique(pair[new], return_inverse=True)
+            found = pairs << 1 | np.array([self._follows(x >> 24, x & 0xFFFFFF) for x in pairs.tolist()])
+            held[new] = self.answers[slot[new]] = found[at]
+        return (held & 1).astype(bool)
+
+    def _next_end(self, end: bytes, byte: int) -> bytes:
+        end += bytes([byte])
+        while end not in self.beginnings:
+            end = end[1:]
+        return end
+
+    def _outputs(self, end: bytes) -> list[int]:
+        return [self.ranks[x] for x in (end[i:] for i in range(len(end))) if x in self.ranks and self.edges(x, 0)]
+
+    def _state(self, end: bytes) -> int:
+        """Number of the state of an end; a new one gets a row in both tables."""
+        if end not in self.states:
+            number = self.states[end] = len(self.ends)
+            self.ends.append(end)
+            if number == len(self.next):
+                self.next, self.outputs = (np.concatenate([x, np.full_like(x, -1)]) for x in (self.next, self.outputs))
+            tokens = self._outputs(end)
+            self.outputs[number, :len(tokens)] = tokens
+        return self.states[end]
+
+    def _step(self, state: np.ndarray, byte: np.ndarray) -> np.ndarray:
+        found = self.next[state, byte]
+        for at in np.flatnonzero(found < 0).tolist():
+            reached = self._state(self._next_end(self.ends[state[at]], int(byte[at])))
+            found[at] = self.next[state[at], byte[at]] = reached
         return found
 
-    def encode(self, piece: bytes) -> list[int]:
-        """Token ids of one piece; a piece that is itself a token is that token."""
-        if piece in self.ranks:
-            return [self.ranks[piece]]
-        if len(self.ways) > MAX_STATES:
-            self._reset()
-        state, out, arcs = 0, [], self.next
-        for byte in piece:
-            state, emitted = arcs[state].get(byte) or self._step(state, byte)
-            if emitted:
-                out += emitted
-        out += self.ways[state][-1][2]
-        return out
-
-
-class _Pieces(dict):
-    """Packed ids by piece, filled on first use."""
-
-    def __init__(self, transducer: Transducer):
-        self.transducer = transducer
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.transducer.encode(piece.encode()), "<u4").tobytes()
-        if len(piece) <= MAX_KEPT_PIECE:
-            if len(self) >= MAX_PIECES:
-                self.clear()
-            self[piece] = ids
-        return ids
+    def _settled(self, last: list[int], reach: int) -> int:
+        """The latest border that the encoding keeps whatever follows: all tokens to come start within ``reach`` bytes."""
+        borders = set(range(len(last) - 1 - reach, len(last)))
+        while len(borders) > 1:
+            border = max(borders)
+            borders.remove(border)
+            borders.add(border - int(self.sizes[last[border]]) if border else 0)
+        return borders.pop()
+
+    def encode_long(self, piece: bytes, wait: int = 4096) -> Iterator[bytes]:
+        """Packed ids of a piece of any length, given out in parts as soon as no later byte can change them."""
+        follow, outputs, step = lru_cache(1 << 16)(self._follows), lru_cache(1 << 14)(self._outputs), lru_cache(1 << 16)(self._next_end)
+        end, last, sizes = b"", [NO_TOKEN], self.sizes.tolist()  # the last token up to each byte, from the last part's border on
+        for n, byte in enumerate(piece, 1):
+            end = step(end, byte)
+            last.append(next(x for x in outputs(end) if follow(last[-sizes[x]], x)))
+            if n == len(piece) or not n % wait:
+                border = at = len(last) - 1 if n == len(piece) else self._settled(last, len(end))
+                part = []
+                while at:
+                    part.append(last[at])
+                    at -= sizes[last[at]]
+                yield np.array(part[::-1], "<u4").tobytes()
+                del last[:border]
+
+    def encode(self, pieces: list[bytes]) -> list[bytes]:
+        """Packed token ids of each piece; a piece that is itself a token is that token.
+
+        All pieces take their next byte together; very long ones don't keep the others waiting.
+        """
+        long = {x: b"".join(self.encode_long(x)) for x in pieces if len(x) > LONG_PIECE}
+        whole, pieces = pieces, [b"" if x in long else x for x in pieces]
+        sizes = np.array([*map(len, pieces)], np.int64)
+        order = np.argsort(-sizes, kind="stable")
+        base = np.cumsum(sizes + 1) - sizes - 1  # each piece has a place before its first byte
+        data, last = np.frombuffer(b"\0" + b"\0".join(pieces), np.uint8), np.full(sizes.sum() + len(sizes), NO_TOKEN, np.int32)
+        state, waiting = np.zeros(len(sizes), np.int32), np.searchsorted(-sizes[order], -np.arange(sizes.max(initial=0)), side="left")
+        for n, live in enumerate(waiting.tolist(), 1):
+            at = base[order[:live]] + n
+            state = self._step(state[:live], data[at])
+            for output in range(self.outputs.shape[1]):
+                token = self.outputs[state, output]
+                open_ = np.flatnonzero(last[at] == NO_TOKEN)
+                if not len(open_):
+                    break
+                token, here = token[open_], at[open_]
+                fits = self._all_follow(last[here - self.sizes[token]], token)
+                last[here[fits]] = token[fits]
+        final, end = np.zeros(len(last), bool), base + sizes
+        left = np.flatnonzero(sizes)
+        while len(left):
+            final[end[left]] = True
+            end[left] -= self.sizes[last[end[left]]]
+            left = left[end[left] > base[left]]
+        ids, borders = last[final].astype("<u4").tobytes(), 4 * np.append(0, np.cumsum(final)[base + sizes])
+        return [self.ranks[piece].to_bytes(4, "little") if piece in self.ranks else long.get(piece, ids[a:b])
+                for piece, a, b in zip(whole, borders.tolist(), borders[1:].tolist(), strict=False)]
 
 
 class Codec:
@@ -159,12 +217,36 @@ class Codec:
         ranks = parse_ranks(lines)
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.split = regex.compile(SPLIT_PATTERN)
-        self.pieces = _Pieces(Transducer(ranks))
-
-    def encode(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit integers."""
-        pieces = (found.group() for found in self.split.finditer(text))
-        return b"".join(b"".join(map(self.pieces.__getitem__, some)) for some in batched(pieces, ENCODE_CHUNK))
+        self.transducer, self.pieces = Transducer(ranks), {}
+
+    def _packed(self, texts: list[Sequence[str]]) -> list[bytes]:
+        """Packed ids of texts given as pieces; what is new among these is encoded together."""
+        if len(self.pieces) > MAX_PIECES:
+            self.pieces.clear()
+        new = list(set(chain.from_iterable(texts)).difference(self.pieces))
+        self.pieces.update(zip(new, self.transducer.encode([x.encode() for x in new]), strict=True))
+        packed = [b"".join(map(self.pieces.__getitem__, pieces)) for pieces in texts]
+        for piece in new:
+            if len(piece) > MAX_KEPT_PIECE:
+                del self.pieces[piece]
+        return packed
+
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers."""
+        held, size = [], 0
+        for text in texts:
+            if len(text) > RUN_CHARS:
+                yield from self._packed(held)
+                held, size = [], 0
+                pieces = (found.group() for found in self.split.finditer(text))
+                yield b"".join(x for some in batched(pieces, ENCODE_CHUNK) for x in self._packed([some]))
+                continue
+            held.append(self.split.findall(text))
+            size += len(text)
+            if size > RUN_CHARS:
+                yield from self._packed(held)
+                held, size = [], 0
+        yield from self._packed(held)
 
     def chunks(self, packed: bytes) -> Iterator[bytes]:
         for start in range(0, len(packed), 4 * DECODE_CHUNK):
@@ -209,7 +291,7 @@ def encode(docs: DataFrame, ranks: Broadcast, text: str = "text", out: str = "to
     @F.arrow_udf("binary")
     def ids(texts: pa.Array) -> pa.Array:
         codec = _codec(ranks)
-        return pa.array((codec.encode(x.as_py() or "") for x in texts), pa.binary())
+        return pa.array(codec.encode(x.as_py() or "" for x in texts), pa.binary())
 
     return docs.withColumn(out, ids(F.col(text)))
 

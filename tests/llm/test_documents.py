@@ -63,7 +63,7 @@ def test_pipeline_drops_copies_by_row(spark):
     near_base = edited(BASE, 60)
     rows = [(5, "twice"), (5, "twice"), (None, "no id"), (None, "no id"), (7, "shared"), (7, "only here"), (9, "shared"),
             (3, BASE), (3, near_base), (None, edited(BASE, 5)), (2, edited(BASE, 110))]
-    docs = spark.createDataFrame([(*r, i) for i, r in enumerate(rows)], "doc_id long, text string, row_id long").cache()
+    docs = spark.createDataFrame([(*r, i) for i, r in enumerate(rows)], "doc_id long, text string, _pipeline_row long").cache()
     exact_left = corpus_pipeline.drop_exact_copies(spark, docs, "").cache()
     short = [(5, "twice"), (7, "only here"), (9, "shared"), (None, "no id")]
     assert sorted((r[:2] for r in exact_left.collect()), key=str) == sorted([*short, *rows[7:]], key=str)
@@ -222,6 +222,20 @@ def test_mixing_rates_repeated_rows_and_rows_without_id(spark):
 def test_tokens_that_no_merges_lead_to_are_used_for_whole_pieces_only():
     ranks = {bytes([b]): b for b in range(256)} | {b"ab": 256, b"bc": 257, b"abcd": 258, b"wxyz": 259}
     transducer = bpe.Transducer(ranks)
-    for piece in (b"abc", b"abcdd", b"bcd", b"wxyzz", b"aabbcc"):
-        assert transducer.encode(piece) == [ranks[x] for x in transducer.merged(piece)]
-    assert transducer.encode(b"wxyz") == [259]
+    pieces = [b"abc", b"abcdd", b"bcd", b"wxyzz", b"aabbcc", b"abcd" * 300]
+    want = [np.array([ranks[x] for x in transducer.merged(piece)], "<u4").tobytes() for piece in pieces]
+    assert transducer.encode(pieces) == want
+    assert [b"".join(transducer.encode_long(piece, wait=3)) for piece in pieces] == want
+    assert transducer.encode([b"wxyz", b""]) == [np.array([259], "<u4").tobytes(), b""]
+
+
+def test_pipeline_keeps_documents_that_name_no_language(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").withColumns({"score": F.lit("own"), "row_id": F.lit(7), "half": F.lit("x")})
+    unnamed = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.identify_language(spark, unnamed, sf001).drop(corpus_pipeline.ROW).exceptAll(unnamed).count() == 0
+    assert corpus_pipeline.identify_language(spark, unnamed, sf001).count() == docs.count()
+    one = docs.withColumn("lang", F.when(F.col("doc_id") < 300, F.col("lang")).otherwise(None)).where("doc_id < 300 or pmod(xxhash64(text), 2) = 0")
+    few = one.withColumn("lang", F.when(F.expr("pmod(xxhash64(text), 2) = 0"), F.col("lang")))
+    kept = corpus_pipeline.identify_language(spark, few, sf001)
+    assert kept.count() > 0.9 * few.count() and kept.where("score <> 'own' or row_id <> 7 or half <> 'x'").count() == 0
+    assert corpus_pipeline.identify_language(spark, docs.limit(0), sf001).count() == 0
