@@ -35,10 +35,11 @@ def format_windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTOR
     Returns ``conv_id``, ``window``, ``formatted``, ``n_repeated`` (turns at the
     front that an earlier window has, too) and ``loss``, the places in
     ``formatted`` of assistant texts to learn from: each text is in one window's
-    ``loss``.  A window has at most ``budget`` tokens unless a single turn has
-    more.  A null role or text counts as empty, turns of one number follow each
-    other by role and text, repeated rows are turns of their own, and null
-    conversation ids are one conversation.
+    ``loss``.  A window has at most ``budget`` tokens unless a single turn and
+    the system turn have more; such a window repeats no other turn.  A null role or
+    text counts as empty, turns of one number follow each other by role and text,
+    repeated rows are turns of their own, and null conversation ids are one
+    conversation.
     """
     turn = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     before = turn.rowsBetween(Window.unboundedPreceding, -1)
@@ -58,10 +59,13 @@ def format_windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTOR
             .withColumn("lately", F.collect_list(F.when(~F.col("system"), F.struct("start", "shown", "tokens"))).over(lately)))
     windows = rows.groupBy("conv_id", "window").agg(
         F.array_sort(F.collect_list(F.struct("place", "shown", "role", "opening"))).alias("new"),
-        F.min(F.struct("place", "start", "lately", F.col("kept.shown").alias("system"))).alias("first"))
-    # Turns that began up to `history` tokens ago also end before the window starts, so all of them fit.
+        F.min(F.struct("place", "start", "lately", F.col("kept.shown").alias("system"), F.col("kept.tokens").alias("system_tokens"))).alias("first"),
+        F.sum("tokens").alias("tokens"))
+    # Turns that began up to `spare` tokens ago also end before the window starts, so all of them fit.
+    spare = F.lit(budget) - F.col("tokens") - F.coalesce("first.system_tokens", F.lit(0))
+    lately = F.filter("first.lately", lambda x: x["start"] >= F.col("first.start") - spare)
     repeated = F.concat(F.when((F.col("first.place") > 1) & F.col("first.system").isNotNull(), F.array("first.system")).otherwise(
-        F.array().cast("array<string>")), F.transform(F.array_sort("first.lately"), lambda x: x["shown"]))
+        F.array().cast("array<string>")), F.transform(F.array_sort(lately), lambda x: x["shown"]))
     learn = lambda done, x: F.array_append(done["loss"], F.struct(
         (done["at"] + x["opening"]).alias("start"), (F.length(x["shown"]) - x["opening"] - len(TURN_END) - 1).alias("length")))
     nothing = F.array().cast("array<struct<start:int,length:int>>")
