@@ -1,17 +1,22 @@
 """License notices in texts, found by an exact set-similarity join with templates.
 
-A template is the set of a notice's words, and a text block matches when it
-contains enough of them.  Template words are ordered by how often the corpus has
-them, rarest first.  A block that contains enough of a template must have one of
-its few rarest words (prefix filter), enough template words at all (length
-filter), and enough of them left from the first shared word on (positional
-filter); only blocks that pass are compared in full, and none that match are missed.
+A template is the set of a notice's words.  A text block, any run of twice as
+many words as the notice has and 24 at least, matches when it contains enough of them.  Template
+words are ordered by how often the corpus has them, rarest first.  A block that
+contains enough of a template must have one of its few rarest words (prefix
+filter) and enough template words at all (length filter).  What is left is compared
+word by word in that order, and dropped as soon as the words still to come
+cannot make up for those that are missing (positional filter).  Whatever matches is found,
+wherever it stands.
+
+Notices of related licenses share most of their words.  Where blocks of several
+templates overlap, the one that shares the most words with the text names the license.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -25,19 +30,39 @@ from queuecast.llm.stages import read_documents
 #: Short phrases that name a license when their words follow each other.
 PHRASES = {"mit": "under the mit license", "apache-2": "apache license version 2", "cc-by-nc": "cc by nc"}
 
-#: Sentences of common notices; a block needs most of their words, in any order.
+_REDISTRIBUTION = ("redistributions of source code must retain the above copyright notice this list of conditions and the following "
+                   "disclaimer redistributions in binary form must reproduce the above copyright notice this list of conditions and the "
+                   "following disclaimer in the documentation and or other materials provided with the distribution")
+_BSD = ("redistribution and use in source and binary forms with or without modification are permitted provided that the following "
+        f"conditions are met {_REDISTRIBUTION}")
+_NO_ENDORSEMENT = ("neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+                   "derived from this software without specific prior written permission")
+_GRANT = ("permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation "
+          "files to deal in the software without restriction")
+
+#: Words of common notices; a block needs most of them, in any order.
 NOTICES = {
-    "mit": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
-           "documentation files to deal in the software without restriction",
-    "bsd-3": "redistribution and use in source and binary forms with or without modification are permitted provided that "
-             "the following conditions are met",
+    "mit": _GRANT,
+    "ncsa": f"{_GRANT} including without limitation the rights to use copy modify merge publish distribute sublicense and or sell "
+            f"copies subject to the following conditions {_REDISTRIBUTION} {_NO_ENDORSEMENT}",
+    "bsd-2": _BSD,
+    "bsd-3": f"{_BSD} {_NO_ENDORSEMENT}",
     "gpl-3": "licensed under the gnu general public license version 3",
+    "lgpl-3": "licensed under the gnu lesser general public license version 3",
+    "agpl-3": "licensed under the gnu affero general public license version 3",
     "mpl-2": "this source code form is subject to the terms of the mozilla public license",
     "cc-by-sa": "licensed under the creative commons attribution sharealike license",
+    "cc-by-nc": "licensed under the creative commons attribution noncommercial license",
+    "cc-by-nc-sa": "licensed under the creative commons attribution noncommercial sharealike license",
 }
 CONTAINMENT = 0.8
-#: Words that tell a notice from those of other licenses; a block must have one of these phrases, whatever else it contains.
-DECIDING = {"gpl-3": ["version 3", "license 3", "or 3"], "mpl-2": ["mozilla"], "cc-by-sa": ["sharealike", "share alike"]}
+#: Words of a block, at least; short notices are often spread over a longer sentence.
+SHORTEST_BLOCK = 24
+_VERSION_3 = ["version 3", "license 3", "or 3"]
+_NONCOMMERCIAL, _SHAREALIKE = ["noncommercial", "non commercial"], ["sharealike", "share alike"]
+#: Words that tell a notice from those of other licenses; a block must have a phrase of each list, whatever else it contains.
+DECIDING = {"gpl-3": [_VERSION_3], "lgpl-3": [["lesser"], _VERSION_3], "agpl-3": [["affero"], _VERSION_3], "mpl-2": [["mozilla"]],
+            "cc-by-sa": [_SHAREALIKE], "cc-by-nc": [_NONCOMMERCIAL], "cc-by-nc-sa": [_NONCOMMERCIAL, _SHAREALIKE]}
 
 MATCHES = "struct<n_words: bigint, matches: array<struct<label: string, start: bigint, end: bigint, containment: double, phrase: boolean>>>"
 
@@ -48,7 +73,11 @@ class Template:
     words: np.ndarray  # hashes in their order in the notice
     containment: float
     phrase: bool  # words must also follow each other
-    deciding: list[np.ndarray] = field(default_factory=list)  # a block needs one of these phrases, if there are any
+    deciding: list[list[np.ndarray]] = field(default_factory=list)  # a block needs one phrase of each list
+
+    @property
+    def width(self) -> int:
+        return len(self.words) if self.phrase else max(2 * len(self.words), SHORTEST_BLOCK)
 
 
 def _hashes(text: str) -> np.ndarray:
@@ -56,13 +85,20 @@ def _hashes(text: str) -> np.ndarray:
     return hash_spans(data, *word_bounds(data, ALPHANUMERIC))
 
 
-def template(label: str, text: str, containment: float, phrase: bool = False, deciding: Sequence[str] = ()) -> Template:
-    return Template(label, _hashes(text), containment, phrase, [_hashes(x) for x in deciding])
+def template(label: str, text: str, containment: float, phrase: bool = False, deciding: Sequence[Sequence[str]] = ()) -> Template:
+    return Template(label, _hashes(text), containment, phrase, [[_hashes(x) for x in either] for either in deciding])
+
+
+def _places(hashes: np.ndarray, phrase: np.ndarray) -> np.ndarray:
+    """Where the words of ``phrase`` follow each other."""
+    places = np.flatnonzero(hashes[: max(0, len(hashes) - len(phrase) + 1)] == phrase[0])
+    for k, word in enumerate(phrase[1:], 1):
+        places = places[hashes[places + k] == word]
+    return places
 
 
-def _has_phrase(hashes: np.ndarray, phrase: np.ndarray) -> bool:
-    places = max(0, len(hashes) - len(phrase) + 1)
-    return bool(np.all([hashes[k: k + places] == word for k, word in enumerate(phrase)], axis=0).any())
+def _any_between(places: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    return np.searchsorted(places, start) < np.searchsorted(places, end)
 
 
 class Matcher:
@@ -75,7 +111,11 @@ class Matcher:
         self.ranks = np.array([rank[int(w)] for w in self.hashes], np.int64)
         self.maybe = np.zeros(1 << 16, bool)
         self.maybe[(self.hashes & np.uint64(0xFFFF)).astype(np.int64)] = True
-        self.templates = [(t, sorted({rank[int(w)] for w in t.words}), [rank[int(w)] for w in t.words]) for t in templates]
+        self.templates = []
+        for t in templates:
+            order, own = np.full(len(vocabulary), -1), sorted({rank[int(w)] for w in t.words})
+            order[own] = np.arange(len(own))
+            self.templates.append((t, order, len(own)))
 
     def known(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions of template words, and their ranks."""
@@ -84,39 +124,64 @@ class Matcher:
         same = self.hashes[slot] == hashes[at]
         return at[same], self.ranks[slot[same]]
 
-    def find(self, hashes: np.ndarray, text: np.ndarray, n_texts: int) -> Iterator[tuple[int, tuple]]:
-        """Text and match of every matching block or phrase.
+    @staticmethod
+    def _blocks(places: np.ndarray, order: np.ndarray, stop: np.ndarray, size: int, need: int, width: int) -> tuple[np.ndarray, ...]:
+        """Start, end and number of shared words of all blocks that begin with a template word and have ``need`` different ones.
 
-        A template of n words is sought in blocks of 2n words that start every n
-        words, so any n neighbouring words lie in one block.
+        ``order`` is each word's place in the template's order, rarest first; no block reaches beyond ``stop``.
         """
+        end = np.minimum(places + width, stop)
+        here, after = np.arange(len(places)), np.searchsorted(places, end)
+        rare = np.append(0, np.cumsum(order <= size - need))
+        passed = (after - here >= need) & (rare[after] > rare[here])
+        start, end, shared = places[passed], end[passed], np.zeros(np.count_nonzero(passed), np.int64)
+        for k in range(size):
+            if not len(start):
+                break
+            shared += _any_between(places[order == k], start, end)
+            reachable = shared + size - 1 - k >= need
+            start, end, shared = start[reachable], end[reachable], shared[reachable]
+        return start, end, shared
+
+    def find(self, hashes: np.ndarray, text: np.ndarray, n_texts: int) -> dict[int, list[tuple]]:
+        """Matches of each text that has any: every place of a phrase, and each notice with the words that it spans."""
         first = np.searchsorted(text, np.arange(n_texts + 1))
         at, ranks = self.known(hashes)
-        for t, ordered, sequence in self.templates:
-            need, step = math.ceil(t.containment * len(ordered) - 1e-9), len(sequence)
-            hits = at[np.isin(ranks, ordered[: len(ordered) - need + 1])]
-            part = (hits - first[text[hits]]) // step
-            owner = np.concatenate([text[hits], text[hits]])
-            blocks = np.unique(np.stack([owner, np.concatenate([part, part - 1])]), axis=1)
-            for i, k in blocks[:, blocks[1] >= 0].T.tolist():
-                start = int(first[i]) + k * step
-                end = min(start + 2 * step, int(first[i + 1]))
-                own = ranks[np.searchsorted(at, start): np.searchsorted(at, end)]
-                block = sorted(set(own.tolist()))
-                if len(block) < need:
-                    continue
-                shared = next((j for j, r in enumerate(ordered) if r in block), None)
-                if shared is None or min(len(ordered) - shared, len(block) - block.index(ordered[shared])) < need:
-                    continue
-                both = len(set(ordered).intersection(block))
-                if both < need or t.deciding and not any(_has_phrase(hashes[start:end], x) for x in t.deciding):
-                    continue
-                if not t.phrase:
-                    yield i, (t.label, k * step, end - int(first[i]), both / len(ordered), False)
-                    continue
-                for place in range(start, min(start + step, end - step + 1)):
-                    if np.array_equal(hashes[place: place + step], t.words):
-                        yield i, (t.label, place - int(first[i]), place - int(first[i]) + step, 1.0, True)
+        stop = first[text[at] + 1]
+        phrases, notices = {}, {}
+        for t, orders, size in self.templates:
+            order = orders[ranks]
+            own = order >= 0
+            places, need = at[own], math.ceil(t.containment * size - 1e-9)
+            start, end, shared = self._blocks(places, order[own], stop[own], size, need, t.width)
+            if t.phrase:
+                start = start[np.isin(start, _places(hashes, t.words))] if len(start) else start
+                for i, place in zip(text[start].tolist(), (start - first[text[start]]).tolist(), strict=True):
+                    phrases.setdefault(i, []).append((t.label, place, place + len(t.words), 1.0, True))
+                continue
+            for either in t.deciding if len(start) else ():
+                decided = np.any([_any_between(_places(hashes, x), start, end - len(x) + 1) for x in either], axis=0)
+                start, end, shared = start[decided], end[decided], shared[decided]
+            if not len(start):
+                continue
+            fresh = np.append(True, start[1:] >= end[:-1])  # blocks that overlap are one notice; the best of them stands for it
+            best = np.lexsort((-shared, np.cumsum(fresh)))[np.flatnonzero(fresh)]
+            last = places[np.searchsorted(places, end[best]) - 1]
+            for a, b, n in zip(start[best].tolist(), (last + 1).tolist(), shared[best].tolist(), strict=True):
+                i = int(text[a])
+                notices.setdefault(i, []).append((n, (t.label, a - int(first[i]), b - int(first[i]), n / size, False)))
+        for i, found in notices.items():
+            phrases.setdefault(i, []).extend(_most_specific(found))
+        return phrases
+
+
+def _most_specific(notices: list[tuple[int, tuple]]) -> list[tuple]:
+    """Leaves out notices that overlap one with more shared words, or as many of a shorter template."""
+    kept: list[tuple[int, tuple]] = []
+    for n, x in sorted(notices, key=lambda m: (m[0], m[1][3]), reverse=True):
+        if all(x[2] <= y[1] or y[2] <= x[1] or (n, x[3]) == (m, y[3]) for m, y in kept):
+            kept.append((n, x))
+    return [x for _, x in kept]
 
 
 def default_templates() -> list[Template]:
@@ -144,7 +209,8 @@ def scan(docs: DataFrame, templates: list[Template], text: str = "text") -> Data
     """Adds ``n_words`` and ``matches``: label, first word, word after the last, containment, and whether it is a phrase.
 
     A-Z are lower-cased; words are runs of digits, letters and non-ASCII
-    characters.  A null or empty text has no words and no match.
+    characters.  A null or empty text has no words and no match.  Columns of these
+    two names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(Matcher(templates, word_frequency(docs, templates, text)))
 
@@ -153,8 +219,8 @@ def scan(docs: DataFrame, templates: list[Template], text: str = "text") -> Data
         sizes, found = np.zeros(len(texts), np.int64), [[] for _ in range(len(texts))]
         for run in words(texts, ALPHANUMERIC):
             sizes[run.first: run.first + run.n_texts] = np.bincount(run.text, minlength=run.n_texts)
-            for i, match in shared.value.find(run.hashes, run.text, run.n_texts):
-                found[run.first + i].append(dict(zip(("label", "start", "end", "containment", "phrase"), match, strict=True)))
+            for i, matches in shared.value.find(run.hashes, run.text, run.n_texts).items():
+                found[run.first + i] = [dict(zip(("label", "start", "end", "containment", "phrase"), x, strict=True)) for x in matches]
         kind = pa.list_(pa.struct([("label", pa.string()), ("start", pa.int64()), ("end", pa.int64()),
                                    ("containment", pa.float64()), ("phrase", pa.bool_())]))
         return pa.StructArray.from_arrays([pa.array(sizes), pa.array(found, kind)], ["n_words", "matches"])
