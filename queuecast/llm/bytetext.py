@@ -65,8 +65,8 @@ def runs(texts: pa.Array, lower: bool = True, limit: int = RUN_BYTES) -> Iterato
     starts, with the total length at the end.  ``lower`` lower-cases A-Z only.
     """
     first, held, size = 0, [], 0
-    for i, text in enumerate(texts.to_pylist()):
-        data = text.encode() if text else b""
+    for i, text in enumerate(texts.cast(pa.large_binary())):  # one by one: a batch can hold many megabytes
+        data = text.as_py() or b""
         if held and size + len(data) > limit:
             yield _joined(first, held, lower)
             first, held, size = i, [], 0

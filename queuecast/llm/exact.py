@@ -28,17 +28,23 @@ LONGEST_DIGIT = 1 << 20
 @F.arrow_udf(T.BinaryType())
 def lower_ascii(data: pa.Array) -> pa.Array:
     """UTF-8 bytes with A-Z lower-cased and every other character kept."""
-    return pa.array([None if x is None else x.lower() for x in data.to_pylist()], pa.binary())
+    valid, offsets, values = data.buffers()
+    return pa.Array.from_buffers(data.type, len(data), [valid, offsets, pa.py_buffer(values.to_pybytes().lower() if values else b"")],
+                                 offset=data.offset)
 
 
 def text_bytes(text: str) -> Column:
     return F.coalesce(F.col(text), F.lit("")).cast("binary")
 
 
-def _split(rows: DataFrame) -> DataFrame:
-    """Rows that share ``group`` and ``digit`` with another one, with the new group's largest id and size."""
+def _split(rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """Rows that share ``group`` and ``digit`` with another one, with the new group's largest id and size.
+
+    The new groups are written first: a join of two tables can be split where one
+    group has very many rows, a join with an aggregate over the same rows can't.
+    """
     groups = rows.groupBy("group", "digit").agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    return rows.join(groups.where("group_size > 1"), ["group", "digit"]).drop("group", "digit")
+    return rows.join(scratch.store(groups.where("group_size > 1")), ["group", "digit"]).drop("group", "digit")
 
 
 def copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -47,7 +53,7 @@ def copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataF
     rows = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("id"), text_bytes(text).alias("data"))
     heads = rows.select("id", F.octet_length("data").alias("size"), F.octet_length("data").alias("group"),
                         lower_ascii(F.substring("data", 1, FIRST_DIGIT)).alias("digit"))
-    found = scratch.store(_split(heads))
+    found = scratch.store(_split(heads, scratch))
     ended = [found.where(F.col("size") <= FIRST_DIGIT)]
     longest = found.agg(F.max("size")).first()[0] or 0
     done = width = FIRST_DIGIT
@@ -59,7 +65,7 @@ def copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataF
             rest = scratch.store(rest.withColumn("data", lower_ascii("data")))
         width = min(width * DIGIT_GROWTH, LONGEST_DIGIT)
         split = scratch.store(_split(rest.withColumn("digit", F.substring("data", 1, width)).withColumn(
-            "data", F.expr(f"substring(data, {width + 1})"))))
+            "data", F.expr(f"substring(data, {width + 1})")), scratch))
         done += width
         ended.append(split.where(F.col("size") <= done))
         rest = split.where(F.col("size") > done).select("id", "size", F.col("keep_id").alias("group"), "data")

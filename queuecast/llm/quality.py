@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 
 from queuecast.llm.stages import Scratch, read_documents
 
-#: Rows that costs are measured on, about.
+#: Rows that costs are measured on, about, and how often each rule runs over them.
 SAMPLE_ROWS = 1_000
+REPEATS = 20
+#: A rule is timed so many times; the shortest time counts.
+TIMINGS = 3
 FEWEST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 #: Characters that separate words.
@@ -49,7 +52,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
                 "n_symbols": F.regexp_count(whole, F.lit("[#*$%&|<>]")).cast("long"),
                 "n_lines": F.size("_lines").cast("long"),
                 "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-                "n_repeat_words": F.coalesce(F.size(covered), F.lit(0)).cast("long")})
+                "n_repeat_words": F.coalesce(F.array_size(covered), F.lit(0)).cast("long")})
             .drop("_words", "_lines", "_windows", "_ranked"))
 
 
@@ -70,17 +73,29 @@ def rules(text: str = "text") -> dict[str, Column]:
     }
 
 
-def order_rules(docs: DataFrame, conditions: Mapping[str, Column], sample_rows: int = SAMPLE_ROWS) -> list[str]:
-    """Rule names by rejections per second on a sample of ``docs``, highest first."""
+def order_rules(docs: DataFrame, conditions: Mapping[str, Column], text: str = "text", sample_rows: int = SAMPLE_ROWS) -> list[str]:
+    """Rule names by rejections per second on a measured sample of ``docs``, highest first.
+
+    Each rule runs over the sample many times, and the time that a rule without
+    any work takes is not counted, so that what a job costs by itself has no say.
+    """
     total = docs.count()
     if not total:
         return list(conditions)
-    sample = Scratch(docs.sparkSession, "rule-sample").store(docs.sample(min(1.0, sample_rows / total), seed=7))
+    sample = Scratch(docs.sparkSession, "rule-sample").store(measure(docs.sample(min(1.0, sample_rows / total), seed=7), text))
+    repeated = sample.withColumn("_repeat", F.explode(F.sequence(F.lit(1), F.lit(REPEATS))))
+
+    def run(condition: Column) -> tuple[float, int]:
+        start = time.perf_counter()
+        rejected = repeated.agg(F.count_if(condition & (F.col("_repeat") > 0))).first()[0]
+        return time.perf_counter() - start, rejected
+
+    run(F.lit(True))
+    idle = min(run(F.lit(True))[0] for _ in range(TIMINGS))
     worth = {}
     for name, condition in conditions.items():
-        start = time.perf_counter()
-        rejected = sample.agg(F.count_if(condition)).first()[0]
-        worth[name] = rejected / (time.perf_counter() - start)
+        timed = [run(condition) for _ in range(TIMINGS)]
+        worth[name] = timed[0][1] / max(min(timed)[0] - idle, 1e-3)
     return sorted(worth, key=worth.get, reverse=True)
 
 
@@ -93,10 +108,13 @@ def cascade(docs: DataFrame, conditions: Mapping[str, Column], order: list[str])
 
 
 def judge(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Adds the measures, ``base_failed`` and ``kept``; a null or empty text fails.  Rows are never dropped."""
+    """Adds the measures, ``base_failed`` and ``kept``; a null or empty text fails.
+
+    Rows are never dropped; columns of these names are replaced.
+    """
     conditions = rules(text)
     measured = measure(docs, text)
-    order = order_rules(measured, conditions)
+    order = order_rules(docs, conditions, text)
     return measured.withColumn("base_failed", base_failed()).withColumn(
         "kept", F.when(F.col("base_failed"), False).otherwise(~cascade(measured, conditions, order)))
 
