@@ -25,9 +25,11 @@ from queuecast.sources import tables
 #: Labelled documents the classifier is fitted on, about; drawn by a hash of their id.
 TRAINING_DOCUMENTS = 12_000
 FEATURES = 1 << 16
-MAX_STEPS = 60
-#: Fitting ends when no domain misses its target by more than this share of all tokens.
+#: Fitting ends when no domain misses its target by more than this share of all tokens,
+#: or when a plain gradient step takes less than this share off the squared misses: documents that belong to a domain only
+#: in part may leave some of it whatever the rates are.
 TOLERANCE = 1e-4
+WORTH_A_STEP = 0.03
 
 #: Wanted shares of the expected tokens: no abuse, and a tenth of raw text at most.
 TARGETS = {"clean": 0.9, "raw": 0.1, "toxic": 0.0}
@@ -70,15 +72,18 @@ def domains(model: PipelineModel) -> list[str]:
     return list(model.stages[2].labels)
 
 
-def _rate(steps: list[np.ndarray]) -> Column:
-    """Each document's rate after the given steps from rate 1, never below 0."""
+def _rate(steps: list[tuple[float, np.ndarray]]) -> Column:
+    """Each document's rate after the given steps from rate 1, never below 0.
+
+    A step is how much of the last change goes on, and what to take off for each domain.
+    """
 
     @F.arrow_udf("double")
     def rate(posterior: pa.Array) -> pa.Array:
         share = posterior.flatten().to_numpy().reshape(len(posterior), -1)
-        rates = np.ones(len(share))
-        for step in steps:
-            rates = np.maximum(0, rates - share @ step)
+        rates = before = np.ones(len(share))
+        for momentum, step in steps:
+            rates, before = np.maximum(0, rates + momentum * (rates - before) - share @ step), rates
         return pa.array(rates)
 
     return rate(F.col("posterior"))
@@ -87,48 +92,64 @@ def _rate(steps: list[np.ndarray]) -> Column:
 def fit_rates(members: DataFrame, weights: np.ndarray) -> DataFrame:
     """Adds ``rate``: expected tokens per domain, ``sum(tokens * rate * posterior)``, follow ``weights``.
 
+    ``miss`` is what the fit leaves: the largest difference between a domain's
+    expected tokens and its target, as a share of all tokens that there are.
+
     The total is as large as it must be for no wanted domain to shrink.  Squared
     misses are weighted by the inverse of the domains' second moments, with
-    which a step of 1 is safe and mostly enough.  A document's rate follows from
-    its posterior and the steps so far, so a round sends the driver one sum for
-    each domain and writes nothing.  Without any token all rates are 1.
+    which a step of 1 is safe; steps gather momentum for as long as that helps.
+    A document's rate follows from its posterior and the steps so far, so a round
+    sends the driver one sum for each domain and writes nothing.  Without any
+    token all rates are 1.
     """
     size = len(weights)
     sums = lambda weight: [F.sum(weight * F.col("posterior")[i]) for i in range(size)]
     moments = members.agg(*(x for i in range(size) for x in sums(F.col("tokens") * F.col("posterior")[i]))).first()
-    steps: list[np.ndarray] = []
+    best: list[tuple[float, np.ndarray]] = []
+    left = 0.0
     if moments and moments[0] is not None and sum(moments) > 0:
         second = np.array(moments, float).reshape(size, size)
         have = second.sum(1)
         wanted = weights > 0
         goal = weights / weights.sum() * (have[wanted] / weights[wanted]).max() * weights.sum()
         inverse = np.linalg.pinv(second, rcond=1e-9)
-        now = have
-        while len(steps) < MAX_STEPS and np.abs(now - goal).max() > TOLERANCE * have.sum():
-            steps.append(inverse @ (now - goal))
-            now = np.array(members.withColumn("rate", _rate(steps)).agg(*sums(F.col("tokens") * F.col("rate"))).first(), float)
-    return members.withColumn("rate", _rate(steps))
+        squared = lambda tokens: (tokens - goal) @ inverse @ (tokens - goal)
+        largest = lambda tokens: float(np.abs(tokens - goal).max() / have.sum())
+        steps, now, before, least, left, fast = [], have, have, squared(have), largest(have), 0
+        while left > TOLERANCE:
+            momentum = fast / (fast + 3)
+            steps.append((momentum, inverse @ (now + momentum * (now - before) - goal)))
+            found = members.withColumn("rate", _rate(steps)).agg(*sums(F.col("tokens") * F.col("rate"))).first()
+            now, before = np.array(found, float), now
+            worth = squared(now) <= (1 - WORTH_A_STEP) * least
+            if squared(now) < least:
+                best, least, left = steps.copy(), squared(now), largest(now)
+            if not worth and not fast:
+                break
+            fast = fast + 1 if worth else 0
+    return members.withColumn("rate", _rate(best)).withColumn("miss", F.lit(left))
 
 
 def mix(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float], text: str = "text",
         carry: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """The columns to ``carry``, ``tokens``, ``domains`` (map of posteriors) and ``rate`` for every row of ``docs``.
+    """The columns to ``carry``, ``tokens``, ``domains`` (map of posteriors), ``rate`` and ``miss`` for every row of ``docs``.
 
     ``labels`` holds a ``domain`` for some ``doc_id``.  A domain without a target
     is wanted as little as one with target 0.  A null text has no tokens, and
     repeated rows and rows without an id are rated like any other.  If no
-    document has a label, there are no domains and all rates are 1.
+    document has a label, there are no domains, all rates are 1 and ``miss`` is null.
     """
     rows = docs.select(F.col(text).alias("text"), F.struct(*carry).alias("carried"))
     model = fit_domains(docs, labels, text)
     if model is None:
         words = F.filter(F.split(F.coalesce("text", F.lit("")), r"\s"), lambda w: w != "")
         return rows.select("carried.*", F.size(words).cast("long").alias("tokens"),
-                           F.create_map().cast("map<string,double>").alias("domains"), F.lit(1.0).alias("rate"))
+                           F.create_map().cast("map<string,double>").alias("domains"), F.lit(1.0).alias("rate"),
+                           F.lit(None).cast("double").alias("miss"))
     names = domains(model)
     members = Scratch(docs.sparkSession, "mixing").store(posteriors(rows, model).drop("text"))
     rated = fit_rates(members, np.array([targets.get(x, 0.0) for x in names]))
-    return rated.select("carried.*", "tokens", F.map_from_arrays(F.array(*map(F.lit, names)), "posterior").alias("domains"), "rate")
+    return rated.select("carried.*", "tokens", F.map_from_arrays(F.array(*map(F.lit, names)), "posterior").alias("domains"), "rate", "miss")
 
 
 def copies(rate: Column, doc_id: Column) -> Column:
