@@ -31,30 +31,36 @@ RUN_BYTES = 1 << 17
 
 @dataclass
 class LanguageModel:
-    """Bits per language of each (context, byte); bytes never seen share the last class."""
+    """Bits per language of each (context, byte); bytes never seen share the last class.
+
+    Pairs of bytes that no text had share the contexts of their second byte.
+    """
 
     languages: list[str]
     classes: np.ndarray  # byte -> class
     size: int  # number of classes
-    bits: np.ndarray  # (class of byte - 2, of byte - 1, of byte; flattened) x language
+    bits: np.ndarray  # (context, class of byte; flattened) x language
+    contexts: np.ndarray | None = None  # (class of byte - 2, of byte - 1; flattened) -> context; None: each pair is one
 
 
-def code_bits(counts: np.ndarray, unseen_bytes: int) -> np.ndarray:
-    """Code length of the last byte class given the two before it, from its counts in that context.
+def code_bits(counts: np.ndarray, previous: np.ndarray, unseen_bytes: int) -> np.ndarray:
+    """Code length of a byte class in each context of two bytes, from how often it followed there.
 
-    ``counts`` is indexed by the classes of three successive bytes; the last
-    class stands for ``unseen_bytes`` byte values without any count.  In every
-    context the probabilities of all 256 bytes sum to 1.
+    ``counts`` has a row for each context, and ``previous`` the class of its
+    second byte.  The last class stands for ``unseen_bytes`` byte values without
+    any count.  In every context the probabilities of all 256 bytes sum to 1.
     """
     def level(seen: np.ndarray, shorter: np.ndarray) -> np.ndarray:
         total, kinds = seen.sum(-1, keepdims=True), (seen > 0).sum(-1, keepdims=True)
         whole = np.maximum(total + kinds, 1)
         return np.where(seen > 0, seen / whole, np.where(total > 0, kinds / whole, 1.0) * shorter)
 
-    second, last = counts.sum(0), counts.sum((0, 1))
+    second = np.zeros((counts.shape[1],) * 2)
+    np.add.at(second, previous, counts)
+    last = second.sum(0)
     uniform = 1 / max(1, np.count_nonzero(last == 0) - 1 + unseen_bytes)
     after_none = level(np.where(second > 0, 0, last), uniform)
-    after_one = level(np.where(counts > 0, 0, second), after_none)
+    after_one = level(np.where(counts > 0, 0, second[previous]), after_none[previous])
     return -np.log2(level(counts, after_one))
 
 
@@ -119,12 +125,17 @@ def train(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text", lang:
     classes = np.full(256, len(seen))
     classes[seen] = np.arange(len(seen))
     size, bits = len(seen) + 1, []
+    before, previous, byte = classes[trail]
+    pairs = np.unique(before * size + previous)
+    contexts = len(pairs) + np.tile(np.arange(size), size)
+    contexts[pairs] = np.arange(len(pairs))
+    place = contexts[before * size + previous], byte
     for name in languages:
         own = (found["lang"] == name).to_numpy()
-        counts = np.zeros((size,) * 3)
-        counts[tuple(classes[trail[:, own]])] = found["n"].to_numpy()[own]
-        bits.append(code_bits(counts, 256 - len(seen)).ravel().astype(np.float32))
-    return LanguageModel(languages, classes, size, np.stack(bits, axis=1))
+        counts = np.zeros((len(pairs) + size, size))
+        counts[place[0][own], place[1][own]] = found["n"].to_numpy()[own]
+        bits.append(code_bits(counts, np.append(pairs % size, np.arange(size)), 256 - len(seen)).ravel().astype(np.float32))
+    return LanguageModel(languages, classes, size, np.stack(bits, axis=1), contexts)
 
 
 def code_lengths(texts: pa.Array, model: LanguageModel) -> np.ndarray:
@@ -132,6 +143,9 @@ def code_lengths(texts: pa.Array, model: LanguageModel) -> np.ndarray:
     bits = np.zeros((len(texts), len(model.languages)))
     for owners, segments in _runs(texts):
         index, starts, across = _windows(segments, model.classes, model.size)
+        if model.contexts is not None:
+            pair, byte = np.divmod(index, model.size)
+            index = model.contexts[pair] * model.size + byte
         costs = model.bits[index]
         costs[across] = 0
         np.add.at(bits, owners, np.add.reduceat(costs, starts, axis=0, dtype=np.float64))

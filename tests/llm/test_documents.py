@@ -109,9 +109,10 @@ def test_language_of_odd_texts_and_probabilities(spark, sf001):
     assert found.where("lang = lang_pred").count() >= 0.97 * found.count()
     odd = spark.createDataFrame([(None,), ("",), ("12 !?",)], "text string")
     assert {(r["lang_pred"], r["score"]) for r in language.predict(odd, model).collect()} == {("und", 0.0)}
-    share = 2.0 ** -model.bits.reshape(model.size, model.size, model.size, -1).astype(float)
-    share[:, :, -1] *= 256 - (model.size - 1)
-    assert np.allclose(share.sum(2), 1, atol=1e-3)
+    share = 2.0 ** -model.bits.reshape(-1, model.size, len(model.languages)).astype(float)
+    share[:, -1] *= 256 - (model.size - 1)
+    assert np.allclose(share.sum(1), 1, atol=1e-3)
+    assert set(model.contexts.tolist()) <= set(range(len(share))) and len(model.contexts) == model.size ** 2
 
 
 def test_pipeline_corrects_languages_and_drops_texts_in_none(spark, sf001):
@@ -123,6 +124,38 @@ def test_pipeline_corrects_languages_and_drops_texts_in_none(spark, sf001):
     assert got == {r["doc_id"]: r["lang"] for r in tables.collect()}
 
 
+def test_code_lengths_equal_those_of_a_plain_coder(spark):
+    """Escapes worked out byte by byte with dictionaries, for texts with contexts that were never learned."""
+    learned = {"a": ["abab abba", "ab ba"], "b": ["bcbc ccb"]}
+    rows = [(i, text, lang) for lang, texts in learned.items() for i, text in enumerate(texts)]
+    model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    texts = ["abc", "ccccab", "zz a", ""]
+    got = language.code_lengths(pa.array(texts), model)
+    for k, name in enumerate(model.languages):
+        seen = {}
+        for text in learned[name]:
+            data = language.START + text.encode()
+            for at in range(2, len(data)):
+                for n in (0, 1, 2):
+                    follow = seen.setdefault(data[at - n: at], {})
+                    follow[data[at]] = follow.get(data[at], 0) + 1
+        for i, text in enumerate(texts):
+            data, bits = language.START + text.encode(), 0.0
+            for at in range(2, len(data)):
+                out: set[int] = set()
+                for n in (2, 1, 0):
+                    follow = {x: c for x, c in seen.get(data[at - n: at], {}).items() if x not in out}
+                    whole = sum(follow.values()) + len(follow)
+                    if data[at] in follow:
+                        bits -= np.log2(follow[data[at]] / whole)
+                        break
+                    bits -= np.log2(len(follow) / whole) if follow else 0
+                    out |= set(follow)
+                else:
+                    bits -= np.log2(1 / (256 - len(seen[b""])))
+            assert got[i, k] == pytest.approx(bits, rel=1e-4)
+
+
 def test_code_lengths_do_not_depend_on_how_texts_are_cut(monkeypatch):
     rng = np.random.default_rng(0)
     size = 4
