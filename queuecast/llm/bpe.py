@@ -17,6 +17,7 @@ import os
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 from itertools import batched, chain
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -262,16 +263,15 @@ def stream_text(chunks: Iterable[bytes]) -> Iterator[str]:
     yield decoder.decode(b"", final=True)
 
 
-_codecs: dict[int, Codec] = {}
+#: Codecs of this process.  One goes with its broadcast, which a worker drops when it turns to a job without it.
+_codecs: WeakKeyDictionary[Broadcast, Codec] = WeakKeyDictionary()
 
 
 def _codec(ranks: Broadcast) -> Codec:
-    """This process's codec; built once, from the broadcast rank file."""
-    key = hash(ranks.value)
-    if key not in _codecs:
-        _codecs.clear()
-        _codecs[key] = Codec(ranks.value)
-    return _codecs[key]
+    """This process's codec, built once from the broadcast rank file."""
+    if ranks not in _codecs:
+        _codecs[ranks] = Codec(ranks.value)
+    return _codecs[ranks]
 
 
 def broadcast_ranks(df: DataFrame, path: str) -> Broadcast:
