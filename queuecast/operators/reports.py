@@ -13,11 +13,20 @@ from queuecast import config
 from queuecast.functions.rounding import round2_half_even
 
 MAE_COLUMNS = ("naive_mae", "seasonal_mae", "gbt_mae")
+#: Call records take about 250 bytes each while they are sorted.
+ROWS_PER_TASK = 500_000
 
 
-def latest_version(df: DataFrame, keys=("period", "target"), order: str = "saved_at") -> DataFrame:
-    """The row with the latest ``order`` value per key (copies share it)."""
+def latest_version(df: DataFrame, keys=("period", "target"), order: str = "saved_at", rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """The row with the latest ``order`` value per key (copies share it).
+
+    Whole rows are sorted by key for that.  Many rows are first dealt out by
+    key, so that no task sorts all that a part of a compressed file holds.
+    """
     others = [c for c in df.columns if c not in keys]
+    rows = df.count()
+    if rows > rows_per_task:
+        df = df.repartition(max(rows // rows_per_task + 1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))), *keys)
     picked = df.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col(order)).alias("__row"))
     return picked.select(*keys, "__row.*").select(*df.columns)
 

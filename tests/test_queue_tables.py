@@ -2,6 +2,7 @@
 
 import duckdb
 
+from queuecast.operators.reports import latest_version
 from queuecast.plans import calls, features, series
 
 
@@ -26,3 +27,10 @@ def test_latest_call_records_keep_each_call_once(spark, odd):
     want = duckdb.sql(f"SELECT call_id, max(loaded_at) FROM '{odd}/call_log.parquet' GROUP BY 1").fetchall()
     assert {(r["call_id"], r["loaded_at"]) for r in got.collect()} == set(want)
     assert got.count() == len(want) and got.columns == calls.raw_calls(spark, odd).columns
+
+
+def test_more_rows_are_dealt_to_more_tasks(spark):
+    rows = spark.range(1000).selectExpr("id % 400 as call_id", "id as loaded_at", "string(id) as note")
+    got = latest_version(rows, ("call_id",), "loaded_at", rows_per_task=50)
+    assert got.rdd.getNumPartitions() == 21
+    assert {tuple(r) for r in got.collect()} == {(i % 400, i, str(i)) for i in range(600, 1000)}
