@@ -214,6 +214,17 @@ def test_license_notices_need_their_deciding_words(spark):
     assert {r[0]: r[1] for r in found.select("text", licenses.label_list(F.col("matches"))).collect()} == texts
 
 
+def test_ngrams_and_counts_are_sent_in_few_bytes_and_come_back():
+    rng = np.random.default_rng(1)
+    gram = np.unique(rng.integers(0, 1 << scoring.HASH_BITS, 200_000, np.uint64))
+    low, high = scoring._pack_grams(gram, 0)
+    assert (scoring._unpack_grams(low, high, 0) == gram).all() and len(low) < 5 * len(gram)
+    counts = np.where(rng.random(10_000) < 0.9, 1, rng.integers(0, 1 << 40, 10_000))
+    counts[:3] = 254, 255, 256
+    packed = scoring._pack_counts(counts)
+    assert (scoring._unpack_counts(packed) == counts).all() and len(packed) < 2 * len(counts)
+
+
 def test_scores_leave_a_document_out_of_its_own_evidence(spark):
     rows = [(1, "a b"), (2, "a b"), (3, "a c"), (4, None), (5, "z")]
     got = {r["id"]: r["log_score"] for r in scoring.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
