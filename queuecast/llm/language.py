@@ -173,7 +173,8 @@ def predict(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFr
             ["lang", "score", "bits"])
 
     has_letter: Column = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
-    return docs.withColumn("_best", best(F.col(text))).withColumns({
+    once = best.asNondeterministic()  # else a filter on the answers reads all texts a second time
+    return docs.withColumn("_best", once(F.col(text))).withColumns({
         "lang_pred": F.when(has_letter, F.col("_best.lang")).otherwise(UNDETERMINED),
         "score": F.when(has_letter, F.col("_best.score")).otherwise(0.0),
         "code_bits": F.when(has_letter, F.col("_best.bits"))}).drop("_best")

@@ -225,6 +225,12 @@ def test_ngrams_and_counts_are_sent_in_few_bytes_and_come_back():
     assert (scoring._unpack_counts(packed) == counts).all() and len(packed) < 2 * len(counts)
 
 
+def test_filter_on_languages_reads_texts_once(spark, capsys):
+    docs = spark.createDataFrame([(1, "some text", "en")], "doc_id long, text string, lang string")
+    language.predict(docs, language.train(docs)).where("lang_pred <> 'und' and code_bits < 100").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_scores_leave_a_document_out_of_its_own_evidence(spark):
     rows = [(1, "a b"), (2, "a b"), (3, "a c"), (4, None), (5, "z")]
     got = {r["id"]: r["log_score"] for r in scoring.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
