@@ -34,7 +34,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     """The path and its own file system, as the session's Hadoop settings name it."""
     found = spark._jvm.org.apache.hadoop.fs.Path(path)
     return found, found.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -42,18 +42,18 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists; a failing lookup raises instead of reading as absent."""
-    found, file_system = _hadoop_path(spark, path)
+    found, file_system = hadoop_path(spark, path)
     return file_system.exists(found)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    found, file_system = _hadoop_path(spark, path)
+    found, file_system = hadoop_path(spark, path)
     return file_system.exists(found) and file_system.getFileStatus(found).isDirectory()
 
 
 def file_versions(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     """Name, size and modification time of every file under ``path``; none if it does not exist."""
-    found, file_system = _hadoop_path(spark, path)
+    found, file_system = hadoop_path(spark, path)
     if not file_system.exists(found):
         return []
     files, out = file_system.listFiles(found, True), []
