@@ -14,9 +14,8 @@ import base64
 import codecs
 import math
 import os
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import batched, chain
 from weakref import WeakKeyDictionary
 
 import numpy as np
@@ -26,11 +25,16 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from queuecast.llm.bytetext import release_unused
 from queuecast.llm.stages import read_documents
 
 #: Splits a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Where a text can be cut in two that are split as the whole one is.
+CUT_PATTERN = r"(?<=\S)\s|(?<=\p{L})\P{L}"
+OTHER, LETTER, NUMBER, SPACE = range(4)
+
 #: Slots for answers about pairs of tokens, 8 MB, and encoded pieces that a process keeps before it starts anew, about 30 MB.
 ANSWERS = 1 << 20
 MAX_PIECES = 200_000
@@ -42,7 +46,7 @@ RUN_CHARS = 1 << 20
 NO_TOKEN = (1 << 24) - 1
 #: Longer pieces are not kept.
 MAX_KEPT_PIECE = 64
-ENCODE_CHUNK = DECODE_CHUNK = 1 << 16
+DECODE_CHUNK = 1 << 16
 
 
 def parse_ranks(lines: bytes) -> dict[bytes, int]:
@@ -50,6 +54,60 @@ def parse_ranks(lines: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines()) if token}
 
 
+@lru_cache(maxsize=1)
+def _kinds() -> np.ndarray:
+    """The kind of each character that ``SPLIT_PATTERN`` tells apart."""
+    kinds = np.full(0x110000, OTHER, np.uint8)
+    for first, end in ((0, 0xD800), (0xE000, 0x110000)):  # surrogates are no characters
+        chars = "".join(map(chr, range(first, end)))
+        for kind, those in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\s+")):
+            for found in regex.finditer(those, chars):
+                kinds[first + found.start(): first + found.end()] = kind
+    return kinds
+
+
+def _byte_kinds(data: np.ndarray) -> np.ndarray:
+    """The kind of the character that each byte of UTF-8 text belongs to."""
+    kind = _kinds()[data]
+    lead = np.flatnonzero(data >= 0xC0)
+    size = 2 + (data[lead] >= 0xE0) + (data[lead] >= 0xF0)
+    point = data[lead] & (0x7F >> size)
+    for k in (1, 2, 3):
+        longer = size > k
+        point[longer] = point[longer] << 6 | data[lead[longer] + k] & 0x3F
+    for k in range(4):
+        kind[lead[size > k] + k] = _kinds()[point[size > k]]
+    return kind
+
+
+def piece_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Where ``SPLIT_PATTERN`` starts a piece, in the UTF-8 bytes of texts that lie between ``bounds``.
+
+    Runs of one kind are pieces, but the last white space before something else
+    stands alone or, if it is a blank, with what follows; and a
+    piece that begins like ``'s`` ends there.
+    """
+    n, kind = len(data), _byte_kinds(data)
+    border, new = np.zeros((2, n + 3), bool)
+    border[bounds] = border[n:] = True
+    new[1:n] = kind[1:] != kind[:-1]
+    after = np.flatnonzero(new[1:n] & (kind[:-1] == SPACE) & ~border[1:n]) + 1
+    last = after - 1
+    new[after[data[last] == ord(" ")]] = False
+    for _ in range(2):  # white space has three bytes at most
+        last -= data[last] & 0xC0 == 0x80
+    new[last] = True
+    new |= border
+    quote = np.flatnonzero((data == ord("'")) & new[:n])
+    quote = quote[~border[quote + 1]]
+    one, two = data[quote + 1], np.where(border[quote + 2], 0, data[np.minimum(quote + 2, n - 1)])
+    short = np.isin(one, list(b"stmd"))
+    long = np.isin(one, list(b"rv")) & (two == ord("e")) | (one == ord("l")) & (two == ord("l"))
+    new[quote[short | long] + 1] = False
+    new[quote[short] + 2] = new[quote[long] + 3] = True
+    return np.flatnonzero(new[:n])
+
+
 class Transducer:
     """Encodes pieces, many at a time.
 
@@ -217,21 +275,47 @@ class Codec:
     def __init__(self, lines: bytes):
         ranks = parse_ranks(lines)
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.split = regex.compile(SPLIT_PATTERN)
+        self.cut = regex.compile(CUT_PATTERN)
         self.transducer, self.pieces = Transducer(ranks), {}
 
-    def _packed(self, texts: list[Sequence[str]]) -> list[bytes]:
-        """Packed ids of texts given as pieces; what is new among these is encoded together."""
+    def _ids(self, pieces: list[bytes]) -> list[bytes]:
+        """Packed ids of distinct pieces; what is new among these is encoded together."""
         if len(self.pieces) > MAX_PIECES:
             self.pieces.clear()
-        new = list(set(chain.from_iterable(texts)).difference(self.pieces))
-        self.pieces.update(zip(new, self.transducer.encode([x.encode() for x in new]), strict=True))
-        packed = [b"".join(map(self.pieces.__getitem__, pieces)) for pieces in texts]
+        new = [x for x in pieces if x not in self.pieces]
+        self.pieces.update(zip(new, self.transducer.encode(new), strict=True))
+        packed = [*map(self.pieces.__getitem__, pieces)]
         for piece in new:
             if len(piece) > MAX_KEPT_PIECE:
                 del self.pieces[piece]
         return packed
 
+    def _packed(self, texts: list[str]) -> list[bytes]:
+        """Packed ids of texts, each distinct piece looked up once."""
+        encoded = [x.encode() for x in texts]
+        data, bounds = b"".join(encoded), np.cumsum([0, *map(len, encoded)])
+        if not data:
+            return encoded
+        starts = piece_starts(np.frombuffer(data, np.uint8), bounds)
+        borders = pa.py_buffer(np.append(starts, len(data)).astype(np.int32))
+        pieces = pa.Array.from_buffers(pa.binary(), len(starts), [None, borders, pa.py_buffer(data)]).dictionary_encode()
+        which, packed = pieces.indices.to_numpy(), self._ids(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
+        sizes = np.array([*map(len, packed)]) // 4
+        ends, count = np.cumsum(sizes), sizes[which]
+        upto = np.append(0, np.cumsum(count))
+        ids = np.frombuffer(b"".join(packed), "<u4")[np.repeat((ends - sizes)[which] - upto[:-1], count) + np.arange(upto[-1])]
+        at = upto[np.searchsorted(starts, bounds)].tolist()
+        return [ids[a:b].tobytes() for a, b in zip(at, at[1:], strict=False)]
+
+    def _parts(self, text: str) -> Iterator[str]:
+        """A long text in parts that can be encoded one by one."""
+        start = 0
+        while start < len(text):
+            cut = self.cut.search(text, start + RUN_CHARS)
+            end = cut.start() if cut else len(text)
+            yield text[start:end]
+            start = end
+
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         held, size = [], 0
@@ -239,10 +323,9 @@ class Codec:
             if len(text) > RUN_CHARS:
                 yield from self._packed(held)
                 held, size = [], 0
-                pieces = (found.group() for found in self.split.finditer(text))
-                yield b"".join(x for some in batched(pieces, ENCODE_CHUNK) for x in self._packed([some]))
+                yield b"".join(x for part in self._parts(text) for x in self._packed([part]))
                 continue
-            held.append(self.split.findall(text))
+            held.append(text)
             size += len(text)
             if size > RUN_CHARS:
                 yield from self._packed(held)
@@ -291,7 +374,9 @@ def encode(docs: DataFrame, ranks: Broadcast, text: str = "text", out: str = "to
     @F.arrow_udf("binary")
     def ids(texts: pa.Array) -> pa.Array:
         codec = _codec(ranks)
-        return pa.array(codec.encode(x.as_py() or "" for x in texts), pa.binary())
+        found = pa.array(codec.encode(x.as_py() or "" for x in texts), pa.binary())
+        release_unused()
+        return found
 
     return docs.withColumn(out, ids(F.col(text)))
 
@@ -305,7 +390,9 @@ def decode(tokens: DataFrame, ranks: Broadcast, ids: str = "token_ids", out: str
     @F.arrow_udf("string")
     def texts(packed: pa.Array) -> pa.Array:
         codec = _codec(ranks)
-        return pa.array(("".join(stream_text(codec.chunks(x.as_py() or b""))) for x in packed), pa.string())
+        found = pa.array(("".join(stream_text(codec.chunks(x.as_py() or b""))) for x in packed), pa.string())
+        release_unused()
+        return found
 
     return tokens.withColumn(out, texts(F.col(ids)))
 

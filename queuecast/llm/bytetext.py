@@ -29,6 +29,11 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 _STEP_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
 
+def release_unused() -> None:
+    """Gives memory of past batches back to the system; else each worker process keeps as much as its largest ones took."""
+    pa.default_memory_pool().release_unused()
+
+
 @dataclass
 class Words:
     """Words of texts ``first`` to ``first + n_texts - 1`` of a batch, in order."""

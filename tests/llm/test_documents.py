@@ -6,10 +6,12 @@ clash with the operators' own columns.
 
 import hashlib
 import os
+import random
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -181,6 +183,24 @@ def test_encoding_equals_the_merge_rule_and_decodes_back(docs):
     assert list(bpe.stream_text([b"\xc3", b"\xa9\xf0\x9f", b"\x98\x80\xff"])) == ["", "é", "😀�", ""]
 
 
+def test_pieces_of_many_texts_are_found_together(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    with open(path, "rb") as f:
+        codec = bpe.Codec(f.read())
+    plain = tiktoken.Encoding("plain", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=codec.transducer.ranks, special_tokens={})
+    signs = [*"  \n\t\'\'stmdrevl aZ09.,-_é中٣²\u0301\u3000\xa0\x85\x1c\0😀", "'re", "'ll"]  # made up: what the split pattern tells apart
+    draw = random.Random(1)
+    texts = ["", *("".join(draw.choices(signs, k=draw.randrange(30))) for _ in range(3000))]
+    encoded = [x.encode() for x in texts]
+    data = b"".join(encoded)
+    starts = bpe.piece_starts(np.frombuffer(data, np.uint8), np.cumsum([0, *map(len, encoded)])).tolist()
+    assert [data[a:b] for a, b in zip(starts, [*starts[1:], len(data)], strict=True)] == [
+        piece.encode() for text in texts for piece in regex.findall(bpe.SPLIT_PATTERN, text)]
+    for run in (1, 7, 1 << 20):  # short runs cut texts into parts
+        monkeypatch.setattr(bpe, "RUN_CHARS", run)
+        assert [np.frombuffer(x, "<u4").tolist() for x in codec.encode(texts)] == plain.encode_ordinary_batch(texts)
+
+
 def test_quality_of_odd_texts(docs):
     rows = {r["doc_id"]: r for r in quality.judge(docs).collect()}
     assert (rows[5]["n_words"], rows[5]["kept"], rows[8]["kept"], rows[1]["kept"], rows[10]["kept"]) == (0, False, False, True, True)
