@@ -122,7 +122,7 @@ class Transducer:
         self.sizes = np.zeros(max(self.texts) + 1, np.int32)
         self.sizes[list(self.texts)] = [*map(len, self.texts.values())]
         self.beginnings = {start for token in ranks for start in (token[:n] for n in range(len(token) + 1))}
-        self.edges = lru_cache(maxsize=None)(self._edges)
+        self.known_edges = {}  # no cache around a method: it would keep the whole transducer until cycles are collected
         self.states, self.ends, self.next = {}, [], np.full((256, 256), -1, np.int32)
         self.outputs = np.full((256, max(self.sizes)), -1, np.int32)
         self._state(b"")
@@ -140,11 +140,17 @@ class Transducer:
             parts[at: at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
-    def _edges(self, token: bytes, side: int) -> list[tuple[bytes, float]]:
+    def edges(self, token: bytes, side: int) -> list[tuple[bytes, float]]:
         """What stands at the left (0) or right (-1) edge of ``token`` while it is merged, and the rank that ends it.
 
         Empty if no merges lead to the token.
         """
+        found = self.known_edges.get((token, side))
+        if found is None:
+            found = self.known_edges[token, side] = self._edges(token, side)
+        return found
+
+    def _edges(self, token: bytes, side: int) -> list[tuple[bytes, float]]:
         if len(token) == 1:
             return [(token, math.inf)]
         parts = self.merged(token, 2)

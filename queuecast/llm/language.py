@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from queuecast.llm.bytetext import release_unused
 from queuecast.llm.stages import read_documents
 
 #: Labelled documents a language is learned from, about; drawn by a hash of their id.
@@ -116,6 +117,7 @@ def train(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text", lang:
                     index, _, across = _windows([x for i, x in zip(owners, segments, strict=True) if names[i] == name], every_byte, 256)
                     keys, n = np.unique(np.delete(index, across), return_counts=True)
                     yield pa.RecordBatch.from_pydict({"lang": pa.array([name] * len(keys), pa.string()), "key": keys.astype(np.int64), "n": n})
+            release_unused()
 
     found = sample.mapInArrow(count, "lang string, key long, n long").groupBy("lang", "key").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(sizes)
@@ -167,6 +169,7 @@ def predict(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFr
             return pa.array([{"lang": UNDETERMINED, "score": 0.0}] * len(texts),
                             pa.struct({"lang": pa.string(), "score": pa.float64(), "bits": pa.float64()}))
         bits = code_lengths(texts, model)
+        release_unused()
         less = np.exp2(np.maximum(bits.min(1, keepdims=True) - bits, -1000))
         return pa.StructArray.from_arrays(
             [pa.array(np.array(model.languages, object)[bits.argmin(1)], pa.string()), pa.array(1 / less.sum(1)), pa.array(bits.min(1))],

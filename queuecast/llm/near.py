@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queuecast.llm.bytetext import mix, ngrams, words
+from queuecast.llm.bytetext import mix, ngrams, release_unused, words
 from queuecast.llm.components import components
 from queuecast.llm.membership import among
 from queuecast.llm.stages import Scratch, read_documents
@@ -84,6 +84,7 @@ def signatures(docs: DataFrame, n: int) -> DataFrame:
                     *(pa.array(x.view(np.int64)) for x in prints),
                     *(pa.array([x.tobytes() for x in least.astype(kind)], pa.binary()) for kind in ("u4", "u1"))],
                     ["id", "n_shingles", "print_a", "print_b", "minwise", "sketch"])
+            release_unused()
 
     return docs.mapInArrow(sign, "id long, n_shingles long, print_a long, print_b long, minwise binary, sketch binary")
 
@@ -204,6 +205,7 @@ def _confirm(cells: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFra
 
                 found += [(ids[start + i], ids[start + j]) for i, j in _spanning(end - start, linked)]
             yield _links(found)
+        release_unused()
 
     return (cells.join(docs, "id").repartition("cell").sortWithinPartitions("cell", "id")
             .mapInArrow(confirmed, "a long, b long"))

@@ -4,9 +4,11 @@ The rows hold nulls, empty and very long texts, repeated rows and names that
 clash with the operators' own columns.
 """
 
+import gc
 import hashlib
 import os
 import random
+import weakref
 
 import numpy as np
 import pyarrow as pa
@@ -201,6 +203,19 @@ def test_pieces_of_many_texts_are_found_together(monkeypatch):
         assert [np.frombuffer(x, "<u4").tolist() for x in codec.encode(texts)] == plain.encode_ordinary_batch(texts)
 
 
+def test_an_encoder_no_longer_used_is_freed_at_once():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
+        codec = bpe.Codec(f.read())
+    assert len([*codec.encode(["isn't it", "a" * 2000])]) == 2
+    gc.disable()
+    try:
+        left = weakref.ref(codec.transducer)
+        del codec
+        assert left() is None
+    finally:
+        gc.enable()
+
+
 def test_quality_of_odd_texts(docs):
     rows = {r["doc_id"]: r for r in quality.judge(docs).collect()}
     assert (rows[5]["n_words"], rows[5]["kept"], rows[8]["kept"], rows[1]["kept"], rows[10]["kept"]) == (0, False, False, True, True)
