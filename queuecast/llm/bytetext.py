@@ -6,6 +6,8 @@ boundaries and 64-bit word hashes are found without a loop over words.
 
 from __future__ import annotations
 
+import ctypes
+import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -15,6 +17,9 @@ import pyarrow as pa
 
 RUN_BYTES = 1 << 20
 
+#: The C library of this process.
+_C = ctypes.CDLL(None) if os.name == "posix" else None
+
 #: Bytes between words when words are separated by white space only.
 SPACES = b" \t\n\x0b\x0c\r"
 
@@ -31,7 +36,10 @@ _STEP_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
 def release_unused() -> None:
     """Gives memory of past batches back to the system; else each worker process keeps as much as its largest ones took."""
+    _powers.cache_clear()  # as long as the longest run of texts, and soon made again
     pa.default_memory_pool().release_unused()
+    if trim := getattr(_C, "malloc_trim", None):  # what NumPy and Python have freed; glibc keeps it otherwise
+        trim(0)
 
 
 @dataclass

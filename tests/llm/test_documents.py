@@ -8,6 +8,7 @@ import gc
 import hashlib
 import os
 import random
+import tracemalloc
 import weakref
 
 import numpy as np
@@ -18,7 +19,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from queuecast.llm import bpe, components, exact, language, licenses, mixing, near, quality, scoring
+from queuecast.llm import bpe, bytetext, components, exact, language, licenses, mixing, near, quality, scoring
 from queuecast.llm.stages import Scratch
 
 SCHEMA = "doc_id long, text string, lang string, keep_id string"
@@ -216,6 +217,30 @@ def test_an_encoder_no_longer_used_is_freed_at_once():
         gc.enable()
 
 
+def test_no_table_as_long_as_the_texts_outlives_a_batch():
+    tracemalloc.start()
+    try:
+        assert sum(len(x.hashes) for x in bytetext.words(pa.array(["a b " * 1_000_000]))) == 2_000_000
+        bytetext.release_unused()
+        assert tracemalloc.get_traced_memory()[0] < 1 << 20
+    finally:
+        tracemalloc.stop()
+
+
+def test_freed_memory_goes_back_to_the_system():
+    def resident():
+        with open("/proc/self/statm") as f:
+            return int(f.read().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    bytetext.release_unused()
+    before = resident()
+    blocks = [b"x" * 100_000 for _ in range(2000)]
+    last = blocks[::100]  # blocks still in use keep the heap from shrinking by itself
+    del blocks
+    bytetext.release_unused()
+    assert len(last) == 20 and resident() - before < 50_000_000
+
+
 def test_quality_of_odd_texts(docs):
     rows = {r["doc_id"]: r for r in quality.judge(docs).collect()}
     assert (rows[5]["n_words"], rows[5]["kept"], rows[8]["kept"], rows[1]["kept"], rows[10]["kept"]) == (0, False, False, True, True)
